@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from shoal.functions.encoding import format_record, utf8_text
 from shoal.operators.parse import parse_triple
 from shoal.operators.routing import exclude_values, fish_route, fish_state, union_all
+from shoal.operators.scan import Running, running_aggregates
 from shoal.operators.running import (latest_fold, latest_max, latest_max_by, running_fold,
                                      running_max, running_max_by)
 from shoal.operators.windows import (global_window_sum, window_aggregate, window_cascade,
                                      window_count, window_join, window_join_pair_counts,
                                      window_reduce, window_sum)
+from shoal.sources.topics import distinct_messages
 from shoal.tables import read_table
 
 # Inputs in merged order: the socket feed first, then the two fish topics.
@@ -51,15 +53,6 @@ def socket_lines(fish_lines: DataFrame) -> DataFrame:
                              F.col("seq").alias("position"), "ts", "line")
 
 
-def distinct_messages(topic_messages: DataFrame, topics=None) -> DataFrame:
-    """Each (topic, partition, offset) once: a message delivered twice is one message."""
-    msgs = topic_messages if topics is None else topic_messages.filter(
-        F.col("topic").isin(list(topics)))
-    # Copies are identical rows, so a distinct over the columns used is the same as keeping
-    # one row per (topic, partition, offset), and it runs as a hash aggregate.
-    return msgs.distinct()
-
-
 def topic_lines(topic_messages: DataFrame, topics=FISH_TOPICS) -> DataFrame:
     """Fish topic messages as (input, partition, position, ts, line), values read as UTF-8."""
     msgs = distinct_messages(
@@ -344,3 +337,221 @@ def run_fish_validation(spark: SparkSession, base_dir: str, accepted_path: str,
 def write_fish_state_lines(spark: SparkSession, base_dir: str, path: str) -> None:
     """Write the second-route record lines to a text folder, one line per record."""
     fish_state_lines(spark, base_dir).select("text").write.mode("overwrite").text(path)
+
+
+# ---- event time with a watermark ----------------------------------------------------------
+
+LATE_DELAY_SECONDS = 60
+
+
+def flag_late_rows(rows: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
+                   size: str = WINDOW) -> DataFrame:
+    """Add the row's window and `late`: whether a streaming watermark would drop it.
+
+    Taken in `seq` order, the watermark before a row is the largest ts among earlier rows minus
+    the delay, and a row is late when its window ends at or before that watermark. The running
+    maximum that includes the row itself gives the same answer: when the row raises the maximum
+    it equals the row's own ts, which is before its window end. The maximum runs on the
+    hot-key-safe scan over the whole feed, blocked by seq.
+    """
+    micros = F.unix_micros(F.col("ts"))
+    run = running_aggregates(rows, [], [F.col("seq")], [Running("_max_ts", "max", micros)],
+                             order_value=F.col("seq"))
+    run = run.withColumn("_w", F.window("ts", size))
+    late = F.unix_micros(F.col("_w.end")) <= F.col("_max_ts") - F.lit(delay_seconds * 1_000_000)
+    return (run.withColumn("late", late)
+            .withColumn("window_start", F.col("_w.start"))
+            .withColumn("window_end", F.col("_w.end")).drop("_w", "_max_ts"))
+
+
+def late_flagged_fish(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """Accepted socket fish rows without `test`, with window and late flag."""
+    checked = validate_fish(socket_lines(fish_lines)).filter("accepted")
+    rows = exclude_values(checked, "name", [EXCLUDED_NAME]).select(
+        F.col("position").alias("seq"), "ts", "name", "a", "b", "line")
+    return flag_late_rows(rows, delay_seconds)
+
+
+def late_fish_window_counts_of(fish_lines: DataFrame,
+                               delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    flagged = late_flagged_fish(fish_lines, delay_seconds).filter(~F.col("late"))
+    return flagged.groupBy("name", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def late_fish_window_counts(spark: SparkSession, base_dir: str,
+                            delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """Per name and 20 s window, counts of socket fish rows kept by the watermark."""
+    return late_fish_window_counts_of(read_table(spark, base_dir, "fish_lines"), delay_seconds)
+
+
+def run_late_fish_counts(spark: SparkSession, base_dir: str, late_path: str,
+                         delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """Write the dropped late rows to a side table and return the window counts."""
+    flagged = late_flagged_fish(read_table(spark, base_dir, "fish_lines"), delay_seconds)
+    flagged.filter("late").write.mode("overwrite").parquet(late_path)
+    return late_fish_window_counts_of(read_table(spark, base_dir, "fish_lines"), delay_seconds)
+
+
+# ---- reference SQL over the input tables (DuckDB dialect), used by the tests --------------
+# DuckDB has no lenient UTF-8 decoder: an invalid value is read as escaped text instead. Its
+# ASCII bytes (separators, signs, digits) are unchanged, so accept/reject decisions and numbers
+# are the same; only a name holding invalid bytes would be spelt differently.
+
+_FISH_PARSED = """
+WITH lines AS (
+  SELECT 'socket' AS input, 0 AS partition, seq AS position, ts, line FROM fish_lines
+  UNION ALL
+  SELECT topic, partition, "offset", timestamp,
+         CASE WHEN value IS NULL THEN NULL
+              WHEN try(decode(value)) IS NULL THEN CAST(value AS VARCHAR)
+              ELSE decode(value) END
+  FROM (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM topic_messages
+        WHERE topic IN ('fish-feed-a', 'fish-feed-b'))),
+s AS (SELECT *, regexp_replace(line, '[ \\t\\n\\v\\f\\r]+$', '') AS stripped FROM lines),
+f AS (SELECT *, CASE WHEN line = '' THEN ['']
+                     WHEN stripped = '' THEN []::VARCHAR[]
+                     ELSE string_split_regex(stripped, '[ \\t\\n\\v\\f\\r]') END AS parts FROM s),
+v AS (
+  SELECT input, partition, position, ts, parts,
+         CASE WHEN line IS NULL THEN 'null_value'
+              WHEN len(parts) < 3 THEN 'fields'
+              WHEN NOT (regexp_full_match(parts[2], '[+-]?[0-9]+')
+                        AND regexp_full_match(parts[3], '[+-]?[0-9]+')
+                        AND TRY_CAST(parts[2] AS BIGINT) IS NOT NULL
+                        AND TRY_CAST(parts[3] AS BIGINT) IS NOT NULL) THEN 'number'
+         END AS reason
+  FROM f),
+checked AS (
+  SELECT input, CAST(partition AS INTEGER) AS partition, position, ts,
+         CASE WHEN reason IS NULL THEN parts[1] END AS name,
+         CASE WHEN reason IS NULL THEN CAST(parts[2] AS BIGINT) END AS a,
+         CASE WHEN reason IS NULL THEN CAST(parts[3] AS BIGINT) END AS b,
+         reason IS NULL AS accepted, reason
+  FROM v),
+routed AS (
+  SELECT input, partition, position, ts, name, a, b,
+         ['first', 'second', 'third'][
+           (length(name) + length(regexp_replace(name, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) % 3
+           + 1] AS route,
+         CASE input WHEN 'socket' THEN 1 WHEN 'fish-feed-a' THEN 2 ELSE 3 END AS input_rank,
+         floor(epoch_us(ts) / 20000000) AS w
+  FROM checked WHERE accepted AND name <> 'test')
+"""
+
+_WINDOW = """to_timestamp(w * 20) AS window_start, to_timestamp(w * 20 + 20) AS window_end"""
+_MERGED = "ORDER BY ts, input_rank, partition, position ROWS UNBOUNDED PRECEDING"
+
+FISH_LINE_VALIDATION_SQL = _FISH_PARSED + "SELECT * FROM checked"
+
+MULTI_STREAM_ROUTES_SQL = _FISH_PARSED + """
+SELECT input, partition, position, ts, name, a, b, route FROM routed"""
+
+FISH_WINDOW_COUNT_SQL = _FISH_PARSED + f"""
+SELECT name, {_WINDOW}, count(*)::BIGINT AS count FROM routed GROUP BY name, w"""
+
+FISH_WINDOW_SUM_SQL = _FISH_PARSED + f"""
+SELECT name, {_WINDOW}, CAST(sum(a) AS BIGINT) AS sum_a, CAST(sum(b) AS BIGINT) AS sum_b
+FROM routed GROUP BY name, w"""
+
+ROUTE_WINDOW_COUNTS_SQL = _FISH_PARSED + f"""
+SELECT route, input, {_WINDOW}, count(*)::BIGINT AS count,
+       count(DISTINCT name)::BIGINT AS names
+FROM routed GROUP BY route, input, w"""
+
+FIRST_ROUTE_WINDOW_SUM_SQL = _FISH_PARSED + f"""
+SELECT {_WINDOW}, 'final' AS name, CAST(sum(a) AS BIGINT) AS count,
+       CAST((w * 20 + 20) * 1000 AS BIGINT) AS timestamp
+FROM routed WHERE route = 'first' GROUP BY w"""
+
+FISH_STATE_LINES_SQL = _FISH_PARSED + """
+SELECT input, partition, position,
+       'name: ' || name || ', count: ' || CAST(a AS VARCHAR) || ', timestamp: '
+         || CAST(b AS VARCHAR) AS text
+FROM routed WHERE route = 'second'"""
+
+SECOND_ROUTE_RUNNING_MAX_SQL = _FISH_PARSED + f"""
+SELECT input, partition, position, name,
+       max(a) OVER (PARTITION BY name {_MERGED}) AS count,
+       first_value(b) OVER (PARTITION BY name {_MERGED}) AS timestamp
+FROM routed WHERE route = 'second'"""
+
+SECOND_ROUTE_LATEST_MAX_SQL = _FISH_PARSED + """
+SELECT name, max(a) AS count, arg_min(b, (ts, input_rank, partition, position)) AS timestamp,
+       count(*)::BIGINT AS rows
+FROM routed WHERE route = 'second' GROUP BY name"""
+
+THIRD_ROUTE_RUNNING_FOLD_SQL = _FISH_PARSED + f"""
+SELECT input, partition, position,
+       'test' || repeat(name, CAST(count(*) OVER (PARTITION BY name {_MERGED}) AS INTEGER))
+         AS name,
+       CAST(1000 + sum(a) OVER (PARTITION BY name {_MERGED}) AS BIGINT) AS a,
+       CAST(2000 + sum(b) OVER (PARTITION BY name {_MERGED}) AS BIGINT) AS b
+FROM routed WHERE route = 'third'"""
+
+THIRD_ROUTE_LATEST_FOLD_SQL = _FISH_PARSED + """
+SELECT 'test' || repeat(name, CAST(count(*) AS INTEGER)) AS name,
+       CAST(1000 + sum(a) AS BIGINT) AS a, CAST(2000 + sum(b) AS BIGINT) AS b,
+       count(*)::BIGINT AS rows
+FROM routed WHERE route = 'third' GROUP BY name"""
+
+THIRD_ROUTE_RUNNING_MAX_SQL = _FISH_PARSED + f"""
+SELECT input, partition, position, name,
+       first_value(a) OVER (PARTITION BY name {_MERGED}) AS a,
+       max(b) OVER (PARTITION BY name {_MERGED}) AS b
+FROM routed WHERE route = 'third'"""
+
+THIRD_ROUTE_RUNNING_MAX_BY_SQL = _FISH_PARSED + f""",
+best AS (
+  SELECT input, partition, position, name,
+         max((b, -epoch_us(ts), -input_rank, -partition, -position, a))
+           OVER (PARTITION BY name {_MERGED}) AS top
+  FROM routed WHERE route = 'third')
+SELECT input, partition, position, name, top[6] AS a, top[1] AS b FROM best"""
+
+THIRD_ROUTE_LATEST_MAX_BY_SQL = _FISH_PARSED + """,
+best AS (
+  SELECT name, max((b, -epoch_us(ts), -input_rank, -partition, -position, a, input)) AS top
+  FROM routed WHERE route = 'third' GROUP BY name)
+SELECT name, top[7] AS input, CAST(-top[4] AS INTEGER) AS partition, -top[5] AS position,
+       top[6] AS a, top[1] AS b
+FROM best"""
+
+THIRD_ROUTE_WINDOW_REDUCE_SQL = _FISH_PARSED + f"""
+SELECT {_WINDOW}, name, CAST(sum(a) AS BIGINT) AS count,
+       arg_max({{'name': name, 'count': a, 'timestamp': b}},
+               (ts, input_rank, partition, position)) AS state
+FROM routed WHERE route = 'third' GROUP BY name, w"""
+
+THIRD_ROUTE_WINDOW_CASCADE_SQL = _FISH_PARSED + f""",
+r AS (
+  SELECT w, name, CAST(sum(a) AS BIGINT) AS count,
+         arg_max({{'name': name, 'count': a, 'timestamp': b}},
+                 (ts, input_rank, partition, position)) AS state
+  FROM routed WHERE route = 'third' GROUP BY name, w)
+SELECT {_WINDOW}, arg_min(name, name) AS name, CAST(sum(count) AS BIGINT) AS count,
+       arg_min(state, name) AS state
+FROM r GROUP BY w"""
+
+DOZENS_JOIN_PAIR_COUNTS_SQL = _FISH_PARSED + f""",
+side AS (SELECT name, w, count(*) AS n, sum(a) AS s FROM routed WHERE route = 'third'
+         GROUP BY name, w)
+SELECT name, {_WINDOW}, CAST(n * n AS BIGINT) AS pairs, CAST(2 * n * s AS BIGINT) AS count_sum
+FROM side"""
+
+DOZENS_WINDOW_JOIN_SQL = _FISH_PARSED + f""",
+t AS (SELECT name, w, a, b FROM routed WHERE route = 'third')
+SELECT {_WINDOW}, l.name, l.a + r.a AS count, r.b AS timestamp
+FROM t AS l JOIN t AS r USING (name, w)"""
+
+LATE_FISH_WINDOW_COUNTS_SQL = _FISH_PARSED + """,
+socket AS (
+  SELECT position AS seq, ts, name, w,
+         max(epoch_us(ts)) OVER (ORDER BY position ROWS UNBOUNDED PRECEDING) AS top
+  FROM checked JOIN (SELECT input, position, floor(epoch_us(ts) / 20000000) AS w FROM checked)
+       USING (input, position)
+  WHERE input = 'socket' AND accepted AND name <> 'test')
+SELECT name, to_timestamp(w * 20) AS window_start, to_timestamp(w * 20 + 20) AS window_end,
+       count(*)::BIGINT AS count
+FROM socket WHERE (w * 20 + 20) * 1000000 > top - 60000000
+GROUP BY name, w"""

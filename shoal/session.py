@@ -43,8 +43,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a shared folder before running "
-            "iterative jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can "
+                "reach before running iterative jobs")
+        # In local mode every task runs on this machine, so a fresh local folder is shared.
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="shoal-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
