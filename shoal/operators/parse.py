@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.numbers import parse_long
-from shoal.functions.text import JAVA_WHITESPACE, split_fields
+from shoal.functions.text import JAVA_WHITESPACE
 
 # Reasons a line is set aside.
 NULL_VALUE = "null_value"
@@ -16,22 +16,41 @@ TOO_FEW_FIELDS = "fields"
 BAD_NUMBER = "number"
 
 
+def _unified(col: Column, separator: str) -> tuple[Column, str]:
+    """The line with every separator character mapped to one plain character."""
+    if separator == JAVA_WHITESPACE:
+        return F.translate(col, "\t\n\x0b\f\r", "     "), " "
+    if len(separator) == 1:
+        return col, separator
+    raise ValueError("separator must be JAVA_WHITESPACE or a single character")
+
+
 def parse_fields(df: DataFrame, col: str, separator: str,
                  fields: Sequence[tuple[str, str]]) -> DataFrame:
-    """Split `col` at each `separator` match and type the leading fields.
+    """Split `col` at each separator character and type the leading fields.
+
+    `separator` is JAVA_WHITESPACE or one literal character. `fields` lists (name, kind) with
+    kind `string` (taken as is) or `long` (see `parse_long`). Each separator is one boundary,
+    trailing empty fields are dropped before counting and extra fields are ignored (the rule
+    of `split_fields`). Adds the field columns (all null when the line is rejected),
+    `accepted` and `reason`: `null_value` for a null line, `fields` for too few fields,
+    `number` for a bad integer.
 
-    `fields` lists (name, kind) with kind `string` (taken as is) or `long` (see `parse_long`).
-    Trailing empty fields are dropped before counting; extra fields are ignored. Adds the field
-    columns (all null when the line is rejected), `accepted` and `reason`: `null_value` for a
-    null line, `fields` for too few fields, `number` for a bad integer.
+    Fields are cut with `substring_index` and counted by their separators, so no array is
+    built per row.
     """
-    # Split once per row; later expressions refer to the materialised array.
-    df = df.withColumn("_parts", split_fields(F.col(col), separator))
-    parts = F.col("_parts")
+    unified, sep = _unified(F.col(col), separator)
+    # Materialised once per row; every field below refers to it.
+    df = df.withColumn("_stripped", F.rtrim(unified, F.lit(sep)))
+    stripped = F.col("_stripped")
+    separators = F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))
+    # "" is one empty field; a line made only of separators has none.
+    count = (F.when(F.col(col) == "", F.lit(1))
+             .when(stripped == "", F.lit(0)).otherwise(separators + 1))
     values: dict[str, Column] = {}
     number_ok = F.lit(True)
     for i, (name, kind) in enumerate(fields):
-        raw = F.get(parts, i)
+        raw = F.substring_index(F.substring_index(stripped, sep, i + 1), sep, -1)
         if kind == "long":
             values[name] = parse_long(raw)
             number_ok = number_ok & values[name].isNotNull()
@@ -40,16 +59,16 @@ def parse_fields(df: DataFrame, col: str, separator: str,
         else:
             raise ValueError(f"unknown field kind {kind!r}")
     reason = (F.when(F.col(col).isNull(), F.lit(NULL_VALUE))
-              .when(F.size(parts) < len(fields), F.lit(TOO_FEW_FIELDS))
+              .when(count < len(fields), F.lit(TOO_FEW_FIELDS))
               .when(~number_ok, F.lit(BAD_NUMBER)))
     accepted = reason.isNull()
     result = F.struct(*[F.when(accepted, v).alias(n) for n, v in values.items()],
                       accepted.alias("accepted"), reason.alias("reason"))
     # The result is produced by a one-row generator so that it is computed once per row:
     # filters on `accepted` or the fields stay above it instead of being pushed below and
-    # re-evaluating the split for every reference.
-    keep = [c for c in df.columns if c != "_parts" and c not in values
-            and c not in ("accepted", "reason")]
+    # evaluating the parse again for every reference.
+    keep = [c for c in df.columns if c not in values and c not in ("accepted", "reason",
+                                                                    "_stripped")]
     return df.select(*keep, F.inline(F.array(result)))
 
 

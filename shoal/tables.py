@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table `name` from `base_dir/name.parquet`."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read table `name` from `base_dir/name.parquet`.
+
+    A scan split into fewer tasks than the cluster's default parallelism (for example a single
+    file with one row group) is spread round-robin over that many partitions, so the per-row
+    parsing that follows uses every core. Large inputs already have more splits and are left
+    as they are. Filters and column pruning still reach the scan through the repartition.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
