@@ -40,35 +40,43 @@ def parse_fields(df: DataFrame, col: str, separator: str,
     built per row.
     """
     unified, sep = _unified(F.col(col), separator)
-    # Materialised once per row; every field below refers to it.
+    # Each step is its own column, computed once per row and referred to by the next steps.
     df = df.withColumn("_stripped", F.rtrim(unified, F.lit(sep)))
     stripped = F.col("_stripped")
     separators = F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))
     # "" is one empty field; a line made only of separators has none.
-    count = (F.when(F.col(col) == "", F.lit(1))
-             .when(stripped == "", F.lit(0)).otherwise(separators + 1))
+    df = df.withColumn("_count", F.when(F.col(col) == "", F.lit(1))
+                       .when(stripped == "", F.lit(0)).otherwise(separators + 1))
+    helpers = ["_stripped", "_count"]
     values: dict[str, Column] = {}
-    number_ok = F.lit(True)
+    numbers: list[Column] = []
     for i, (name, kind) in enumerate(fields):
-        raw = F.substring_index(F.substring_index(stripped, sep, i + 1), sep, -1)
+        df = df.withColumn(f"_f{i}", F.substring_index(F.substring_index(stripped, sep, i + 1),
+                                                       sep, -1))
+        helpers.append(f"_f{i}")
         if kind == "long":
-            values[name] = parse_long(raw)
-            number_ok = number_ok & values[name].isNotNull()
+            df = df.withColumn(f"_v{i}", parse_long(F.col(f"_f{i}")))
+            helpers.append(f"_v{i}")
+            values[name] = F.col(f"_v{i}")
+            numbers.append(F.col(f"_v{i}").isNotNull())
         elif kind == "string":
-            values[name] = raw
+            values[name] = F.col(f"_f{i}")
         else:
             raise ValueError(f"unknown field kind {kind!r}")
-    reason = (F.when(F.col(col).isNull(), F.lit(NULL_VALUE))
-              .when(count < len(fields), F.lit(TOO_FEW_FIELDS))
-              .when(~number_ok, F.lit(BAD_NUMBER)))
-    accepted = reason.isNull()
+    number_ok = F.lit(True)
+    for ok in numbers:
+        number_ok = number_ok & ok
+    df = df.withColumn("_reason", F.when(F.col(col).isNull(), F.lit(NULL_VALUE))
+                       .when(F.col("_count") < len(fields), F.lit(TOO_FEW_FIELDS))
+                       .when(~number_ok, F.lit(BAD_NUMBER)))
+    helpers.append("_reason")
+    accepted = F.col("_reason").isNull()
     result = F.struct(*[F.when(accepted, v).alias(n) for n, v in values.items()],
-                      accepted.alias("accepted"), reason.alias("reason"))
-    # The result is produced by a one-row generator so that it is computed once per row:
-    # filters on `accepted` or the fields stay above it instead of being pushed below and
-    # evaluating the parse again for every reference.
-    keep = [c for c in df.columns if c not in values and c not in ("accepted", "reason",
-                                                                    "_stripped")]
+                      accepted.alias("accepted"), F.col("_reason").alias("reason"))
+    # The result is produced by a one-row generator so that filters on `accepted` or the
+    # fields stay above it instead of being pushed below and evaluating the parse again.
+    keep = [c for c in df.columns if c not in values and c not in helpers
+            and c not in ("accepted", "reason")]
     return df.select(*keep, F.inline(F.array(result)))
 
 
