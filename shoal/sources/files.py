@@ -72,3 +72,32 @@ def idempotent_batch_writer(write: Callable[[DataFrame, int], None],
         if not committed(batch_id):
             write(batch, batch_id)
     return run
+
+
+def jdbc_batch_sink(url: str, table: str, properties: dict[str, str] | None = None
+                    ) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` sink appending each micro-batch to a database table once.
+
+    Batch ids already written are recorded in `<table>_batches`; a batch handed over again
+    after a restart is skipped. The rows are appended before the id is recorded, so a crash
+    between the two can repeat that one batch, never lose it.
+    """
+    props = properties or {}
+    ledger = f"{table}_batches"
+
+    def committed(batch: DataFrame, batch_id: int) -> bool:
+        spark = batch.sparkSession
+        try:
+            done = spark.read.jdbc(url, ledger, properties=props)
+        except Exception:
+            return False
+        return done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if committed(batch, batch_id):
+            return
+        batch.write.jdbc(url, table, mode="append", properties=props)
+        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.jdbc(url, ledger, mode="append", properties=props))
+
+    return write

@@ -32,6 +32,14 @@ def topic_stream(spark: SparkSession, bootstrap: str, topics: str | list[str],
             .load())
 
 
+def read_topic_values(spark: SparkSession, bootstrap: str, topics: str | list[str],
+                      starting: str = "earliest") -> DataFrame:
+    """A topic stream reduced to its message values as text (`value`), the form the line jobs
+    take."""
+    msgs = topic_stream(spark, bootstrap, topics, starting)
+    return msgs.select(utf8_text(F.col("value")).alias("value"), "timestamp")
+
+
 def topic_batch(spark: SparkSession, bootstrap: str, topic: str,
                 start_offsets: Mapping[int, int]) -> DataFrame:
     """One bounded read of chosen partitions of a topic from given offsets to the end."""

@@ -85,3 +85,19 @@ def test_encode_fish_rows(spark, sf001):
     for r in out:
         ((seq, millis, name, reading), _, end) = next(scan_buffer(r.record, FISH_RECORD))
         assert seq == r.seq and end == r.length == len(r.record)
+
+
+def test_record_files_sink_round_trip(spark, tmp_path):
+    # Made-up fish rows, including a NUL and an emoji in names.
+    rows = [(1, 1000, "cod", 1.5), (2, 2000, "a\x00b", float("-inf")), (3, 3000, "🐟", 0.0)]
+    df = spark.createDataFrame(rows, "seq long, millis long, name string, reading double")
+    from pyspark.sql import functions as F
+    from shoal.sources.records import decode_files, encode_records, write_record_files
+    recs = df.select("seq", encode_records([F.col("seq"), F.col("millis"), F.col("name"),
+                                            F.col("reading")]).alias("record"))
+    out = str(tmp_path / "records")
+    write_record_files(recs.coalesce(1).sortWithinPartitions("seq"), out)
+    files = records.read_record_listing(spark, out)
+    back = sorted((r.seq, r.millis, r.name, r.reading)
+                  for r in decode_files(files, FISH_RECORD).collect())
+    assert back == sorted(rows)
