@@ -41,7 +41,6 @@ WINDOW = "20 seconds"
 # Seed of the running fold: text, a, b.
 FOLD_SEED = ("test", 1000, 2000)
 
-LINE_COLUMNS = ["input", "partition", "position", "ts", "line"]
 ROUTED_COLUMNS = ["input", "partition", "position", "ts", "name", "a", "b", "route"]
 
 

@@ -128,3 +128,30 @@ def test_word_totals_upserted(spark, tiny, tmp_path):
     _drain(stream, out, ckpt, mode="update", sink=upsert_sink(out))
     got = sorted(tuple(r) for r in read_upserted(spark, out, ["word"]).collect())
     assert got == sorted(tuple(r) for r in words.stream_word_totals(spark, tiny).collect())
+
+
+def _closed(batch_df, watermark):
+    return batch_df.filter(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
+
+
+def test_message_and_sequence_counts_stream_equal_batch(spark, tiny, tmp_path):
+    from shoal.plans import sequence, topics
+    msgs = pq.read_table(f"{tiny}/topic_messages.parquet")
+    events = pq.read_table(f"{tiny}/generated_events.parquet")
+    for name, table, col, stream_fn, batch_df in (
+            ("msgs", msgs, "timestamp",
+             lambda d: jobs.message_count_stream(jobs.topic_rows(spark, d)),
+             topics.message_counts(spark, tiny)),
+            ("events", events, "ts",
+             lambda d: jobs.sequence_count_stream(read_line_stream(spark, d,
+                                                                   jobs.GENERATED_SCHEMA)),
+             sequence.sequence_window_counts(spark, tiny))):
+        lo, hi = pc.min(table.column(col)).as_py(), pc.max(table.column(col)).as_py()
+        mid, end = lo + (hi - lo) / 2, hi + dt.timedelta(seconds=1)
+        src, out, ckpt = (str(tmp_path / f"{name}_{d}") for d in ("in", "out", "ckpt"))
+        for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
+            _write_chunks(table, src, bounds, col, start)
+            q = _drain(stream_fn(src), out, ckpt)
+        watermark = q.lastProgress["eventTime"].get("watermark")
+        got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+        assert got and got == sorted(tuple(r) for r in _closed(batch_df, watermark).collect())
