@@ -16,6 +16,7 @@ from shoal.plans import fish, keyed, markers
 from shoal.plans.words import pair_line, whitespace_pairs_of, word_window_counts_of
 from shoal.sources.files import read_line_stream
 from shoal.sources.topics import read_records
+from shoal.streaming.run import run_resumable
 from shoal.streaming.state import (stream_count_window_average, stream_running_fold,
                                    stream_running_max, stream_running_max_by,
                                    stream_split_on_marker)
@@ -216,3 +217,55 @@ def sequence_count_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> Data
 def sequence_total_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """The running total of counted labels over the whole job (complete output mode)."""
     return first_label_stream(events, delay).groupBy().agg(F.count(F.lit(1)).alias("total"))
+
+
+# ---- late rows and the whole multi-stream job ---------------------------------------------
+
+def late_fish_count_stream(spark: SparkSession, lines_dir: str, delay: str = "60 seconds"
+                           ) -> DataFrame:
+    """Socket fish rows per name and 20 s window with an event-time watermark of `delay`;
+    Spark drops rows whose window the watermark has already passed. (The batch form,
+    `fish.late_fish_window_counts`, applies the watermark row by row; a stream advances it
+    once per micro-batch, so it can only keep more rows.)"""
+    lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA).withWatermark("ts", delay)
+    checked = fish.validate_fish(fish.socket_lines(lines)).filter("accepted")
+    rows = checked.filter(F.col("name") != fish.EXCLUDED_NAME)
+    out = window_aggregate(rows, ["name"], "ts", fish.WINDOW, [F.count(F.lit(1)).alias("count")])
+    return out.select("name", "window_start", "window_end", "count")
+
+
+def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_root: str,
+                     checkpoint_root: str, trigger: dict | None = None) -> dict:
+    """Start the whole fish job: one query stages the routed rows, and each branch is its own
+    query reading the staged folder. Returns the started queries by branch name.
+
+    Each query has its own checkpoint under `checkpoint_root`, so every branch resumes on its
+    own after a stop; the staged folder is written once, whatever the number of branches.
+    """
+    root, ckpt = out_root.rstrip("/"), checkpoint_root.rstrip("/")
+    staged = f"{root}/staged"
+    queries = {"staged": run_resumable(stage_routed_fish(spark, lines_dir, topics_dir),
+                                       f"{ckpt}/staged", "parquet", staged, trigger=trigger)}
+    # Wait for the first staged batch so the branches can read its schema-checked files.
+    queries["staged"].processAllAvailable()
+    branches = {
+        "first_route_window_sum": (first_route_sum_stream(staged_fish(spark, staged)), "append"),
+        "fish_window_count": (fish_window_count_stream(staged_fish(spark, staged)), "append"),
+        "fish_window_sum": (fish_window_sum_stream(staged_fish(spark, staged)), "append"),
+        "third_route_window_reduce": (third_route_reduce_stream(staged_fish(spark, staged)),
+                                      "append"),
+        "dozens_window_join": (route_join_stream(staged_fish(spark, staged),
+                                                 staged_fish(spark, staged)), "append"),
+        "second_route_running_max": (second_route_max_stream(staged_fish(spark, staged)),
+                                     "append"),
+        "third_route_running_fold": (third_route_fold_stream(staged_fish(spark, staged)),
+                                     "append"),
+        "third_route_running_max_by": (third_route_max_by_stream(staged_fish(spark, staged)),
+                                       "append"),
+        "fish_state_lines": (fish.second_route_record_lines(staged_fish(spark, staged)),
+                             "append"),
+    }
+    for name, (df, mode) in branches.items():
+        queries[name] = run_resumable(df, f"{ckpt}/{name}", "parquet", f"{root}/{name}",
+                                      output_mode=mode, trigger=trigger)
+    return queries

@@ -155,3 +155,25 @@ def test_message_and_sequence_counts_stream_equal_batch(spark, tiny, tmp_path):
         watermark = q.lastProgress["eventTime"].get("watermark")
         got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
         assert got and got == sorted(tuple(r) for r in _closed(batch_df, watermark).collect())
+
+
+def test_whole_multi_stream_job_runs(spark, tiny, tmp_path):
+    lines = pq.read_table(f"{tiny}/fish_lines.parquet")
+    msgs = pq.read_table(f"{tiny}/topic_messages.parquet")
+    os.makedirs(tmp_path / "lines")
+    os.makedirs(tmp_path / "msgs")
+    pq.write_table(lines, str(tmp_path / "lines" / "part-0.parquet"))
+    pq.write_table(msgs, str(tmp_path / "msgs" / "part-0.parquet"))
+    queries = jobs.run_multi_stream(spark, str(tmp_path / "lines"), str(tmp_path / "msgs"),
+                                    str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                    trigger={"availableNow": True})
+    for q in queries.values():
+        q.awaitTermination()
+    out = tmp_path / "out"
+    staged = sorted(tuple(r) for r in spark.read.parquet(str(out / "staged")).collect())
+    assert staged == sorted(tuple(r) for r in fish.multi_stream_routes(spark, tiny).collect())
+    lines_out = spark.read.parquet(str(out / "fish_state_lines"))
+    assert lines_out.count() == fish.fish_state_lines(spark, tiny).count()
+    pairs = spark.read.parquet(str(out / "dozens_window_join"))
+    closed = spark.read.parquet(str(out / "third_route_window_reduce"))
+    assert pairs.count() > 0 and closed.count() > 0
