@@ -241,6 +241,13 @@ def fish_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.drop("line")
 
 
+def fish_rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per input (socket or fish topic) and reason, how many lines were set aside: a
+    data-quality view of the validation step. Inputs with no rejected line have no row."""
+    checked = fish_line_validation(spark, base_dir).filter(~F.col("accepted"))
+    return checked.groupBy("input", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def multi_stream_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merged fish rows without `test`, tagged with their route."""
     return _routed(spark, base_dir)
@@ -443,6 +450,10 @@ _MERGED = "ORDER BY ts, input_rank, partition, position ROWS UNBOUNDED PRECEDING
 
 FISH_LINE_VALIDATION_SQL = _FISH_PARSED + "SELECT * FROM checked"
 
+FISH_REJECTION_SUMMARY_SQL = _FISH_PARSED + """
+SELECT input, reason, count(*)::BIGINT AS lines FROM checked WHERE NOT accepted
+GROUP BY input, reason"""
+
 MULTI_STREAM_ROUTES_SQL = _FISH_PARSED + """
 SELECT input, partition, position, ts, name, a, b, route FROM routed"""
 

@@ -13,6 +13,7 @@ from shoal.plans import fish, keyed, markers, sequence, topics, words
 CASES = {
     "fish_line_validation": (fish.fish_line_validation, fish.FISH_LINE_VALIDATION_SQL),
     "multi_stream_routes": (fish.multi_stream_routes, fish.MULTI_STREAM_ROUTES_SQL),
+    "fish_rejection_summary": (fish.fish_rejection_summary, fish.FISH_REJECTION_SUMMARY_SQL),
     "first_route_window_sum": (fish.first_route_window_sum, fish.FIRST_ROUTE_WINDOW_SUM_SQL),
     "fish_state_lines": (fish.fish_state_lines, fish.FISH_STATE_LINES_SQL),
     "second_route_running_max": (fish.second_route_running_max,
