@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shoal.session import ship_code
+
 
 def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Zero or more output rows per input row: `fn` maps a batch of rows to a batch of results
     with `schema`. Works on tables and streams."""
+    ship_code(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
@@ -28,6 +32,7 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str, order:
     results with `schema`. One window of a key is one group, so use it where a window's rows
     are bounded; aggregates with partial forms belong in `shoal.operators.windows`.
     """
+    ship_code(df.sparkSession)
     windowed = (df.withColumn("_w", F.window(ts, size))
                 .withColumn("window_start", F.col("_w.start"))
                 .withColumn("window_end", F.col("_w.end")).drop("_w"))
@@ -46,6 +51,7 @@ def stateful_flat_map(df: DataFrame, key: str, order: str, seed: tuple,
     On a table each key's rows form one group (`applyInPandas`); on a stream the state lives in
     the state store between micro-batches (`applyInPandasWithState`), so it survives restarts.
     """
+    ship_code(df.sparkSession)
     columns = [f.strip().split(" ")[0] for f in output_schema.split(",")]
 
     def fold(rows: pd.DataFrame, state: tuple) -> tuple[tuple, list]:

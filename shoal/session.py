@@ -52,3 +52,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="shoal-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Operators that run Python inside tasks (record codec, pandas hooks, stream state) refer
+    to functions of this package, which the workers must import. When the package is not
+    installed on the cluster, a zip of it is added to the session once with `addPyFile`,
+    which Spark distributes to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="shoal-code-")
+    archive = os.path.join(folder, "shoal.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for here, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(here, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shoal.session import ship_code
+
 
 def _ordered(frames: Iterator[pd.DataFrame], order) -> pd.DataFrame:
     """A key's rows of this micro-batch in order (`order` is a column or a list of them)."""
@@ -44,6 +46,7 @@ def stream_count_window_average(df: DataFrame, key: str = "key", value: str = "v
         state.update((count, total, groups))
         yield pd.DataFrame(out, columns=[key, "group_no", "average"])
 
+    ship_code(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step, f"{key} long, group_no long, average long", "count long, sum long, groups long",
         "append", GroupStateTimeout.NoTimeout)
@@ -72,6 +75,7 @@ def stream_split_on_marker(df: DataFrame, value: str = "value", seq: str = "seq"
         state.update((text, count))
         yield pd.DataFrame(out, columns=[group, "closed_at", "text"])
 
+    ship_code(df.sparkSession)
     out = src.groupBy(group).applyInPandasWithState(
         step, f"{group} long, closed_at long, text string", "text string, count long",
         "append", GroupStateTimeout.NoTimeout)
@@ -92,6 +96,7 @@ def stream_running_fold(df: DataFrame, key: str, seq: str, seed_text: str, seed_
         state.update((rows, sum_a, sum_b))
         yield pd.DataFrame(out, columns=list(ids) + ["name", "a", "b"])
 
+    ship_code(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step, "input string, partition int, position long, name string, a long, b long",
         "rows long, a long, b long", "append", GroupStateTimeout.NoTimeout)
@@ -112,6 +117,7 @@ def stream_running_max(df: DataFrame, key: str, seq: str, col: str, keep: str,
         state.update((best, first))
         yield pd.DataFrame(out, columns=list(ids) + [key, col, keep])
 
+    ship_code(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step, f"input string, partition int, position long, {key} string, {col} long, "
               f"{keep} long", f"best long, first long", "append", GroupStateTimeout.NoTimeout)
@@ -133,6 +139,7 @@ def stream_running_max_by(df: DataFrame, key: str, seq: str, col: str, other: st
         state.update((best, best_other))
         yield pd.DataFrame(out, columns=list(ids) + [key, other, col])
 
+    ship_code(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step, f"input string, partition int, position long, {key} string, {other} long, "
               f"{col} long", "best long, other long", "append", GroupStateTimeout.NoTimeout)
