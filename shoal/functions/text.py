@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 JAVA_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 # Word tokens: runs of ASCII lower-case letters, digits and underscore, after lower-casing.
-WORD_SEPARATOR = "[^a-z0-9_]+"
+WORD_TOKEN = "[a-z0-9_]+"
 
 
 def lower_case(col: Column) -> Column:
@@ -50,9 +50,9 @@ def word_tokens(col: Column) -> Column:
 
     Lower-casing comes first, so a character whose lower case is ASCII joins its token; every
     run of characters outside `[a-z0-9_]` (non-ASCII letters, punctuation, newlines) separates.
+    The tokens are the maximal runs of `[a-z0-9_]`, extracted with one compiled pattern.
     """
-    parts = F.split(lower_case(col), WORD_SEPARATOR, -1)
-    return F.filter(parts, lambda t: t != "")
+    return F.regexp_extract_all(lower_case(col), F.lit(WORD_TOKEN), 0)
 
 
 def join_values(values: Column) -> Column:
