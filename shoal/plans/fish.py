@@ -8,7 +8,7 @@
       second + third -> 20 s window join with third
 
 Every branch reads the same routed rows (`routed_fish`). In batch each query here recomputes
-them from the raw tables; the streaming job (`shoal.streaming.fish`) writes them once to a
+them from the raw tables; the streaming job (`shoal.streaming.jobs`) writes them once to a
 staged table that every branch stream reads.
 
 The merged order used by all order-dependent branches is: event time, then input (socket,
