@@ -91,12 +91,16 @@ def _as_cols(cols) -> list[Column]:
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequence[Running],
-                       order_value: Column, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       order_value: Column, block_rows: int = DEFAULT_BLOCK_ROWS,
+                       rows_at_most: int | None = None) -> DataFrame:
     """Add one column per `aggs` entry holding its value over the key's rows up to this row.
 
     `order` must be a total order within a key (it ends with a unique column); `order_value` is
     a BIGINT that never decreases along `order` (its first column, as a number) and is what hot
     keys are blocked by. Rows with equal order value always share a block.
+
+    `rows_at_most`, an upper bound on the rows of `df` (such as the row count of the table it
+    comes from), skips the search for hot keys when no key can exceed `block_rows`.
     """
     keys = list(keys)
     order_cols = _as_cols(order)
@@ -104,9 +108,13 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
     ov = "_order_value"
     base = df.withColumn(ov, order_value.cast("bigint"))
 
-    stats = base.groupBy(*keys) if keys else base.groupBy()
-    stats = stats.agg(F.count(F.lit(1)).alias("_n"), F.min(ov).alias("_lo"), F.max(ov).alias("_hi"))
-    hot = stats.filter(F.col("_n") > block_rows).collect()
+    if rows_at_most is not None and rows_at_most <= block_rows:
+        hot = []
+    else:
+        stats = base.groupBy(*keys) if keys else base.groupBy()
+        stats = stats.agg(F.count(F.lit(1)).alias("_n"), F.min(ov).alias("_lo"),
+                          F.max(ov).alias("_hi"))
+        hot = stats.filter(F.col("_n") > block_rows).collect()
 
     if not hot:
         w = Window.partitionBy(*keys) if keys else Window.partitionBy()

@@ -17,40 +17,45 @@ from shoal.operators.scan import DEFAULT_BLOCK_ROWS, Running, running_aggregates
 
 
 def count_groups(df: DataFrame, key: str, value: str, order: Sequence[Column], n: int = 3,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, rows_at_most: int | None = None
+                 ) -> DataFrame:
     """Per key, number rows in order and cut them into consecutive groups of `n`.
 
     One row per (key, group_no) with `count` (n for a complete group, fewer for the open last
     group) and `sum` of `value`.
     """
     numbered = running_aggregates(df, [key], order, [Running("_rn", "sum", F.lit(1).cast("bigint"))],
-                                  order_value=order[0], block_rows=block_rows)
+                                  order_value=order[0], block_rows=block_rows,
+                                  rows_at_most=rows_at_most)
     numbered = numbered.withColumn("group_no", truncating_div(F.col("_rn") - 1, n) + 1)
     return numbered.groupBy(key, "group_no").agg(F.count(F.lit(1)).alias("count"),
                                                  F.sum(value).alias("sum"))
 
 
 def count_window_average(df: DataFrame, key: str, value: str, order: Sequence[Column],
-                         n: int = 3, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                         n: int = 3, block_rows: int = DEFAULT_BLOCK_ROWS,
+                         rows_at_most: int | None = None) -> DataFrame:
     """Every complete group of `n` consecutive values of a key emits its average, truncated
     toward zero (-7 over 3 is -2); a last group with fewer rows emits nothing."""
-    groups = count_groups(df, key, value, order, n, block_rows)
+    groups = count_groups(df, key, value, order, n, block_rows, rows_at_most)
     return (groups.filter(F.col("count") == n)
             .select(key, "group_no", truncating_div(F.col("sum"), n).alias("average")))
 
 
 def count_window_open_state(df: DataFrame, key: str, value: str, order: Sequence[Column],
-                            n: int = 3, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                            n: int = 3, block_rows: int = DEFAULT_BLOCK_ROWS,
+                            rows_at_most: int | None = None) -> DataFrame:
     """The partial group each key still holds after all its rows: `count` (1 to n-1), `sum`."""
-    groups = count_groups(df, key, value, order, n, block_rows)
+    groups = count_groups(df, key, value, order, n, block_rows, rows_at_most)
     return groups.filter(F.col("count") < n).select(key, "count", "sum")
 
 
 def _segments(df: DataFrame, value: str, seq: str, marker: int, keys: Sequence[str],
-              block_rows: int) -> tuple[DataFrame, DataFrame]:
+              block_rows: int, rows_at_most: int | None) -> tuple[DataFrame, DataFrame]:
     is_marker = (F.col(value) == marker).cast("bigint")
     numbered = running_aggregates(df, keys, [F.col(seq)], [Running("_m", "sum", is_marker)],
-                                  order_value=F.col(seq), block_rows=block_rows)
+                                  order_value=F.col(seq), block_rows=block_rows,
+                                  rows_at_most=rows_at_most)
     numbered = numbered.withColumn("_segment", F.col("_m") - is_marker)
     part = list(keys) + ["_segment"]
     closers = (numbered.filter(F.col(value) == marker)
@@ -64,7 +69,8 @@ def _segments(df: DataFrame, value: str, seq: str, marker: int, keys: Sequence[s
 
 
 def split_on_marker(df: DataFrame, value: str = "value", seq: str = "seq", marker: int = 1,
-                    keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS,
+                    rows_at_most: int | None = None) -> DataFrame:
     """Cut each key's values (in `seq` order) into segments closed by `marker`.
 
     One row per closed segment holding at least one value: the keys, `closed_at` (the seq of the
@@ -72,15 +78,16 @@ def split_on_marker(df: DataFrame, value: str = "value", seq: str = "seq", marke
     the text, consecutive markers emit nothing and values after the last marker stay open.
     Without keys the whole table is one sequence.
     """
-    values, closers = _segments(df, value, seq, marker, keys, block_rows)
+    values, closers = _segments(df, value, seq, marker, keys, block_rows, rows_at_most)
     out = values.join(closers, list(keys) + ["_segment"], "inner")
     return out.select(*keys, "closed_at", "text")
 
 
 def open_marker_buffer(df: DataFrame, value: str = "value", seq: str = "seq", marker: int = 1,
-                       keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS,
+                       rows_at_most: int | None = None) -> DataFrame:
     """Values after each key's last marker (or all, when it has none): `values` as text with a
     space after each, and their `count`. Keys whose last value is a marker have no row."""
-    values, closers = _segments(df, value, seq, marker, keys, block_rows)
+    values, closers = _segments(df, value, seq, marker, keys, block_rows, rows_at_most)
     out = values.join(closers, list(keys) + ["_segment"], "left_anti")
     return out.select(*keys, F.col("text").alias("values"), "count")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.parse import parse_pair
 from shoal.operators.segments import count_window_average, count_window_open_state
-from shoal.tables import read_table
+from shoal.tables import read_table, table_rows
 
 GROUP_SIZE = 3
 
@@ -27,21 +27,25 @@ def keyed_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_pairs(read_table(spark, base_dir, "keyed_lines")).drop("line")
 
 
-def keyed_averages_of(keyed_lines: DataFrame, n: int = GROUP_SIZE) -> DataFrame:
+def keyed_averages_of(keyed_lines: DataFrame, n: int = GROUP_SIZE,
+                      rows_at_most: int | None = None) -> DataFrame:
     rows = accepted_pairs(keyed_lines)
-    return count_window_average(rows, "key", "value", [F.col("seq")], n)
+    return count_window_average(rows, "key", "value", [F.col("seq")], n,
+                                rows_at_most=rows_at_most)
 
 
 def keyed_averages(spark: SparkSession, base_dir: str, n: int = GROUP_SIZE) -> DataFrame:
     """Per key, one average per complete group of n consecutive values."""
-    return keyed_averages_of(read_table(spark, base_dir, "keyed_lines"), n)
+    return keyed_averages_of(read_table(spark, base_dir, "keyed_lines"), n,
+                             table_rows(spark, base_dir, "keyed_lines"))
 
 
 def keyed_averages_open_state(spark: SparkSession, base_dir: str,
                               n: int = GROUP_SIZE) -> DataFrame:
     """Per key, the count and sum of the group still open after the whole feed."""
     rows = accepted_pairs(read_table(spark, base_dir, "keyed_lines"))
-    return count_window_open_state(rows, "key", "value", [F.col("seq")], n)
+    return count_window_open_state(rows, "key", "value", [F.col("seq")], n,
+                                   rows_at_most=table_rows(spark, base_dir, "keyed_lines"))
 
 
 def run_keyed_validation(spark: SparkSession, base_dir: str, quarantine_path: str) -> DataFrame:

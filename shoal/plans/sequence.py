@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators.windows import window_count, window_running_total
-from shoal.tables import read_table
+from shoal.tables import read_table, table_rows
 
 WINDOW = "60 seconds"
 
@@ -30,7 +30,8 @@ def sequence_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window, the count over all keys and the running total over all fired windows."""
     counts = sequence_window_counts_of(read_table(spark, base_dir, "generated_events"))
-    out = window_running_total(counts, "count", "total")
+    out = window_running_total(counts, "count", "total",
+                               rows_at_most=table_rows(spark, base_dir, "generated_events"))
     return out.select("window_start", "window_end", "count", "total")
 
 

@@ -14,7 +14,7 @@ from shoal.operators.windows import window_aggregate
 from shoal.plans.fish import fish_validation_of, socket_lines, validate_fish
 from shoal.sources.topics import (distinct_messages, fetch_partitions, keyed_messages,
                                   message_bytes, read_records)
-from shoal.tables import read_table
+from shoal.tables import read_table, table_rows
 
 NOTES_TOPIC = "tank-notes"
 COUNTER_TOPIC = "counter-demo"
@@ -54,7 +54,8 @@ def partition_fetch(spark: SparkSession, base_dir: str, topic: str = COUNTER_TOP
                     fetches: Mapping[int, tuple[int, int]] | None = None) -> DataFrame:
     """Bounded read of chosen partitions, each limited by a byte budget."""
     msgs = _messages(spark, base_dir).select("topic", "partition", "offset", "key", "value")
-    return fetch_partitions(msgs, topic, fetches or DEFAULT_FETCHES)
+    return fetch_partitions(msgs, topic, fetches or DEFAULT_FETCHES,
+                            rows_at_most=table_rows(spark, base_dir, "topic_messages"))
 
 
 def topic_publish(spark: SparkSession, base_dir: str, topic: str = PUBLISH_TOPIC,

@@ -19,3 +19,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     if df.rdd.getNumPartitions() < want:
         df = df.repartition(want)
     return df
+
+
+def table_rows(spark: SparkSession, base_dir: str, *names: str) -> int:
+    """Total rows of the named tables, read from the Parquet footers. Any table derived from
+    them by filtering, merging or grouping has at most this many rows."""
+    return sum(spark.read.parquet(f"{base_dir.rstrip('/')}/{n}.parquet").count() for n in names)
