@@ -103,10 +103,16 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
     comes from), skips the search for hot keys when no key can exceed `block_rows`.
     """
     keys = list(keys)
-    order_cols = _as_cols(order)
     spark = df.sparkSession
     ov = "_order_value"
     base = df.withColumn(ov, order_value.cast("bigint"))
+    # Order expressions become columns once, so every window function shares one window
+    # specification: one sort and one Window operator per pass.
+    order_names = []
+    for i, c in enumerate(_as_cols(order)):
+        base = base.withColumn(f"_ord{i}", c)
+        order_names.append(f"_ord{i}")
+    order_cols = [F.col(c) for c in order_names]
 
     if rows_at_most is not None and rows_at_most <= block_rows:
         hot = []
@@ -123,7 +129,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
         for agg in aggs:
             inner = _in_block(agg, w)
             out = out.withColumn(agg.name, inner.getField("v") if agg.kind == "first" else inner)
-        return out.drop(ov)
+        return out.drop(ov, *order_names)
 
     def width(row) -> int:
         return max(1, ceil((row["_hi"] - row["_lo"] + 1) * block_rows / row["_n"]))
@@ -165,5 +171,5 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
     for a in aggs:
         out = out.withColumn(a.name, _combine(a, F.col(f"_c_{a.name}"), F.col(f"_i_{a.name}")))
     helpers = [ov, "_lo", "_width", "_block"] + [f"_i_{a.name}" for a in aggs] + \
-        [f"_c_{a.name}" for a in aggs]
+        [f"_c_{a.name}" for a in aggs] + order_names
     return out.drop(*helpers)
