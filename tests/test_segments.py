@@ -17,7 +17,7 @@ def _keyed(spark, groups):
 
 
 @pytest.mark.parametrize("block_rows", [2_000_000, 2])
-def test_count_window_average_fixture(spark, block_rows):
+def test_count_window_average_examples(spark, block_rows):
     df = _keyed(spark, [(1, [3, 5, 8, 4]), (2, [-1, -2, -4]), (3, [9, 9]), (4, [1, 2, 3, 4, 5, 6])])
     got = sorted((r.key, r.group_no, r.average) for r in
                  count_window_average(df, "key", "value", [F.col("seq")], 3, block_rows).collect())
@@ -34,7 +34,7 @@ def _values(spark, values, channel=None):
 
 
 @pytest.mark.parametrize("block_rows", [2_000_000, 3])
-def test_marker_segments_fixtures(spark, block_rows):
+def test_marker_segments_examples(spark, block_rows):
     def texts(values):
         out = split_on_marker(_values(spark, values), block_rows=block_rows)
         return [r.text for r in out.orderBy("closed_at").collect()]
