@@ -100,6 +100,14 @@ def topic_consumer_positions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum("_copies").alias("deliveries"))
 
 
+def topic_duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages delivered more than once: topic, partition, offset and the number of copies.
+    A consumer that counts these once is exactly-once; one that counts rows is not."""
+    msgs = _messages(spark, base_dir).select("topic", "partition", "offset")
+    copies = msgs.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    return copies.filter(F.col("copies") > 1)
+
+
 def topic_partition_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and key+value bytes per topic, partition and 60 s window, each message once."""
     msgs = distinct_messages(_messages(spark, base_dir).select(
@@ -118,6 +126,11 @@ SELECT topic, partition, min("offset") AS first_offset, max("offset") + 1 AS nex
 FROM topic_messages GROUP BY topic, partition
 """
 
+TOPIC_DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, partition, "offset", count(*)::BIGINT AS copies
+FROM topic_messages GROUP BY topic, partition, "offset" HAVING count(*) > 1
+"""
+
 TOPIC_PARTITION_WINDOW_COUNTS_SQL = """
 WITH m AS (SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM topic_messages)
 SELECT topic, partition, to_timestamp(floor(epoch_us(timestamp) / 60000000) * 60) AS window_start,

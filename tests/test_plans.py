@@ -28,6 +28,7 @@ JVM_ONLY = [
     topics.topic_record_scan, topics.partition_fetch, topics.topic_publish,
     topics.partition_placement_audit, topics.name_string_hash,
     topics.topic_consumer_positions, topics.topic_partition_window_counts,
+    topics.topic_duplicate_deliveries,
 ]
 
 

@@ -63,6 +63,8 @@ CASES = {
     "sequence_replay_audit": (sequence.sequence_replay_audit, sequence.SEQUENCE_REPLAY_AUDIT_SQL),
     "topic_consumer_positions": (topics.topic_consumer_positions,
                                  topics.TOPIC_CONSUMER_POSITIONS_SQL),
+    "topic_duplicate_deliveries": (topics.topic_duplicate_deliveries,
+                                   topics.TOPIC_DUPLICATE_DELIVERIES_SQL),
     "topic_partition_window_counts": (topics.topic_partition_window_counts,
                                       topics.TOPIC_PARTITION_WINDOW_COUNTS_SQL),
 }
