@@ -185,3 +185,35 @@ def test_whole_multi_stream_job_runs(spark, tiny, tmp_path):
     pairs = spark.read.parquet(str(out / "dozens_window_join"))
     closed = spark.read.parquet(str(out / "third_route_window_reduce"))
     assert pairs.count() > 0 and closed.count() > 0
+
+
+def test_word_window_and_topic_record_streams(spark, tiny, tmp_path):
+    from shoal.plans import topics
+    text = pq.read_table(f"{tiny}/text_lines.parquet")
+    lo, hi = pc.min(text.column("ts")).as_py(), pc.max(text.column("ts")).as_py()
+    mid, end = lo + (hi - lo) / 2, hi + dt.timedelta(seconds=1)
+    src = str(tmp_path / "text")
+    out, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt_windows")
+    pairs_out, pairs_ckpt = str(tmp_path / "pairs"), str(tmp_path / "ckpt_pairs")
+    for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
+        _write_chunks(text, src, bounds, "ts", start)
+        q = _drain(jobs.word_window_stream(jobs.text_line_stream(spark, src)), out, ckpt)
+        _drain(jobs.word_pair_stream(jobs.text_line_stream(spark, src)).select("value"),
+               pairs_out, pairs_ckpt, sink="text")
+    watermark = q.lastProgress["eventTime"].get("watermark")
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = _closed(words.stream_word_window_counts(spark, tiny), watermark)
+    assert got and got == sorted(tuple(r) for r in want.collect())
+    printed = spark.read.text(pairs_out)
+    assert printed.count() == words.stream_word_pairs(spark, tiny).count()
+    assert printed.filter(~F.col("value").endswith(",1)")).count() == 0
+
+    msgs = pq.read_table(f"{tiny}/topic_messages.parquet")
+    msg_dir = str(tmp_path / "msgs")
+    os.makedirs(msg_dir)
+    pq.write_table(msgs, os.path.join(msg_dir, "part-0.parquet"))
+    rec_out = str(tmp_path / "records")
+    _drain(jobs.topic_record_stream(jobs.topic_rows(spark, msg_dir)), rec_out,
+           str(tmp_path / "ckpt_records"))
+    got = sorted(tuple(r) for r in spark.read.parquet(rec_out).collect())
+    assert got == sorted(tuple(r) for r in topics.topic_record_scan(spark, tiny).collect())
