@@ -217,3 +217,20 @@ def test_word_window_and_topic_record_streams(spark, tiny, tmp_path):
            str(tmp_path / "ckpt_records"))
     got = sorted(tuple(r) for r in spark.read.parquet(rec_out).collect())
     assert got == sorted(tuple(r) for r in topics.topic_record_scan(spark, tiny).collect())
+
+
+def test_sequence_source_continues_after_restart(spark, tmp_path):
+    import time
+    from shoal.sources.sequence import sequence_rows, sequence_stream
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for seconds in (4, 3):
+        q = run_resumable(sequence_stream(spark, 5, seed=7), ckpt, "parquet", out,
+                          trigger={"processingTime": "1 second"})
+        time.sleep(seconds)
+        q.stop()
+    rows = spark.read.parquet(out).collect()
+    numbers = sorted(int(r.label.split("-")[1]) for r in rows)
+    # Numbering continues from the saved offset: no gap and no repeat across the restart.
+    assert numbers == list(range(len(numbers))) and len(numbers) >= 10
+    batch = {r.label: r.key for r in sequence_rows(spark, len(numbers), seed=7).collect()}
+    assert {r.label: r.key for r in rows} == batch
