@@ -234,3 +234,16 @@ def test_sequence_source_continues_after_restart(spark, tmp_path):
     assert numbers == list(range(len(numbers))) and len(numbers) >= 10
     batch = {r.label: r.key for r in sequence_rows(spark, len(numbers), seed=7).collect()}
     assert {r.label: r.key for r in rows} == batch
+
+
+def test_keyed_averages_stream_equals_batch(spark, tiny, tmp_path):
+    table = pq.read_table(f"{tiny}/keyed_lines.parquet").sort_by("seq")
+    seqs = table.column("seq").to_pylist()
+    cut = [seqs[0], seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3], seqs[-1] + 1]
+    src, out, ckpt = (str(tmp_path / d) for d in ("in", "out", "ckpt"))
+    for i, bounds in enumerate(zip(cut, cut[1:])):
+        _write_chunks(table, src, [bounds], "seq", start=i)
+        _drain(jobs.keyed_average_stream(spark, src), out, ckpt)
+    from shoal.plans import keyed
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(tuple(r) for r in keyed.keyed_averages(spark, tiny).collect())
