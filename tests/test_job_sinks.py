@@ -55,3 +55,18 @@ def test_encoded_fish_written_and_decoded(spark, tiny, tmp_path):
     records.run_record_decode(spark, spark.read.parquet(f"{tiny}/record_files.parquet"),
                               done, quarantine)
     assert spark.read.parquet(done).count() == records.record_decode(spark, tiny).count()
+
+
+def test_published_messages_read_back_by_partition(spark, tiny, tmp_path):
+    from shoal.plans import topics
+    from shoal.sources.topics import write_topic
+    published = topics.topic_publish(spark, tiny)
+    log = str(tmp_path / "log")
+    write_topic(published.drop("seq"), path=log)
+    back = spark.read.parquet(log)
+    assert back.count() == published.count()
+    got = sorted((r.topic, r.partition, r.key, r.value) for r in back.collect())
+    want = sorted((r.topic, r.partition, r.key, r.value) for r in published.collect())
+    assert got == want
+    per_name = back.groupBy("key").agg(F.countDistinct("partition").alias("n"))
+    assert per_name.filter("n > 1").count() == 0
