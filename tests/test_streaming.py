@@ -247,3 +247,20 @@ def test_keyed_averages_stream_equals_batch(spark, tiny, tmp_path):
     from shoal.plans import keyed
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(tuple(r) for r in keyed.keyed_averages(spark, tiny).collect())
+
+
+def test_sequence_total_across_restart(spark, tiny, tmp_path):
+    events = pq.read_table(f"{tiny}/generated_events.parquet")
+    lo, hi = pc.min(events.column("ts")).as_py(), pc.max(events.column("ts")).as_py()
+    mid, end = lo + (hi - lo) / 2, hi + dt.timedelta(seconds=1)
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "total"), str(tmp_path / "ckpt")
+
+    def keep_latest(batch, batch_id):
+        batch.write.mode("overwrite").parquet(out)
+
+    for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
+        _write_chunks(events, src, bounds, "ts", start)
+        stream = jobs.sequence_total_stream(read_line_stream(spark, src, jobs.GENERATED_SCHEMA))
+        _drain(stream, None, ckpt, mode="complete", sink=keep_latest)
+    total = spark.read.parquet(out).first()["total"]
+    assert total == len(set(events.column("label").to_pylist()))
