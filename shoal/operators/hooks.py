@@ -31,6 +31,9 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str, order:
     `fn` receives the window's rows with `window_start` and `window_end` added and returns its
     results with `schema`. One window of a key is one group, so use it where a window's rows
     are bounded; aggregates with partial forms belong in `shoal.operators.windows`.
+
+    On a stream (which needs a watermark on `ts`) each window's rows are gathered once the
+    window closes and then handed to `fn`.
     """
     ship_code(df.sparkSession)
     windowed = (df.withColumn("_w", F.window(ts, size))
@@ -40,7 +43,21 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str, order:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         return fn(rows.sort_values(order, kind="stable"))
 
-    return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
+    if not df.isStreaming:
+        return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
+
+    columns = [c for c in windowed.columns if c not in ("window_start", "window_end")]
+    gathered = (df.groupBy(F.window(ts, size).alias("_w"), *keys)
+                .agg(F.collect_list(F.struct(*columns)).alias("_rows")))
+
+    def each_window(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for w, rows in zip(batch["_w"], batch["_rows"]):
+                frame = pd.DataFrame([dict(r) for r in rows], columns=columns)
+                frame["window_start"], frame["window_end"] = w["start"], w["end"]
+                yield run(frame)
+
+    return gathered.mapInPandas(each_window, schema)
 
 
 def stateful_flat_map(df: DataFrame, key: str, order: str, seed: tuple,

@@ -264,3 +264,30 @@ def test_sequence_total_across_restart(spark, tiny, tmp_path):
         _drain(stream, None, ckpt, mode="complete", sink=keep_latest)
     total = spark.read.parquet(out).first()["total"]
     assert total == len(set(events.column("label").to_pylist()))
+
+
+def test_window_apply_on_a_stream_equals_batch(spark, tmp_path):
+    import pandas as pd
+    from shoal.operators.hooks import window_apply
+    src = tmp_path / "in"
+    os.makedirs(src)
+    base = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    rows = [(i, base + dt.timedelta(seconds=s), k, v) for i, (s, k, v) in
+            enumerate([(1, "a", 5), (2, "a", 7), (3, "b", 1), (25, "a", 2), (200, "a", 0)])]
+    pq.write_table(pa.table({"seq": [r[0] for r in rows],
+                             "ts": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+                             "k": [r[2] for r in rows], "v": [r[3] for r in rows]}),
+                   str(src / "part-0.parquet"))
+
+    def spread(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [rows["k"].iloc[0]],
+                             "d": [int(rows["v"].iloc[-1] - rows["v"].iloc[0])]})
+
+    schema = "seq BIGINT, ts TIMESTAMP, k STRING, v BIGINT"
+    stream = read_line_stream(spark, str(src), schema).withWatermark("ts", "10 seconds")
+    out = str(tmp_path / "out")
+    _drain(window_apply(stream, ["k"], "ts", "20 seconds", "seq", spread, "k string, d long"),
+           out, str(tmp_path / "ckpt"))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    # The last window stays open behind the watermark; the three closed ones are emitted.
+    assert got == [("a", 0), ("a", 2), ("b", 0)]
