@@ -269,3 +269,13 @@ def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_r
         queries[name] = run_resumable(df, f"{ckpt}/{name}", "parquet", f"{root}/{name}",
                                       output_mode=mode, trigger=trigger)
     return queries
+
+
+def fish_validation_stream(spark: SparkSession, lines_dir: str, topics_dir: str,
+                           delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Every socket line and fish topic message, parsed or set aside with a reason; run it
+    into `run.split_sink` to keep accepted and quarantined rows in separate tables."""
+    msgs = distinct_message_stream(topic_rows(spark, topics_dir), delay)
+    topic = fish.topic_lines(msgs.select("topic", "partition", "offset", "timestamp", "value"))
+    lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA)
+    return fish.validate_fish(fish.socket_lines(lines).unionByName(topic))

@@ -69,3 +69,23 @@ def line_sink(template: str, *cols: str) -> Callable[[DataFrame], DataFrame]:
     def fmt(df: DataFrame) -> DataFrame:
         return df.select(F.format_string(template, *[F.col(c) for c in cols]).alias("value"))
     return fmt
+
+
+def split_sink(accepted_path: str, quarantine_path: str, flag: str = "accepted",
+               quarantine_columns: Sequence[str] | None = None
+               ) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` sink writing accepted rows and set-aside rows to two tables.
+
+    Each micro-batch goes to its own `batch=<id>` folder in both tables, so a batch replayed
+    after a restart overwrites its own output instead of adding rows twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good = batch.filter(F.col(flag)).drop(flag)
+        bad = batch.filter(~F.col(flag))
+        if quarantine_columns:
+            bad = bad.select(*quarantine_columns)
+        good.write.mode("overwrite").parquet(f"{accepted_path.rstrip('/')}/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
+        batch.unpersist()
+    return write

@@ -291,3 +291,20 @@ def test_window_apply_on_a_stream_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     # The last window stays open behind the watermark; the three closed ones are emitted.
     assert got == [("a", 0), ("a", 2), ("b", 0)]
+
+
+def test_fish_validation_stream_splits_into_two_tables(spark, tiny, tmp_path):
+    from shoal.streaming.run import split_sink
+    lines_dir, msgs_dir = tmp_path / "lines", tmp_path / "msgs"
+    os.makedirs(lines_dir)
+    os.makedirs(msgs_dir)
+    pq.write_table(pq.read_table(f"{tiny}/fish_lines.parquet"), str(lines_dir / "p.parquet"))
+    pq.write_table(pq.read_table(f"{tiny}/topic_messages.parquet"), str(msgs_dir / "p.parquet"))
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    sink = split_sink(good, bad, quarantine_columns=["input", "partition", "position", "line",
+                                                     "reason"])
+    stream = jobs.fish_validation_stream(spark, str(lines_dir), str(msgs_dir))
+    _drain(stream, None, str(tmp_path / "ckpt"), sink=sink)
+    checked = fish.fish_line_validation(spark, tiny)
+    assert spark.read.parquet(good).count() == checked.filter("accepted").count()
+    assert spark.read.parquet(bad).count() == checked.filter("NOT accepted").count()
