@@ -308,3 +308,16 @@ def test_fish_validation_stream_splits_into_two_tables(spark, tiny, tmp_path):
     checked = fish.fish_line_validation(spark, tiny)
     assert spark.read.parquet(good).count() == checked.filter("accepted").count()
     assert spark.read.parquet(bad).count() == checked.filter("NOT accepted").count()
+
+
+def test_late_fish_count_stream_closed_windows(spark, tiny, tmp_path):
+    src = tmp_path / "lines"
+    os.makedirs(src)
+    pq.write_table(pq.read_table(f"{tiny}/fish_lines.parquet"), str(src / "p.parquet"))
+    out = str(tmp_path / "out")
+    q = _drain(jobs.late_fish_count_stream(spark, str(src)), out, str(tmp_path / "ckpt"))
+    watermark = q.lastProgress["eventTime"].get("watermark")
+    # One micro-batch: no row is behind a watermark yet, so closed windows hold every row.
+    want = _closed(fish.late_fish_window_counts(spark, tiny, delay_seconds=10**9), watermark)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got and got == sorted(tuple(r) for r in want.collect())
