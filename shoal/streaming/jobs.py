@@ -254,6 +254,8 @@ def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_r
         "fish_window_sum": (fish_window_sum_stream(staged_fish(spark, staged)), "append"),
         "third_route_window_reduce": (third_route_reduce_stream(staged_fish(spark, staged)),
                                       "append"),
+        "third_route_window_cascade": (third_route_cascade_stream(staged_fish(spark, staged)),
+                                       "append"),
         "dozens_window_join": (route_join_stream(staged_fish(spark, staged),
                                                  staged_fish(spark, staged)), "append"),
         "second_route_running_max": (second_route_max_stream(staged_fish(spark, staged)),
@@ -279,3 +281,27 @@ def fish_validation_stream(spark: SparkSession, lines_dir: str, topics_dir: str,
     topic = fish.topic_lines(msgs.select("topic", "partition", "offset", "timestamp", "value"))
     lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA)
     return fish.validate_fish(fish.socket_lines(lines).unionByName(topic))
+
+
+def third_route_cascade_stream(staged: DataFrame, doubling: bool = False) -> DataFrame:
+    """The keyed 20 s reduce followed by the per-window sum across names, as two chained
+    stateful aggregations: the second groups by the first's window time, so each window of
+    the cascade is emitted once both stages have closed it."""
+    third = staged.filter(F.col("route") == "third")
+    order = F.struct(*fish.merged_order())
+    state = F.max_by(F.struct(F.col("name").alias("name"), F.col("a").alias("count"),
+                              F.col("b").alias("timestamp")), order)
+    if doubling:
+        n = F.count(F.lit(1))
+        count = F.when(n > 64, F.lit(0).cast("bigint")).otherwise(
+            F.call_function("shiftleft", F.min_by(F.col("a"), order).cast("bigint"),
+                            (n - 1).cast("int")))
+    else:
+        count = F.sum("a")
+    keyed_windows = third.groupBy(F.window("ts", fish.WINDOW).alias("w"), "name").agg(
+        count.alias("count"), state.alias("state"))
+    cascade = keyed_windows.groupBy(F.window(F.window_time("w"), fish.WINDOW).alias("w2")).agg(
+        F.sum("count").alias("count"), F.min(F.struct("name", "state")).alias("_first"))
+    return cascade.select(F.col("w2.start").alias("window_start"),
+                          F.col("w2.end").alias("window_end"), F.col("_first.name").alias("name"),
+                          "count", F.col("_first.state").alias("state"))

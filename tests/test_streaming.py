@@ -321,3 +321,22 @@ def test_late_fish_count_stream_closed_windows(spark, tiny, tmp_path):
     want = _closed(fish.late_fish_window_counts(spark, tiny, delay_seconds=10**9), watermark)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got and got == sorted(tuple(r) for r in want.collect())
+
+
+def test_cascade_stream_equals_batch_on_closed_windows(spark, tiny, tmp_path):
+    lines, msgs = tmp_path / "lines", tmp_path / "msgs"
+    os.makedirs(lines)
+    os.makedirs(msgs)
+    pq.write_table(pq.read_table(f"{tiny}/fish_lines.parquet"), str(lines / "p.parquet"))
+    pq.write_table(pq.read_table(f"{tiny}/topic_messages.parquet"), str(msgs / "p.parquet"))
+    staged = str(tmp_path / "staged")
+    _drain(jobs.stage_routed_fish(spark, str(lines), str(msgs)), staged, str(tmp_path / "c0"))
+    out = str(tmp_path / "cascade")
+    q = _drain(jobs.third_route_cascade_stream(jobs.staged_fish(spark, staged, "1 minute")), out,
+               str(tmp_path / "c1"))
+    # Every window up to the last one the stream emitted equals the batch cascade.
+    got = spark.read.parquet(out)
+    last = got.agg(F.max("window_end")).first()[0]
+    assert last is not None
+    want = fish.third_route_window_cascade(spark, tiny).filter(F.col("window_end") <= F.lit(last))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
