@@ -15,8 +15,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     as they are. Filters and column pruning still reach the scan through the repartition.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is split.
+        return df
+    if splits < want:
         df = df.repartition(want)
     return df
 
