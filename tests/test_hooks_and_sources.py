@@ -80,3 +80,25 @@ def test_csv_round_trip(spark, tmp_path):
     write_csv(df, str(tmp_path / "r"), sep=",")
     back = read_csv(spark, str(tmp_path / "r"), "page_id BIGINT, rank DOUBLE")
     assert sorted(tuple(r) for r in back.collect()) == [(1, 0.5), (2, 0.25)]
+
+
+def test_line_formats_and_append_once(spark, tmp_path):
+    from shoal.sources.files import format_lines, idempotent_batch_writer, write_lines
+    from shoal.streaming.jobs import record_lines, sink_result_lines
+    from shoal.streaming.run import append_once_sink, line_sink
+    df = spark.createDataFrame([("2 3 4 ", "cod", 5, 100)], "text string, name string, a long, b long")
+    assert format_lines(df, "sink result: %s", "text").first().value == "sink result: 2 3 4 "
+    assert line_sink("%s, %d", "name", "a")(df).first().value == "cod, 5"
+    assert record_lines(df, "name", "a", "b").first().value == "cod, 5, 100"
+    assert sink_result_lines(df, "text").first().value == "sink result: 2 3 4 "
+    write_lines(format_lines(df, "%s", "name"), str(tmp_path / "lines"))
+    assert spark.read.text(str(tmp_path / "lines")).first().value == "cod"
+
+    written = []
+    for make in (append_once_sink, idempotent_batch_writer):
+        written.clear()
+        sink = make(lambda batch, batch_id: written.append(batch_id),
+                    lambda batch_id: batch_id in written)
+        for batch_id in (0, 1, 1, 2):
+            sink(df, batch_id)
+        assert written == [0, 1, 2]
