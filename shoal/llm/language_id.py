@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.llm.splits import held_out
 from shoal.session import ship_code
 
 UNKNOWN = "und"
@@ -298,11 +299,6 @@ def identify(df: DataFrame, model: LanguageModel) -> DataFrame:
                          ", lang_pred string, score double, cross_entropy double, accepted boolean")
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
-    """A fixed quarter of the documents, kept from training."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-
-
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document, with models learnt outside the held-out ones."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
