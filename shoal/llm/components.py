@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.session import checkpoint_dir
+from shoal.steps import Steps
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
@@ -31,17 +31,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns of one orderable type; order, repeats, self-links and nulls do not
     matter. Nodes without a link to another node are not listed. Alternating star steps need
-    about log(n) passes; each pass is checkpointed, so a lost executor costs one pass at most.
+    about log(n) passes; each pass is saved, so a lost executor costs one pass at most.
     No node's neighbours are ever gathered: they meet their minimum in a join, which Spark
     splits where a node has very many.
     """
-    checkpoint_dir(links.sparkSession)
+    steps = Steps(links.sparkSession)
     x, y = (F.col(c) for c in links.columns)
-    links = (links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b"))
-             .filter(x.isNotNull() & y.isNotNull() & (x != y)).distinct().checkpoint())
+    links = links.filter(x.isNotNull() & y.isNotNull() & (x != y))
+    links = steps.save(links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct())
     known = None
     while True:
-        links = _stars(_stars(links, larger=True), larger=False).checkpoint()
+        links = steps.save(_stars(_stars(links, larger=True), larger=False))
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
                         F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == known:
