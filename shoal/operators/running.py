@@ -1,7 +1,7 @@
 """Per-key running aggregates that emit one row per input row, and their latest state.
 
 `order` is a list of numeric columns giving a total order within the key (e.g. epoch micros,
-input rank, partition, position); the first one, as a number, is what hot keys are blocked by.
+input rank, partition, position).
 All use `running_aggregates`, so a hot key is spread over many tasks. The `latest_*` forms give
 the state after a key's last row with a plain partial aggregation.
 """
@@ -13,7 +13,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoal.operators.scan import DEFAULT_BLOCK_ROWS, Running, running_aggregates
+from shoal.operators.scan import Running, running_aggregates
 
 
 def _earliest_first(order: Sequence[Column]) -> list[Column]:
@@ -22,25 +22,20 @@ def _earliest_first(order: Sequence[Column]) -> list[Column]:
 
 
 def running_max(df: DataFrame, key: str, col: str, order: Sequence[Column],
-                keep_first: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS,
-                rows_at_most: int | None = None) -> DataFrame:
+                keep_first: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
     """Replace `col` by its running maximum per key; `keep_first` columns take the values of
     the key's first row (only the maximised field changes along a key)."""
     aggs = [Running(col, "max", F.col(col))] + [Running(c, "first", F.col(c)) for c in keep_first]
-    return running_aggregates(df, [key], order, aggs, order_value=order[0], block_rows=block_rows,
-                              rows_at_most=rows_at_most)
+    return running_aggregates(df, [key], order, aggs, blocks)
 
 
 def running_max_by(df: DataFrame, key: str, col: str, order: Sequence[Column],
-                   fields: Sequence[str], block_rows: int = DEFAULT_BLOCK_ROWS,
-                   rows_at_most: int | None = None) -> DataFrame:
+                   fields: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Replace `fields` by those of the row with the largest `col` so far in the key; among
     equal largest values the earliest row wins, so a later tie changes nothing."""
     best = F.struct(F.col(col).alias("_v"), *_earliest_first(order),
                     *[F.col(f).alias(f) for f in fields])
-    out = running_aggregates(df, [key], order, [Running("_best", "max", best)],
-                             order_value=order[0], block_rows=block_rows,
-                             rows_at_most=rows_at_most)
+    out = running_aggregates(df, [key], order, [Running("_best", "max", best)], blocks)
     for f in fields:
         out = out.withColumn(f, F.col(f"_best.{f}"))
     return out.drop("_best")
@@ -48,8 +43,7 @@ def running_max_by(df: DataFrame, key: str, col: str, order: Sequence[Column],
 
 def running_fold(df: DataFrame, key: str, order: Sequence[Column], seed_text: str,
                  seed_sums: Mapping[str, int], text: str | None = None,
-                 block_rows: int = DEFAULT_BLOCK_ROWS, rows_at_most: int | None = None
-                 ) -> DataFrame:
+                 blocks: int | None = None) -> DataFrame:
     """Fold from a seed that is never emitted: each row appends `text` to the seed text and
     adds its `seed_sums` columns. Emits the state after each row.
 
@@ -59,8 +53,7 @@ def running_fold(df: DataFrame, key: str, order: Sequence[Column], seed_text: st
     text = text or key
     aggs = [Running("_k", "sum", F.lit(1).cast("bigint"))] + \
         [Running(f"_sum_{c}", "sum", F.col(c)) for c in seed_sums]
-    out = running_aggregates(df, [key], order, aggs, order_value=order[0], block_rows=block_rows,
-                             rows_at_most=rows_at_most)
+    out = running_aggregates(df, [key], order, aggs, blocks)
     for c, seed in seed_sums.items():
         out = out.withColumn(c, F.lit(seed).cast("bigint") + F.col(f"_sum_{c}"))
     out = out.withColumn(text, F.concat(F.lit(seed_text), F.repeat(F.col(key), F.col("_k").cast("int"))))

@@ -1,34 +1,31 @@
 """Running (cumulative) aggregates per key in a fixed order, safe for hot keys.
 
 A plain `Window.partitionBy(key).orderBy(order)` sends every row of a key to one task, so a key
-holding a third of the table would be processed by a single task. Here a key whose row count
-exceeds `block_rows` is cut into consecutive blocks of its order value, each block sized to hold
-about `block_rows` rows:
-
-1. One aggregation finds the hot keys (count, smallest and largest order value). There are at
-   most N / block_rows of them, so the list is small by construction.
-2. Each row gets a block number; the in-block running aggregate is a window over
-   (key, block), so no task sees more than one block of a key.
-3. One row per hot (key, block) summarises the block; a window over those summaries gives what
-   all earlier blocks contribute (the carry). That table has at most 2N / block_rows rows and is
-   broadcast to finish each row: carry combined with the in-block value.
-
-Keys at or below the threshold use a single block and need no carry. Without a key the whole
-table is one sequence and is blocked the same way. The aggregates supported are the ones that
-combine across blocks: sum, max, min and the key's first value in order.
+holding a third of the table would be processed by a single task. Here all rows are first dealt
+into ranges of (key, order) with nearly equal row counts:
+
+1. `repartitionByRange` cuts the rows into blocks. A key with many rows spans several blocks, also
+   when they share one moment, because the cut falls anywhere in the full order.
+2. Inside a block, a window per key gives the running aggregates of the block's own rows.
+3. One row per key and block summarises the block. A window over the summaries of keys that span
+   several blocks gives what the earlier ones contribute (the carry), which completes each row.
+
+The blocks are saved before use, so that both passes read the same ones. Without a key the whole
+table is one sequence and is cut the same way. The aggregates supported are the ones that combine
+across blocks: sum, max, min and the key's first value in order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DEFAULT_BLOCK_ROWS = 2_000_000
+from shoal.steps import Steps
 
 _KINDS = ("sum", "max", "min", "first")
 
@@ -91,85 +88,39 @@ def _as_cols(cols) -> list[Column]:
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequence[Running],
-                       order_value: Column, block_rows: int = DEFAULT_BLOCK_ROWS,
-                       rows_at_most: int | None = None) -> DataFrame:
+                       blocks: int | None = None) -> DataFrame:
     """Add one column per `aggs` entry holding its value over the key's rows up to this row.
 
-    `order` must be a total order within a key (it ends with a unique column); `order_value` is
-    a BIGINT that never decreases along `order` (its first column, as a number) and is what hot
-    keys are blocked by. Rows with equal order value always share a block.
-
-    `rows_at_most`, an upper bound on the rows of `df` (such as the row count of the table it
-    comes from), skips the search for hot keys when no key can exceed `block_rows`.
+    `order` must be a total order within a key (it ends with a unique column). `blocks` sets the
+    number of ranges; by default Spark's number of shuffle partitions holds.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    ov = "_order_value"
-    base = df.withColumn(ov, order_value.cast("bigint"))
     # Order expressions become columns once, so every window function shares one window
     # specification: one sort and one Window operator per pass.
-    order_names = []
-    for i, c in enumerate(_as_cols(order)):
-        base = base.withColumn(f"_ord{i}", c)
-        order_names.append(f"_ord{i}")
+    order_names = [f"_ord{i}" for i in range(len(order))]
+    rows = df.withColumns(dict(zip(order_names, _as_cols(order))))
+    cuts = [*keys, *order_names]
+    ranged = rows.repartitionByRange(blocks, *cuts) if blocks else rows.repartitionByRange(*cuts)
+    rows = Steps(df.sparkSession).save(ranged.withColumn("_block", F.spark_partition_id()))
     order_cols = [F.col(c) for c in order_names]
 
-    if rows_at_most is not None and rows_at_most <= block_rows:
-        hot = []
-    else:
-        stats = base.groupBy(*keys) if keys else base.groupBy()
-        stats = stats.agg(F.count(F.lit(1)).alias("_n"), F.min(ov).alias("_lo"),
-                          F.max(ov).alias("_hi"))
-        hot = stats.filter(F.col("_n") > block_rows).collect()
-
-    if not hot:
-        w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        w = w.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = base
-        for agg in aggs:
-            inner = _in_block(agg, w)
-            out = out.withColumn(agg.name, inner.getField("v") if agg.kind == "first" else inner)
-        return out.drop(ov, *order_names)
-
-    def width(row) -> int:
-        return max(1, ceil((row["_hi"] - row["_lo"] + 1) * block_rows / row["_n"]))
-
-    if keys:
-        key_fields = [f for f in base.schema.fields if f.name in keys]
-        schema = T.StructType(key_fields + [T.StructField("_lo", T.LongType()),
-                                            T.StructField("_width", T.LongType())])
-        widths = spark.createDataFrame(
-            [tuple(r[k] for k in keys) + (r["_lo"], width(r)) for r in hot], schema)
-        # At most N / block_rows hot keys, so this side is small by construction.
-        blocked = base.join(F.broadcast(widths), on=keys, how="left")
-    else:
-        (r,) = hot
-        blocked = base.withColumn("_lo", F.lit(r["_lo"])).withColumn("_width", F.lit(width(r)))
-    blocked = blocked.withColumn(
-        "_block",
-        F.when(F.col("_width").isNull(), F.lit(0).cast("bigint"))
-        .otherwise(F.call_function("div", F.col(ov) - F.col("_lo"), F.col("_width"))))
-
     part = keys + ["_block"]
-    summary = (blocked.filter(F.col("_width").isNotNull())
-               .groupBy(*part)
-               .agg(*[_summary(a, order_cols).alias(f"_s_{a.name}") for a in aggs]))
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    summary = rows.groupBy(*part).agg(*[_summary(a, order_cols).alias(f"_s_{a.name}") for a in aggs])
+    by_key = Window.partitionBy(*keys)
     before = by_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     whole = by_key.orderBy("_block").rowsBetween(Window.unboundedPreceding,
                                                   Window.unboundedFollowing)
-    carry = summary.select(*part, *[
+    # Only rows behind the first block of their key need a carry.
+    carry = summary.select(*part, F.min("_block").over(whole).alias("_first"), *[
         _carry(a, F.col(f"_s_{a.name}"), before, whole).alias(f"_c_{a.name}") for a in aggs])
-
-    w_in = (Window.partitionBy(*part).orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = blocked
-    for a in aggs:
-        out = out.withColumn(f"_i_{a.name}", _in_block(a, w_in))
-    # The carry table has at most one row per hot block: 2N / block_rows rows at most.
-    out = out.join(F.broadcast(carry), on=part, how="left")
+    carry = carry.filter(F.col("_block") > F.col("_first")).drop("_first")
+
+    within = (Window.partitionBy(*part).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = rows.withColumns({f"_i_{a.name}": _in_block(a, within) for a in aggs})
+    same = [out[k].eqNullSafe(carry[k]) for k in keys] + [out["_block"] == carry["_block"]]
+    out = out.join(carry, reduce(and_, same), "left").select(
+        out["*"], *[carry[f"_c_{a.name}"] for a in aggs])
     for a in aggs:
         out = out.withColumn(a.name, _combine(a, F.col(f"_c_{a.name}"), F.col(f"_i_{a.name}")))
-    helpers = [ov, "_lo", "_width", "_block"] + [f"_i_{a.name}" for a in aggs] + \
-        [f"_c_{a.name}" for a in aggs] + order_names
-    return out.drop(*helpers)
+    return out.drop("_block", *order_names, *[f"_{x}_{a.name}" for a in aggs for x in "ic"])

@@ -44,8 +44,7 @@ def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str,
 
 
 def window_running_total(counts: DataFrame, count: str = "count", total: str = "total",
-                         order: str = "window_start", rows_at_most: int | None = None
-                         ) -> DataFrame:
+                         order: str = "window_start") -> DataFrame:
     """Sum `count` per window over all keys, then the running total over fired windows.
 
     One output row per window in window order. The per-window table has one row per window,
@@ -53,8 +52,7 @@ def window_running_total(counts: DataFrame, count: str = "count", total: str = "
     """
     per_window = (counts.groupBy("window_start", "window_end")
                   .agg(F.sum(count).alias(count)))
-    return running_aggregates(per_window, [], [order], [Running(total, "sum", F.col(count))],
-                              order_value=F.unix_micros(F.col(order)), rows_at_most=rows_at_most)
+    return running_aggregates(per_window, [], [order], [Running(total, "sum", F.col(count))])
 
 
 def global_window_sum(df: DataFrame, col: str, ts: str, size: str,

@@ -30,7 +30,7 @@ from shoal.operators.windows import (global_window_sum, window_aggregate, window
                                      window_count, window_join, window_join_pair_counts,
                                      window_reduce, window_sum)
 from shoal.sources.topics import distinct_messages
-from shoal.tables import read_table, table_rows
+from shoal.tables import read_table
 
 # Inputs in merged order: the socket feed first, then the two fish topics.
 FISH_INPUTS = ("socket", "fish-feed-a", "fish-feed-b")
@@ -102,11 +102,6 @@ def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
                        read_table(spark, base_dir, "topic_messages"))
 
 
-def _input_rows(spark: SparkSession, base_dir: str) -> int:
-    """An upper bound on the routed rows: the rows of the two input tables."""
-    return table_rows(spark, base_dir, "fish_lines", "topic_messages")
-
-
 def _route(df: DataFrame, *routes: str) -> DataFrame:
     return df.filter(F.col("route").isin(list(routes)))
 
@@ -125,14 +120,11 @@ def second_route_record_lines(routed: DataFrame) -> DataFrame:
                          format_record(F.col("name"), F.col("a"), F.col("b")).alias("text"))
 
 
-def second_route_max(routed: DataFrame, block_rows: int | None = None,
-                     rows_at_most: int | None = None) -> DataFrame:
+def second_route_max(routed: DataFrame, blocks: int | None = None) -> DataFrame:
     """Running max of a per name; timestamp stays the b of the name's first row."""
-    kw = {"block_rows": block_rows} if block_rows else {}
-    kw["rows_at_most"] = rows_at_most
     rows = _route(routed, "second").select("input", "partition", "position", "ts", "name",
                                            F.col("a").alias("count"), F.col("b").alias("timestamp"))
-    out = running_max(rows, "name", "count", merged_order(), keep_first=["timestamp"], **kw)
+    out = running_max(rows, "name", "count", merged_order(), keep_first=["timestamp"], blocks=blocks)
     return out.select("input", "partition", "position", "name", "count", "timestamp")
 
 
@@ -143,14 +135,11 @@ def second_route_latest(routed: DataFrame) -> DataFrame:
     return latest_max(rows, "name", "count", merged_order(), keep_first=["timestamp"])
 
 
-def third_route_fold(routed: DataFrame, block_rows: int | None = None,
-                     rows_at_most: int | None = None) -> DataFrame:
+def third_route_fold(routed: DataFrame, blocks: int | None = None) -> DataFrame:
     """Running fold per name from the seed (test, 1000, 2000)."""
-    kw = {"block_rows": block_rows} if block_rows else {}
-    kw["rows_at_most"] = rows_at_most
     text, a0, b0 = FOLD_SEED
     out = running_fold(_route(routed, "third"), "name", merged_order(), text,
-                       {"a": a0, "b": b0}, text="folded", **kw)
+                       {"a": a0, "b": b0}, text="folded", blocks=blocks)
     return out.select("input", "partition", "position", F.col("folded").alias("name"), "a", "b")
 
 
@@ -161,21 +150,15 @@ def third_route_latest_fold_of(routed: DataFrame) -> DataFrame:
     return out.select(F.col("folded").alias("name"), "a", "b", "rows")
 
 
-def third_route_max(routed: DataFrame, block_rows: int | None = None,
-                    rows_at_most: int | None = None) -> DataFrame:
+def third_route_max(routed: DataFrame, blocks: int | None = None) -> DataFrame:
     """Running max of b per name; a stays that of the name's first row."""
-    kw = {"block_rows": block_rows} if block_rows else {}
-    kw["rows_at_most"] = rows_at_most
-    out = running_max(_route(routed, "third"), "name", "b", merged_order(), keep_first=["a"], **kw)
+    out = running_max(_route(routed, "third"), "name", "b", merged_order(), keep_first=["a"], blocks=blocks)
     return out.select("input", "partition", "position", "name", "a", "b")
 
 
-def third_route_max_by(routed: DataFrame, block_rows: int | None = None,
-                       rows_at_most: int | None = None) -> DataFrame:
+def third_route_max_by(routed: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per name, the row with the largest b so far (earliest on ties)."""
-    kw = {"block_rows": block_rows} if block_rows else {}
-    kw["rows_at_most"] = rows_at_most
-    out = running_max_by(_route(routed, "third"), "name", "b", merged_order(), ["a", "b"], **kw)
+    out = running_max_by(_route(routed, "third"), "name", "b", merged_order(), ["a", "b"], blocks=blocks)
     return out.select("input", "partition", "position", "name", "a", "b")
 
 
@@ -275,7 +258,7 @@ def fish_state_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def second_route_running_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    return second_route_max(_routed(spark, base_dir), rows_at_most=_input_rows(spark, base_dir))
+    return second_route_max(_routed(spark, base_dir))
 
 
 def second_route_latest_max(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,7 +266,7 @@ def second_route_latest_max(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def third_route_running_fold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return third_route_fold(_routed(spark, base_dir), rows_at_most=_input_rows(spark, base_dir))
+    return third_route_fold(_routed(spark, base_dir))
 
 
 def third_route_latest_fold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,11 +274,11 @@ def third_route_latest_fold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def third_route_running_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    return third_route_max(_routed(spark, base_dir), rows_at_most=_input_rows(spark, base_dir))
+    return third_route_max(_routed(spark, base_dir))
 
 
 def third_route_running_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
-    return third_route_max_by(_routed(spark, base_dir), rows_at_most=_input_rows(spark, base_dir))
+    return third_route_max_by(_routed(spark, base_dir))
 
 
 def third_route_latest_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,7 +347,7 @@ LATE_DELAY_SECONDS = 60
 
 
 def flag_late_rows(rows: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
-                   size: str = WINDOW, rows_at_most: int | None = None) -> DataFrame:
+                   size: str = WINDOW) -> DataFrame:
     """Add the row's window and `late`: whether a streaming watermark would drop it.
 
     Taken in `seq` order, the watermark before a row is the largest ts among earlier rows minus
@@ -374,8 +357,7 @@ def flag_late_rows(rows: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
     hot-key-safe scan over the whole feed, blocked by seq.
     """
     micros = F.unix_micros(F.col("ts"))
-    run = running_aggregates(rows, [], [F.col("seq")], [Running("_max_ts", "max", micros)],
-                             order_value=F.col("seq"), rows_at_most=rows_at_most)
+    run = running_aggregates(rows, [], [F.col("seq")], [Running("_max_ts", "max", micros)])
     run = run.withColumn("_w", F.window("ts", size))
     late = F.unix_micros(F.col("_w.end")) <= F.col("_max_ts") - F.lit(delay_seconds * 1_000_000)
     return (run.withColumn("late", late)
@@ -383,18 +365,16 @@ def flag_late_rows(rows: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
             .withColumn("window_end", F.col("_w.end")).drop("_w", "_max_ts"))
 
 
-def late_flagged_fish(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
-                      rows_at_most: int | None = None) -> DataFrame:
+def late_flagged_fish(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
     """Accepted socket fish rows without `test`, with window and late flag."""
     checked = validate_fish(socket_lines(fish_lines)).filter("accepted")
     rows = exclude_values(checked, "name", [EXCLUDED_NAME]).select(
         F.col("position").alias("seq"), "ts", "name", "a", "b", "line")
-    return flag_late_rows(rows, delay_seconds, rows_at_most=rows_at_most)
+    return flag_late_rows(rows, delay_seconds)
 
 
-def late_fish_window_counts_of(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
-                               rows_at_most: int | None = None) -> DataFrame:
-    flagged = late_flagged_fish(fish_lines, delay_seconds, rows_at_most).filter(~F.col("late"))
+def late_fish_window_counts_of(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    flagged = late_flagged_fish(fish_lines, delay_seconds).filter(~F.col("late"))
     return flagged.groupBy("name", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("count"))
 
@@ -402,8 +382,7 @@ def late_fish_window_counts_of(fish_lines: DataFrame, delay_seconds: int = LATE_
 def late_fish_window_counts(spark: SparkSession, base_dir: str,
                             delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
     """Per name and 20 s window, counts of socket fish rows kept by the watermark."""
-    return late_fish_window_counts_of(read_table(spark, base_dir, "fish_lines"), delay_seconds,
-                                      table_rows(spark, base_dir, "fish_lines"))
+    return late_fish_window_counts_of(read_table(spark, base_dir, "fish_lines"), delay_seconds)
 
 
 def run_late_fish_counts(spark: SparkSession, base_dir: str, late_path: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.parse import parse_single
 from shoal.operators.segments import open_marker_buffer, split_on_marker
-from shoal.tables import read_table, table_rows
+from shoal.tables import read_table
 
 MARKER = 1
 
@@ -30,15 +30,13 @@ def marker_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def marker_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed non-empty segments of the whole feed in seq order."""
     rows = accepted_markers(read_table(spark, base_dir, "marker_lines"))
-    return split_on_marker(rows, "value", "seq", MARKER,
-                           rows_at_most=table_rows(spark, base_dir, "marker_lines"))
+    return split_on_marker(rows, "value", "seq", MARKER)
 
 
 def marker_open_buffer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values after the last marker of the whole feed."""
     rows = accepted_markers(read_table(spark, base_dir, "marker_lines"))
-    return open_marker_buffer(rows, "value", "seq", MARKER,
-                              rows_at_most=table_rows(spark, base_dir, "marker_lines"))
+    return open_marker_buffer(rows, "value", "seq", MARKER)
 
 
 def _by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,15 +46,13 @@ def _by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def channel_marker_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed non-empty segments per channel (rows without a channel are left out)."""
-    return split_on_marker(_by_channel(spark, base_dir), "value", "seq", MARKER, keys=["channel"],
-                           rows_at_most=table_rows(spark, base_dir, "marker_lines"))
+    return split_on_marker(_by_channel(spark, base_dir), "value", "seq", MARKER, keys=["channel"])
 
 
 def channel_marker_open_buffers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per channel, the values after its last marker."""
     return open_marker_buffer(_by_channel(spark, base_dir), "value", "seq", MARKER,
-                              keys=["channel"],
-                              rows_at_most=table_rows(spark, base_dir, "marker_lines"))
+                              keys=["channel"])
 
 
 def run_marker_validation(spark: SparkSession, base_dir: str, quarantine_path: str) -> DataFrame:

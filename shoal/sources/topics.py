@@ -77,8 +77,7 @@ def read_records(messages: DataFrame, topic: str | None = None) -> DataFrame:
                        utf8_text(F.col("value")).alias("value"), "timestamp")
 
 
-def fetch_partitions(messages: DataFrame, topic: str, fetches: Mapping[int, tuple[int, int]],
-                     rows_at_most: int | None = None) -> DataFrame:
+def fetch_partitions(messages: DataFrame, topic: str, fetches: Mapping[int, tuple[int, int]]) -> DataFrame:
     """One bounded read: per partition p in `fetches` = {p: (start_offset, max_bytes)}, the
     distinct messages from the start offset in offset order, keeping the longest prefix whose
     running key+value byte total fits the budget.
@@ -95,8 +94,7 @@ def fetch_partitions(messages: DataFrame, topic: str, fetches: Mapping[int, tupl
                                              F.col("partition").isin(parts)))
     msgs = msgs.filter(F.col("offset") >= start).withColumn("_bytes", message_bytes())
     run = running_aggregates(msgs, ["partition"], [F.col("offset")],
-                             [Running("_total", "sum", F.col("_bytes"))],
-                             order_value=F.col("offset"), rows_at_most=rows_at_most)
+                             [Running("_total", "sum", F.col("_bytes"))])
     kept = run.filter(F.col("_total") <= budget)
     return kept.select("partition", "offset", utf8_text(F.col("value")).alias("value"))
 

@@ -31,24 +31,24 @@ def _truncating(total: int, n: int) -> int:
 def stream_count_window_average(df: DataFrame, key: str = "key", value: str = "value",
                                 seq: str = "seq", n: int = 3) -> DataFrame:
     """Every complete group of `n` consecutive values of a key emits (key, group_no, average),
-    the average truncated toward zero. State per key: the open group's count and sum and the
-    number of groups emitted."""
+    the average truncated toward zero. State per key: the open group's count and sum (as text,
+    since it can exceed 64 bits) and the number of groups emitted."""
 
     def step(k, frames, state: GroupState):
-        count, total, groups = state.get if state.exists else (0, 0, 0)
-        out = []
+        count, held, groups = state.get if state.exists else (0, "0", 0)
+        total, out = int(held), []
         for v in _ordered(frames, seq)[value].tolist():
             count, total = count + 1, total + int(v)
             if count == n:
                 groups += 1
                 out.append((k[0], groups, _truncating(total, n)))
                 count, total = 0, 0
-        state.update((count, total, groups))
+        state.update((count, str(total), groups))
         yield pd.DataFrame(out, columns=[key, "group_no", "average"])
 
     ship_code(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
-        step, f"{key} long, group_no long, average long", "count long, sum long, groups long",
+        step, f"{key} long, group_no long, average long", "count long, sum string, groups long",
         "append", GroupStateTimeout.NoTimeout)
 
 

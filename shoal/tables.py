@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,15 +19,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     try:
         want = min_partitions or spark.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) read the table as it is split.
         return df
     if splits < want:
         df = df.repartition(want)
     return df
-
-
-def table_rows(spark: SparkSession, base_dir: str, *names: str) -> int:
-    """Total rows of the named tables, read from the Parquet footers. Any table derived from
-    them by filtering, merging or grouping has at most this many rows."""
-    return sum(spark.read.parquet(f"{base_dir.rstrip('/')}/{n}.parquet").count() for n in names)

@@ -1,10 +1,11 @@
-"""The hot-key path of the running scan gives the same rows as the plain per-key window, on
-the real tables with a block size small enough that many keys are split into blocks."""
+"""The running scan gives the same rows whether each key lies in one block or in many, and its
+blocks stay even whatever the keys and times are."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoal.operators.segments import count_groups, split_on_marker
+from shoal.operators.scan import Running, running_aggregates
+from shoal.operators.segments import count_groups, count_window_average, split_on_marker
 from shoal.plans import fish, keyed, markers
 from shoal.tables import read_table
 
@@ -22,22 +23,21 @@ def _rows(df):
 @pytest.mark.parametrize("branch", [fish.second_route_max, fish.third_route_fold,
                                     fish.third_route_max, fish.third_route_max_by])
 def test_running_branches_blocked(routed, branch):
-    # Names with more than two rows are split into blocks.
-    assert _rows(branch(routed, block_rows=2)) == _rows(branch(routed))
+    assert _rows(branch(routed, blocks=40)) == _rows(branch(routed, blocks=1))
 
 
 def test_count_groups_blocked(spark, sf001):
     rows = keyed.accepted_pairs(read_table(spark, sf001, "keyed_lines"))
     plain = count_groups(rows, "key", "value", [F.col("seq")])
-    blocked = count_groups(rows, "key", "value", [F.col("seq")], block_rows=30)
+    blocked = count_groups(rows, "key", "value", [F.col("seq")], blocks=30)
     assert _rows(blocked) == _rows(plain)
 
 
 def test_marker_segments_blocked(spark, sf001):
     rows = markers.accepted_markers(read_table(spark, sf001, "marker_lines"))
-    assert _rows(split_on_marker(rows, block_rows=500)) == _rows(split_on_marker(rows))
+    assert _rows(split_on_marker(rows, blocks=20)) == _rows(split_on_marker(rows, blocks=1))
     keyed_rows = rows.filter("channel IS NOT NULL")
-    assert _rows(split_on_marker(keyed_rows, keys=["channel"], block_rows=40)) == \
+    assert _rows(split_on_marker(keyed_rows, keys=["channel"], blocks=40)) == \
         _rows(split_on_marker(keyed_rows, keys=["channel"]))
 
 
@@ -45,10 +45,30 @@ def test_late_flags_blocked(spark, sf001):
     lines = read_table(spark, sf001, "fish_lines")
     checked = fish.validate_fish(fish.socket_lines(lines)).filter("accepted")
     rows = checked.select(F.col("position").alias("seq"), "ts", "name")
-    from shoal.operators.scan import Running, running_aggregates
     micros = F.unix_micros("ts")
-    plain = running_aggregates(rows, [], [F.col("seq")], [Running("m", "max", micros)],
-                               order_value=F.col("seq"))
-    blocked = running_aggregates(rows, [], [F.col("seq")], [Running("m", "max", micros)],
-                                 order_value=F.col("seq"), block_rows=1000)
+    plain = running_aggregates(rows, [], [F.col("seq")], [Running("m", "max", micros)], blocks=1)
+    blocked = running_aggregates(rows, [], [F.col("seq")], [Running("m", "max", micros)], blocks=30)
     assert _rows(blocked) == _rows(plain)
+
+
+def test_blocks_are_even_for_a_burst_of_one_key(spark):
+    # Made up: almost all rows have one key and one second, and one row comes a year later.
+    burst = spark.range(20_000).selectExpr("id AS seq", "'k' AS key", "0L AS t")
+    rows = burst.unionByName(spark.sql("SELECT 20000L AS seq, 'k' AS key, 31536000L AS t"))
+    out = running_aggregates(rows, ["key"], [F.col("t"), F.col("seq")],
+                             [Running("n", "sum", F.lit(1).cast("bigint"))], blocks=10)
+    assert out.filter("n != seq + 1").count() == 0
+    ranged = rows.repartitionByRange(10, "key", "t", "seq").groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in ranged.collect()) < 2 * 20_001 / 10
+
+
+def test_no_window_holds_all_raw_rows(spark, sf001):
+    plan = markers.marker_segments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The only single partition holds one summary row per block.
+    assert plan.count("SinglePartition") <= 1 and "Join" in plan
+
+
+@pytest.mark.parametrize("value", [2 ** 63 - 1, -2 ** 63])
+def test_averages_at_the_ends_of_the_64_bit_range(spark, value):
+    rows = spark.createDataFrame([(1, k, value) for k in range(3)], "key long, seq long, value long")
+    assert count_window_average(rows, "key", "value", [F.col("seq")]).first().average == value

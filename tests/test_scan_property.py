@@ -25,27 +25,27 @@ def _model(rows):
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=ROWS, block_rows=st.sampled_from([1, 2, 3, 1000]))
-def test_scan_matches_model(spark, rows, block_rows):
+@given(rows=ROWS, blocks=st.sampled_from([1, 2, 7]))
+def test_scan_matches_model(spark, rows, blocks):
     df = spark.createDataFrame([(k, t, v, i) for i, (k, t, v) in enumerate(rows)],
                                "k string, t bigint, v bigint, seq bigint")
     best = F.struct(F.col("v"), (-F.col("t")).alias("nt"), (-F.col("seq")).alias("ns"))
     out = running_aggregates(df, ["k"], [F.col("t"), F.col("seq")], [
         Running("s", "sum", F.col("v")), Running("mx", "max", F.col("v")),
         Running("mn", "min", F.col("v")), Running("f", "first", F.col("v")),
-        Running("b", "max", best)], order_value=F.col("t"), block_rows=block_rows)
+        Running("b", "max", best)], blocks=blocks)
     got = {r.seq: (r.s, r.mx, r.mn, r.f, -r.b.ns) for r in out.collect()}
     assert got == _model(rows)
 
 
 @settings(max_examples=8, deadline=None)
-@given(rows=ROWS, block_rows=st.sampled_from([1, 4, 1000]))
-def test_unkeyed_scan_matches_model(spark, rows, block_rows):
+@given(rows=ROWS, blocks=st.sampled_from([1, 4]))
+def test_unkeyed_scan_matches_model(spark, rows, blocks):
     one = [("all", t, v) for _, t, v in rows]
     df = spark.createDataFrame([(t, v, i) for i, (_, t, v) in enumerate(one)],
                                "t bigint, v bigint, seq bigint")
     out = running_aggregates(df, [], [F.col("t"), F.col("seq")], [
         Running("s", "sum", F.col("v")), Running("mx", "max", F.col("v")),
-        Running("f", "first", F.col("v"))], order_value=F.col("t"), block_rows=block_rows)
+        Running("f", "first", F.col("v"))], blocks=blocks)
     want = {seq: (s, mx, f) for seq, (s, mx, _, f, _) in _model(one).items()}
     assert {r.seq: (r.s, r.mx, r.f) for r in out.collect()} == want

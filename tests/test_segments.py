@@ -16,14 +16,14 @@ def _keyed(spark, groups):
     return spark.createDataFrame(rows, "seq bigint, key bigint, value bigint")
 
 
-@pytest.mark.parametrize("block_rows", [2_000_000, 2])
-def test_count_window_average_examples(spark, block_rows):
+@pytest.mark.parametrize("blocks", [None, 3])
+def test_count_window_average_examples(spark, blocks):
     df = _keyed(spark, [(1, [3, 5, 8, 4]), (2, [-1, -2, -4]), (3, [9, 9]), (4, [1, 2, 3, 4, 5, 6])])
     got = sorted((r.key, r.group_no, r.average) for r in
-                 count_window_average(df, "key", "value", [F.col("seq")], 3, block_rows).collect())
+                 count_window_average(df, "key", "value", [F.col("seq")], 3, blocks).collect())
     assert got == [(1, 1, 5), (2, 1, -2), (4, 1, 2), (4, 2, 5)]
     state = sorted(tuple(r) for r in
-                   count_window_open_state(df, "key", "value", [F.col("seq")], 3, block_rows)
+                   count_window_open_state(df, "key", "value", [F.col("seq")], 3, blocks)
                    .collect())
     assert state == [(1, 1, 4), (3, 2, 18)]
 
@@ -33,17 +33,17 @@ def _values(spark, values, channel=None):
                                  "seq bigint, channel bigint, value bigint")
 
 
-@pytest.mark.parametrize("block_rows", [2_000_000, 3])
-def test_marker_segments_examples(spark, block_rows):
+@pytest.mark.parametrize("blocks", [None, 3])
+def test_marker_segments_examples(spark, blocks):
     def texts(values):
-        out = split_on_marker(_values(spark, values), block_rows=block_rows)
+        out = split_on_marker(_values(spark, values), blocks=blocks)
         return [r.text for r in out.orderBy("closed_at").collect()]
     assert texts([1, 2, 3, 4, 1]) == ["2 3 4 "]
     assert texts([1, 2, 3, 4, 1, 10, 6, 4, 1, 3, 2, 1]) == ["2 3 4 ", "10 6 4 ", "3 2 "]
     assert texts([5, 1, 1, 7]) == ["5 "]
-    buffer = open_marker_buffer(_values(spark, [5, 1, 1, 7]), block_rows=block_rows).collect()
+    buffer = open_marker_buffer(_values(spark, [5, 1, 1, 7]), blocks=blocks).collect()
     assert [(r["values"], r["count"]) for r in buffer] == [("7 ", 1)]
-    assert open_marker_buffer(_values(spark, [5, 1]), block_rows=block_rows).count() == 0
+    assert open_marker_buffer(_values(spark, [5, 1]), blocks=blocks).count() == 0
 
 
 def test_marker_segments_per_key_equal_single_sequence(spark):
@@ -68,7 +68,7 @@ def test_segments_match_sequential_model(spark):
             buf.clear()
         else:
             buf.append(v)
-    for block_rows in (2_000_000, 17):
-        got = {tuple(r) for r in split_on_marker(df, keys=["channel"], block_rows=block_rows)
+    for blocks in (None, 17):
+        got = {tuple(r) for r in split_on_marker(df, keys=["channel"], blocks=blocks)
                .collect()}
         assert got == expected
