@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoal.llm.splits import held_out
 from shoal.session import ship_code
@@ -294,9 +295,9 @@ def identify(df: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_code(df.sparkSession)
     df = df.drop("lang_pred", "score", "cross_entropy", "accepted")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(partial(_predict, model=model), columns +
-                         ", lang_pred string, score double, cross_entropy double, accepted boolean")
+    schema = (StructType(list(df.schema)).add("lang_pred", "string").add("score", "double")
+              .add("cross_entropy", "double").add("accepted", "boolean"))
+    return df.mapInArrow(partial(_predict, model=model), schema)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.llm.components import connected_components
@@ -271,6 +271,20 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
             .select("doc_id", "n_shingles", "component_id", "kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The rows of `docs` with one document of each near-duplicate group.
+
+    The document with the smallest id stays, once if its row is repeated. Documents without an
+    id or without words all stay.
+    """
+    groups = near_duplicate_groups(docs, threshold)
+    kept = groups.filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    rows = docs.filter("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    rows = rows.select(F.struct("*").alias("row"), copy.alias("copy")).filter("copy = 1")
+    return rows.select("row.*").unionByName(docs.filter("doc_id IS NULL"))
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the document corpus at a similarity of 0.85."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoal.llm.markup import MAIN, PLAIN, Block, Element, read_blocks
 from shoal.llm.url_filter import url_host
@@ -149,10 +150,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = pages.filter("html != ''").select("host", F.xxhash64("html").alias("page"), "html")
     templates = Steps(pages.sparkSession).save(host_templates(read))
     joined = pages.join(templates, "host", "left")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema
-                        if f.name not in ("host", "html"))
+    schema = StructType([f for f in pages.schema if f.name not in ("host", "html")])
     return joined.select(*pages.columns, "slots", "fixed", "menus").mapInArrow(
-        _extract, columns + ", text string")
+        _extract, schema.add("text", "string"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

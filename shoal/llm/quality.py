@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoal.llm.splits import held_out
 from shoal.session import ship_code
@@ -149,8 +150,7 @@ def score_quality(df: DataFrame, model: BoostedTrees) -> DataFrame:
     """
     ship_code(df.sparkSession)
     df = df.drop("score")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(partial(_score, model=model), columns + ", score double")
+    return df.mapInArrow(partial(_score, model=model), StructType(list(df.schema)).add("score", "double"))
 
 
 def document_quality(spark: SparkSession, base_dir: str, accept: float = 0.7) -> DataFrame:
