@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoal.plans import records
+from pyspark.sql import functions as F
+
+from shoal.plans import fish, records
 from shoal.sources.records import (FISH_RECORD, audit_buffer, decode_modified_utf8,
                                    encode_modified_utf8, encode_values, scan_buffer)
 
@@ -51,10 +53,18 @@ def test_round_trip_property(rows):
         assert audit_buffer(data[:-1], FISH_RECORD)[2] == "truncated"
 
 
-def _model(content):
-    count, leftover, status, _ = audit_buffer(content, FISH_RECORD)
-    recs = [v for v, _, _ in scan_buffer(content, FISH_RECORD)] if status == "ok" else []
-    return count, leftover, status, recs
+def _read_plainly(content):
+    """Whole records of a file and the bytes left over, read field by field."""
+    found, at = [], 0
+    while at + 18 <= len(content):
+        seq, millis, size = struct.unpack_from(">qqH", content, at)
+        if at + 26 + size > len(content):
+            break
+        name = content[at + 18:at + 18 + size].replace(b"\xc0\x80", b"\x00").decode("utf-8", "surrogatepass")
+        name = name.encode("utf-16", "surrogatepass").decode("utf-16")
+        found.append((seq, millis, name, struct.unpack_from(">d", content, at + 18 + size)[0]))
+        at += 26 + size
+    return found, len(content) - at
 
 
 def test_decode_audit_and_round_trip(spark, sf001):
@@ -62,42 +72,52 @@ def test_decode_audit_and_round_trip(spark, sf001):
     audit = {r.path: (r.length, r.records, r.leftover, r.status)
              for r in records.record_file_audit(spark, sf001).collect()}
     decoded = {}
-    for r in records.record_decode(spark, sf001).collect():
-        decoded.setdefault(r.path, []).append((r.record_no, r.seq, r.name, r.reading))
+    for r in records.record_decode(spark, sf001).withColumn("millis", F.unix_millis("event_time")).collect():
+        decoded.setdefault(r.path, []).append((r.record_no, r.seq, r.millis, r.name, repr(r.reading)))
     trips = {r.path: (r.records, r.same) for r in records.record_round_trip(spark, sf001).collect()}
     statuses = set()
     for f in files:
-        count, leftover, status, recs = _model(f["content"])
+        found, left = _read_plainly(f["content"])
+        status = "truncated" if left else "ok" if found else "empty"
         statuses.add(status)
-        assert audit[f["path"]] == (len(f["content"]), count, leftover, status)
-        want = [(i, v[0], v[2], v[3]) for i, v in enumerate(recs)]
-        got = sorted(decoded.get(f["path"], []))
-        assert [g[:3] for g in got] == [w[:3] for w in want]
-        if status == "ok" and recs:
-            assert trips[f["path"]] == (len(recs), True)
-        else:
-            assert f["path"] not in trips
-    assert "ok" in statuses and "empty" in statuses
+        assert audit[f["path"]] == (len(f["content"]), len(found), left, status)
+        want = [(k, *v[:3], repr(v[3])) for k, v in enumerate(found)] if status == "ok" else []
+        assert sorted(decoded.get(f["path"], [])) == want
+        assert trips.get(f["path"]) == ((len(found), True) if want else None)
+    assert {"ok", "empty"} <= statuses
+
+
+@pytest.mark.parametrize("name", ["610062", "c1a1", "e08181", "eda0bd", "edb880eda0bd", "c3", "f09f9880"])
+def test_malformed_names_are_set_aside(name):
+    # Made up: a plain 00, forms longer than needed, halves of a pair, a cut and a 4-byte form.
+    data = bytes.fromhex(name)
+    content = struct.pack(">qqH", 1, 2, len(data)) + data + struct.pack(">d", 0.5)
+    assert audit_buffer(content, FISH_RECORD) == (0, len(content), "truncated", "malformed_utf")
 
 
 def test_encode_fish_rows(spark, sf001):
     out = records.record_encode(spark, sf001).limit(500).collect()
+    rows = {r.position: r for r in fish.validate_fish(fish.socket_lines(
+        spark.read.parquet(f"{sf001}/fish_lines.parquet"))).withColumn("micros", F.unix_micros("ts")).collect()}
     for r in out:
-        ((seq, millis, name, reading), _, end) = next(scan_buffer(r.record, FISH_RECORD))
-        assert seq == r.seq and end == r.length == len(r.record)
+        source = rows[r.seq]
+        assert r.length == len(r.record)
+        assert _read_plainly(bytes(r.record)) == (
+            [(r.seq, source.micros // 1000, source["name"], float(source.a))], 0)
 
 
-def test_record_files_sink_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_record_files_sink_round_trip(spark, tmp_path, scheme):
     # Made-up fish rows, including a NUL and an emoji in names.
     rows = [(1, 1000, "cod", 1.5), (2, 2000, "a\x00b", float("-inf")), (3, 3000, "🐟", 0.0)]
     df = spark.createDataFrame(rows, "seq long, millis long, name string, reading double")
-    from pyspark.sql import functions as F
     from shoal.sources.records import decode_files, encode_records, write_record_files
     recs = df.select("seq", encode_records([F.col("seq"), F.col("millis"), F.col("name"),
                                             F.col("reading")]).alias("record"))
-    out = str(tmp_path / "records")
+    out = f"{scheme}{tmp_path}/records"
     write_record_files(recs.coalesce(1).sortWithinPartitions("seq"), out)
     files = records.read_record_listing(spark, out)
+    assert len(list((tmp_path / "records").glob("part-*.bin"))) == 1
     back = sorted((r.seq, r.millis, r.name, r.reading)
                   for r in decode_files(files, FISH_RECORD).collect())
     assert back == sorted(rows)
