@@ -4,8 +4,11 @@ Each round sets every page's rank to (1 - d)/N + d * (inflow + D/N): inflow is t
 pages linking to it of their rank divided by their out-degree, D the total rank of pages with
 no out-link, N the number of pages. A round is one join of the links with the ranks, one
 aggregation by destination (combined map-side, so a popular page is not a hot task) and one
-join back to the pages. The rank table is checkpointed to the shared checkpoint folder after
-every round, so lineage stays one round long and a lost executor only repeats that round.
+join back to the pages. The rank table is saved in the shared checkpoint folder after every
+round and the one before it deleted, so lineage stays one round long, a lost executor only repeats
+that round, and the folder never holds more than two rank tables. The saved tables have known
+sizes: small ones are broadcast, and where both sides are large Spark splits the links of a page
+that has very many.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoal.session import checkpoint_dir
+from shoal.steps import Steps
 
 DAMPING = 0.85
 
@@ -43,15 +46,15 @@ def _round(ranks: DataFrame, weights: DataFrame, n: int, damping: float,
                     "dangling"))
 
 
-def _checkpoint_with_stats(ranks: DataFrame) -> tuple[DataFrame, int, float, float]:
-    """Checkpoint the ranks and, in the same job, observe the page count, the total rank of
-    dangling pages and the largest change in this round."""
+def _save_with_stats(steps: Steps, ranks: DataFrame) -> tuple[DataFrame, int, float, float]:
+    """Save the ranks and, in the same job, observe the page count, the total rank of dangling
+    pages and the largest change in this round."""
     obs = Observation()
     observed = ranks.observe(
         obs, F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
         F.max(F.abs(F.col("rank") - F.col("previous"))).alias("change"))
-    saved = observed.checkpoint(eager=True)
+    saved = steps.save(observed)
     m = obs.get
     return saved, int(m["n"]), float(m["d"] or 0.0), float(m["change"] or 0.0)
 
@@ -65,18 +68,18 @@ def page_rank(pages: DataFrame, links: DataFrame, iterations: int = 3,
     rank changes by more than `tolerance` in a round, at most `max_iterations` rounds.
     """
     spark = pages.sparkSession
-    checkpoint_dir(spark)
+    steps = Steps(spark)
     weights = link_weights(pages, links).persist(StorageLevel.MEMORY_AND_DISK)
     has_out = weights.select(F.col("src").alias("page_id")).distinct()
     ranks = (pages.select("page_id", F.col("rank").cast("double").alias("rank"))
              .join(has_out.withColumn("_out", F.lit(True)), "page_id", "left")
              .select("page_id", "rank", F.col("rank").alias("previous"),
                      F.col("_out").isNull().alias("dangling")))
-    ranks, n, dangling_total, _ = _checkpoint_with_stats(ranks)
+    ranks, n, dangling_total, _ = _save_with_stats(steps, ranks)
     rounds = iterations if tolerance is None else max_iterations
     for _ in range(rounds):
-        ranks, _, dangling_total, change = _checkpoint_with_stats(
-            _round(ranks, weights, n, damping, dangling_total))
+        ranks, _, dangling_total, change = _save_with_stats(
+            steps, _round(ranks, weights, n, damping, dangling_total))
         if tolerance is not None and change <= tolerance:
             break
     weights.unpersist()

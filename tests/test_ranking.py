@@ -1,5 +1,7 @@
 """Page ranks: the worked example, a dense model at scale 0.01 and the converged fixed point."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -68,3 +70,10 @@ def test_ranks_from_csv_fail_on_bad_row(spark, tmp_path):
     bad.write_text("1,0.5\nx,y\n")
     with pytest.raises(Exception):
         ranking.page_rank_from_csv(spark, str(bad), links, 1).collect()
+
+
+def test_only_the_last_ranks_stay_on_disk(spark, tiny):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("steps-*/*"))
+    ranking.page_rank(spark, tiny, iterations=4)
+    assert len(set(folder.glob("steps-*/*")) - before) == 1
