@@ -20,8 +20,8 @@ def string_hash(col: Column) -> Column:
     unsigned = F.aggregate(
         units, F.lit(0).cast("bigint"),
         lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_32)))
-    signed = F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned)
-    return F.when(col.isNotNull(), signed.cast("int"))
+    # One reference to the fold: it must not be evaluated again for the sign or for nulls.
+    return (F.pmod(unsigned + _TWO_31, F.lit(_TWO_32)) - _TWO_31).cast("int")
 
 
 def hash_partition(hash_col: Column, partitions: int) -> Column:

@@ -115,18 +115,12 @@ def window_join(left: DataFrame, right: DataFrame, key: str, ts: str, size: str,
                          *[expr.alias(name) for name, expr in output.items()])
 
 
-def window_join_pair_counts(left: DataFrame, right: DataFrame, key: str, ts: str, size: str,
-                            col: str) -> DataFrame:
-    """Per key and window: how many pairs `window_join` gives and the total of l.col + r.col.
+def window_self_join_counts(df: DataFrame, key: str, ts: str, size: str, col: str) -> DataFrame:
+    """Per key and window: how many pairs `window_join` gives for `df` with itself, and their
+    total of l.col + r.col.
 
-    Computed from per-side counts and sums, so no pair is materialised: pairs = L * R and
-    count_sum = R * sum(l.col) + L * sum(r.col). Overflow raises.
+    n rows make n * n pairs, in which each row's value counts n times on either side, so no pair
+    is made. Overflow raises.
     """
-    def side(df, p):
-        return window_aggregate(df, [key], ts, size, [F.count(F.lit(1)).alias(f"{p}_n"),
-                                                      F.sum(col).alias(f"{p}_s")])
-    joined = side(left, "l").join(side(right, "r"), [key, "window_start", "window_end"])
-    return joined.select(key, "window_start", "window_end",
-                         (F.col("l_n") * F.col("r_n")).alias("pairs"),
-                         (F.col("r_n") * F.col("l_s") + F.col("l_n") * F.col("r_s"))
-                         .alias("count_sum"))
+    n, total = F.count(F.lit(1)), F.sum(col)
+    return window_aggregate(df, [key], ts, size, [(n * n).alias("pairs"), (2 * n * total).alias("count_sum")])

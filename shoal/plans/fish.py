@@ -17,6 +17,8 @@ fish-feed-a, fish-feed-b), then partition, then position (seq or offset).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ from shoal.operators.scan import Running, running_aggregates
 from shoal.operators.running import (latest_fold, latest_max, latest_max_by, running_fold,
                                      running_max, running_max_by)
 from shoal.operators.windows import (global_window_sum, window_aggregate, window_cascade,
-                                     window_count, window_join, window_join_pair_counts,
+                                     window_count, window_join, window_self_join_counts,
                                      window_reduce, window_sum)
 from shoal.sources.topics import distinct_messages
+from shoal.steps import Steps
 from shoal.tables import read_table
 
 # Inputs in merged order: the socket feed first, then the two fish topics.
@@ -54,9 +57,13 @@ def socket_lines(fish_lines: DataFrame) -> DataFrame:
 
 def topic_lines(topic_messages: DataFrame, topics=FISH_TOPICS) -> DataFrame:
     """Fish topic messages as (input, partition, position, ts, line), values read as UTF-8."""
-    msgs = distinct_messages(
-        topic_messages.select("topic", "partition", "offset", "timestamp", "value"), topics)
-    return msgs.select(F.col("topic").alias("input"), "partition",
+    return message_lines(distinct_messages(
+        topic_messages.select("topic", "partition", "offset", "timestamp", "value"), topics))
+
+
+def message_lines(messages: DataFrame) -> DataFrame:
+    """Messages as (input, partition, position, ts, line), values read as UTF-8."""
+    return messages.select(F.col("topic").alias("input"), "partition",
                        F.col("offset").alias("position"), F.col("timestamp").alias("ts"),
                        utf8_text(F.col("value")).alias("line"))
 
@@ -143,11 +150,16 @@ def third_route_fold(routed: DataFrame, blocks: int | None = None) -> DataFrame:
     return out.select("input", "partition", "position", F.col("folded").alias("name"), "a", "b")
 
 
-def third_route_latest_fold_of(routed: DataFrame) -> DataFrame:
-    """Fold state per name after its last row, with the row count."""
+def third_route_fold_states(routed: DataFrame) -> DataFrame:
+    """Fold state per name (`key`) after its last row, with the row count."""
     text, a0, b0 = FOLD_SEED
     out = latest_fold(_route(routed, "third"), "name", text, {"a": a0, "b": b0}, text="folded")
-    return out.select(F.col("folded").alias("name"), "a", "b", "rows")
+    return out.select(F.col("name").alias("key"), F.col("folded").alias("name"), "a", "b", "rows")
+
+
+def third_route_latest_fold_of(routed: DataFrame) -> DataFrame:
+    """The fold states as records; the name of each starts with the seed's."""
+    return third_route_fold_states(routed).drop("key")
 
 
 def third_route_max(routed: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -182,18 +194,14 @@ def third_route_cascade(routed: DataFrame, doubling: bool = False) -> DataFrame:
     return out.select("window_start", "window_end", "name", "count", "state")
 
 
-def _join_sides(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # Left is route second or third, right is route third. The route is a function of the
-    # name, so a second-route row can never meet a third-route name: the left side reduces
-    # to the third-route rows and both sides are the same scan.
-    third = _route(routed, "third")
-    return third, third
-
-
 def route_join(routed: DataFrame) -> DataFrame:
-    """Window join of second+third rows with third rows on name: one row per pair."""
-    left, right = _join_sides(routed)
-    out = window_join(left, right, "name", "ts", WINDOW, {
+    """Window join of second+third rows with third rows on name: one row per pair.
+
+    The route is a function of the name, so a second-route row can never meet a third-route name:
+    the join is that of the third-route rows with themselves.
+    """
+    third = _route(routed, "third")
+    out = window_join(third, third, "name", "ts", WINDOW, {
         "name": F.col("l.name"),
         "count": F.col("l.a") + F.col("r.a"),
         "timestamp": F.col("r.b"),
@@ -203,11 +211,37 @@ def route_join(routed: DataFrame) -> DataFrame:
 
 def route_join_pair_counts(routed: DataFrame) -> DataFrame:
     """Per name and window, the number of join pairs and their count total."""
-    left, right = _join_sides(routed)
-    out = window_join_pair_counts(left, right, "name", "ts", WINDOW, "a")
+    out = window_self_join_counts(_route(routed, "third"), "name", "ts", WINDOW, "a")
     return out.select("name", "window_start", "window_end", "pairs", "count_sum")
 
 
+def delay_profile(routed: DataFrame) -> DataFrame:
+    """Rows per input and minutes that they came behind the newest earlier row of their input and
+    partition, rounded up; 0 is not late."""
+    micros = F.unix_micros("ts")
+    seen = running_aggregates(routed.select("input", "partition", "position", "ts"), ["input", "partition"],
+                              [F.col("position")], [Running("newest", "max", micros)])
+    minutes = F.ceil((F.col("newest") - micros) / 60_000_000).cast("bigint")
+    return seen.groupBy("input", minutes.alias("minutes")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def printed_results(routed: DataFrame) -> DataFrame:
+    """Every line that the printing branches of the job show, with the branch it comes from."""
+    record = lambda name, count, timestamp: format_record(F.col(name), F.col(count), F.col(timestamp))
+    plain = lambda *cols: F.concat_ws(", ", *[F.col(c).cast("string") for c in cols])
+    lines = {
+        "first_route_window_sum": (first_route_sum(routed), record("name", "count", "timestamp")),
+        "dozens_window_join": (route_join(routed), record("name", "count", "timestamp")),
+        "second_route_running_max": (second_route_max(routed), plain("name", "count", "timestamp")),
+        "third_route_running_max": (third_route_max(routed), plain("name", "a", "b")),
+        "third_route_running_max_by": (third_route_max_by(routed), plain("name", "a", "b")),
+        "third_route_window_cascade": (third_route_cascade(routed), F.concat(
+            plain("name", "count"), F.lit(", "), record("state.name", "state.count", "state.timestamp"))),
+    }
+    return reduce(DataFrame.unionByName, [df.select(F.lit(branch).alias("branch"), text.alias("text"))
+                                          for branch, (df, text) in lines.items()])
+
+
 def name_window_counts(routed: DataFrame) -> DataFrame:
     """Rows per name and 20 s window over all routes."""
     return window_count(routed, ["name"], "ts", WINDOW).select(
@@ -237,6 +271,24 @@ def fish_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.drop("line")
 
 
+def fish_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejected lines of all inputs with their raw text and the reason."""
+    checked = fish_validation_of(read_table(spark, base_dir, "fish_lines"),
+                                 read_table(spark, base_dir, "topic_messages"))
+    return checked.filter(~F.col("accepted")).select(
+        "input", "partition", "position", "ts", F.col("line").alias("raw"), "reason")
+
+
+def fish_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far fish rows come behind newer ones, to choose the delay that windows wait."""
+    return delay_profile(_routed(spark, base_dir))
+
+
+def multi_stream_printed_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of all printing branches, from one stored copy of the routed rows."""
+    return printed_results(Steps(spark).save(_routed(spark, base_dir)))
+
+
 def fish_rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per input (socket or fish topic) and reason, how many lines were set aside: a
     data-quality view of the validation step. Inputs with no rejected line have no row."""

@@ -85,8 +85,8 @@ def name_string_hash(spark: SparkSession, base_dir: str, partitions: int = PARTI
     checked = fish_validation_of(read_table(spark, base_dir, "fish_lines"),
                                  _messages(spark, base_dir))
     names = checked.filter("accepted").select("name").distinct()
-    h = string_hash(F.col("name"))
-    return names.select("name", h.alias("hash"), hash_partition(h, partitions).alias("partition"))
+    hashed = names.select("name", string_hash(F.col("name")).alias("hash"))
+    return hashed.withColumn("partition", hash_partition(F.col("hash"), partitions))
 
 
 def topic_consumer_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,6 +107,24 @@ def topic_duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return copies.filter(F.col("copies") > 1)
 
 
+def latest_values_of(messages: DataFrame) -> DataFrame:
+    """Per topic, partition and key, the value at the largest offset, unless that is null.
+
+    The largest offset decides whatever the order of arrival, so repeats change nothing. It runs
+    on streams too, in update mode, where a null value tells the table to drop the key.
+    """
+    last = F.max_by(F.struct("value", "offset", "timestamp"), "offset")
+    keyed = messages.filter(F.col("key").isNotNull())
+    return keyed.groupBy("topic", "partition", "key").agg(last.alias("last")).select(
+        "topic", "partition", "key", "last.value", "last.offset", "last.timestamp")
+
+
+def topic_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed topics as a table: each key's latest value per partition; a null value deletes it."""
+    msgs = _messages(spark, base_dir).select("topic", "partition", "offset", "timestamp", "key", "value")
+    return latest_values_of(msgs).filter(F.col("value").isNotNull())
+
+
 def topic_partition_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and key+value bytes per topic, partition and 60 s window, each message once."""
     msgs = distinct_messages(_messages(spark, base_dir).select(

@@ -8,6 +8,8 @@ schema, so a captured log stored as Parquet works the same way as a live topic.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,8 +74,12 @@ def message_bytes() -> Column:
 
 def read_records(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Messages with metadata and key and value as text (invalid UTF-8 becomes U+FFFD)."""
-    msgs = distinct_messages(messages, None if topic is None else [topic])
-    return msgs.select("topic", "partition", "offset", utf8_text(F.col("key")).alias("key"),
+    return record_texts(distinct_messages(messages, None if topic is None else [topic]))
+
+
+def record_texts(messages: DataFrame) -> DataFrame:
+    """Metadata, key and value as text of messages that are each there once."""
+    return messages.select("topic", "partition", "offset", utf8_text(F.col("key")).alias("key"),
                        utf8_text(F.col("value")).alias("value"), "timestamp")
 
 
@@ -86,13 +92,13 @@ def fetch_partitions(messages: DataFrame, topic: str, fetches: Mapping[int, tupl
     land in one task.
     """
     parts = list(fetches)
-    start = F.element_at(F.create_map(*[x for p in parts for x in (F.lit(p), F.lit(fetches[p][0]))]),
-                         F.col("partition"))
     budget = F.element_at(F.create_map(*[x for p in parts for x in (F.lit(p), F.lit(fetches[p][1]))]),
                           F.col("partition"))
-    msgs = distinct_messages(messages.filter((F.col("topic") == topic) &
-                                             F.col("partition").isin(parts)))
-    msgs = msgs.filter(F.col("offset") >= start).withColumn("_bytes", message_bytes())
+    # Plain comparisons reach the scan, so it can skip what lies before the offsets.
+    wanted = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= fetches[p][0]) for p in parts],
+                    F.lit(False))
+    msgs = distinct_messages(messages.filter((F.col("topic") == topic) & wanted))
+    msgs = msgs.withColumn("_bytes", message_bytes())
     run = running_aggregates(msgs, ["partition"], [F.col("offset")],
                              [Running("_total", "sum", F.col("_bytes"))])
     kept = run.filter(F.col("_total") <= budget)
