@@ -33,7 +33,9 @@ from shoal.session import checkpoint_dir, ship_code
 
 BAND_ROWS = 5      # signature values that must agree for two sets to meet
 BATCH = 2 * BAND_ROWS  # signature values compared between two prunings
-CELL_SETS = 128    # most sets of one block; a cell holds two blocks
+# Sets of one block; a cell holds two blocks. A bucket of n sets is sent n / CELL_SETS times, so
+# larger blocks copy less, while smaller ones spread a large bucket over more tasks.
+CELL_SETS = 192
 
 
 def band_count(threshold: float, miss: float) -> int:
