@@ -3,7 +3,7 @@ and database tables."""
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Any, Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,44 +60,31 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
 
 
-def idempotent_batch_writer(write: Callable[[DataFrame, int], None],
-                            committed: Callable[[int], bool]) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that skips micro-batches already written.
+def jdbc_batch_sink(connect: Callable[[], Any], url: str, table: str,
+                    properties: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` sink that appends each micro-batch to a database table exactly once.
 
-    A restarted stream may hand the last batch to the sink again; `committed(batch_id)` tells
-    whether that batch is already in the target (for example a batch-id column in the table),
-    so each batch is appended exactly once.
+    The executors write a batch to the staging table `<table>_staging`. Then one transaction over
+    the connection that `connect` opens (Python DB API) moves the rows to `table` and records the
+    batch id in `<table>_batches` (one column, `batch_id`). A batch whose id is recorded is
+    skipped; one that failed before left nothing in `table`. Any database error fails the batch.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if not committed(batch_id):
-            write(batch, batch_id)
-    return run
-
-
-def jdbc_batch_sink(url: str, table: str, properties: dict[str, str] | None = None
-                    ) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` sink appending each micro-batch to a database table once.
-
-    Batch ids already written are recorded in `<table>_batches`; a batch handed over again
-    after a restart is skipped. The rows are appended before the id is recorded, so a crash
-    between the two can repeat that one batch, never lose it.
-    """
-    props = properties or {}
-    ledger = f"{table}_batches"
-
-    def committed(batch: DataFrame, batch_id: int) -> bool:
-        spark = batch.sparkSession
-        try:
-            done = spark.read.jdbc(url, ledger, properties=props)
-        except Exception:
-            return False
-        return done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        if committed(batch, batch_id):
-            return
-        batch.write.jdbc(url, table, mode="append", properties=props)
-        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.jdbc(url, ledger, mode="append", properties=props))
+        connection = connect()
+        try:
+            cursor = connection.cursor()
+            cursor.execute(f"SELECT count(*) FROM {table}_batches WHERE batch_id = {int(batch_id)}")
+            if cursor.fetchone()[0]:
+                return
+            write_jdbc(batch, url, f"{table}_staging", properties, mode="overwrite")
+            names = ", ".join(f'"{c}"' for c in batch.columns)
+            cursor.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {table}_staging")
+            cursor.execute(f"INSERT INTO {table}_batches (batch_id) VALUES ({int(batch_id)})")
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
     return write

@@ -5,22 +5,33 @@ rows with the Kafka schema (`shoal.sources.topics.topic_stream` for a live clust
 folder of captured messages). Every job reuses the batch operators where Spark allows them on
 streams, and the per-key state operators of `shoal.streaming.state` where order matters.
 Run them with `shoal.streaming.run.run_resumable` and a checkpoint folder.
+
+No row is lost for being late. Sources that can deliver a row twice are first stored with
+`new_rows_sink`, which compares with the stored rows instead of waiting a limited time. Counts per
+window run in update mode into a `keyed_table_sink`, where a late row corrects its window. To get
+each window once instead, when it closes, give the source a watermark (`delay`): that drops the
+rows which come later still.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoal.plans import fish, keyed, markers
 from shoal.plans.words import pair_line, whitespace_pairs_of, word_window_counts_of
 from shoal.sources.files import read_line_stream
-from shoal.sources.topics import read_records
+from shoal.sources.topics import record_texts
 from shoal.streaming.run import run_resumable
+from shoal.streaming.tables import Sink, keyed_table_sink, new_rows_sink, prepare, read_new_rows
 from shoal.streaming.state import (stream_count_window_average, stream_running_fold,
                                    stream_running_max, stream_running_max_by,
                                    stream_split_on_marker)
 from shoal.functions.encoding import utf8_text
+from shoal.operators.routing import fish_state
 from shoal.operators.windows import window_aggregate, window_join
 
 FISH_LINE_SCHEMA = "seq BIGINT, ts TIMESTAMP, line STRING"
@@ -33,9 +44,10 @@ GENERATED_SCHEMA = "key BIGINT, label STRING, payload STRING, one INT, ts TIMEST
 ROUTED_SCHEMA = ("input STRING, partition INT, position BIGINT, ts TIMESTAMP, name STRING, "
                  "a BIGINT, b BIGINT, route STRING")
 
-# How long a copy of a message or label may trail the first delivery and still be dropped,
-# and how late a row may be before windows close without it.
-DEFAULT_DELAY = "10 minutes"
+# What names a message, a merged fish row and a generated row.
+MESSAGE_KEYS = ["topic", "partition", "offset"]
+ROUTED_KEYS = ["input", "partition", "position"]
+LABEL_KEYS = ["label"]
 
 
 def topic_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -43,37 +55,43 @@ def topic_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_line_stream(spark, path, TOPIC_SCHEMA)
 
 
-def distinct_message_stream(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a message (same topic, partition, offset). Copies carry the
-    same timestamp, so state is kept only while the watermark is within `delay` of it."""
-    return (messages.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+def message_sink(path: str) -> Sink:
+    """Store each message once in the table at `path`, however late a copy comes."""
+    return new_rows_sink(path, MESSAGE_KEYS, near="offset")
+
+
+def _watched(df: DataFrame, ts: str, delay: str | None) -> DataFrame:
+    return df.withWatermark(ts, delay) if delay else df
 
 
 # ---- the multi-stream fish job ------------------------------------------------------------
 
-def routed_fish_stream(lines: DataFrame, messages: DataFrame,
-                       delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Socket lines (seq, ts, line) and topic messages merged, parsed, filtered and routed."""
-    msgs = distinct_message_stream(messages, delay)
-    topic = fish.topic_lines(msgs.select("topic", "partition", "offset", "timestamp", "value"))
-    return fish.route_fish(fish.validate_fish(fish.socket_lines(lines).unionByName(topic)))
+def _all_fish_lines(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Socket lines (seq, ts, line) and topic messages as rows of one form."""
+    topic = messages.filter(F.col("topic").isin(list(fish.FISH_TOPICS)))
+    return fish.socket_lines(lines).unionByName(fish.message_lines(topic))
 
 
 def stage_routed_fish(spark: SparkSession, lines_dir: str, topics_dir: str) -> DataFrame:
-    """The routed stream every branch reads once it is written to a staged folder with
-    `run_resumable(..., sink="parquet", path=staged)`; the file sink keeps each batch once."""
-    return routed_fish_stream(read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA),
-                              topic_rows(spark, topics_dir))
+    """The merged, parsed, filtered and routed stream that every branch reads once `routed_sink`
+    has stored it."""
+    lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA)
+    return fish.route_fish(fish.validate_fish(_all_fish_lines(lines, topic_rows(spark, topics_dir))))
 
 
-def staged_fish(spark: SparkSession, staged_dir: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The staged routed rows as a stream with an event-time watermark."""
-    return read_line_stream(spark, staged_dir, ROUTED_SCHEMA).withWatermark("ts", delay)
+def routed_sink(path: str) -> Sink:
+    """Store each routed row once: a message that is delivered twice gives two equal rows."""
+    return new_rows_sink(path, ROUTED_KEYS, near="position")
+
+
+def staged_fish(spark: SparkSession, staged_dir: str, delay: str | None = None) -> DataFrame:
+    """The stored routed rows as a stream; with `delay`, windows close that long after the newest
+    row, and later rows are dropped."""
+    return _watched(read_new_rows(spark, staged_dir, ROUTED_SCHEMA), "ts", delay)
 
 
 def fish_window_count_stream(staged: DataFrame) -> DataFrame:
-    """Rows per name and 20 s window; each window is emitted once, when it closes."""
+    """Rows per name and 20 s window."""
     return fish.name_window_counts(staged)
 
 
@@ -82,7 +100,7 @@ def fish_window_sum_stream(staged: DataFrame) -> DataFrame:
 
 
 def first_route_sum_stream(staged: DataFrame) -> DataFrame:
-    """Per 20 s window, the sum of a over first-route rows, emitted when the window closes."""
+    """Per 20 s window, the sum of a over first-route rows."""
     return fish.first_route_sum(staged)
 
 
@@ -91,7 +109,7 @@ def third_route_reduce_stream(staged: DataFrame, doubling: bool = False) -> Data
 
 
 def route_join_stream(staged_left: DataFrame, staged_right: DataFrame) -> DataFrame:
-    """Window join of two reads of the staged rows (both with watermarks)."""
+    """Window join of two reads of the staged rows. Without watermarks, both stay in state."""
     left = staged_left.filter(F.col("route") == "third")
     right = staged_right.filter(F.col("route") == "third")
     out = window_join(left, right, "name", "ts", fish.WINDOW, {
@@ -127,6 +145,12 @@ def third_route_fold_stream(staged: DataFrame) -> DataFrame:
                                text, a0, b0)
 
 
+def third_route_max_stream(staged: DataFrame) -> DataFrame:
+    """Running max of b per name, a from the name's first row."""
+    return stream_running_max(_in_merged_order(staged, "third"), "name", MERGED_ORDER, "b", "a").select(
+        "input", "partition", "position", "name", "a", "b")
+
+
 def third_route_max_by_stream(staged: DataFrame) -> DataFrame:
     """Per name, the earliest row with the largest b so far."""
     return stream_running_max_by(_in_merged_order(staged, "third"), "name", MERGED_ORDER,
@@ -154,9 +178,10 @@ def marker_segment_stream(spark: SparkSession, lines_dir: str, by_channel: bool
     return stream_split_on_marker(values.drop("channel"), "value", "seq", markers.MARKER)
 
 
-def sink_result_lines(df: DataFrame, col: str) -> DataFrame:
-    """Results printed as `sink result: <value>`."""
-    return df.select(F.concat(F.lit("sink result: "), F.col(col).cast("string")).alias("value"))
+def sink_result_lines(df: DataFrame, *cols: str) -> DataFrame:
+    """Results printed as `sink result: <value>`, with `: ` between several values."""
+    values = F.concat_ws(": ", *[F.col(c).cast("string") for c in cols])
+    return df.select(F.concat(F.lit("sink result: "), values).alias("value"))
 
 
 # ---- text streams -------------------------------------------------------------------------
@@ -172,51 +197,83 @@ def word_pair_stream(lines: DataFrame) -> DataFrame:
 
 
 def word_total_stream(lines: DataFrame) -> DataFrame:
-    """All-time count per word; run in update mode into `upsert_sink`."""
+    """All-time count per word; run in update mode into `keyed_table_sink`."""
     pairs = whitespace_pairs_of(lines, keep=())
     return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_window_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Word counts per 30 s window, each window emitted once when it closes."""
-    return word_window_counts_of(lines.withWatermark("ts", delay))
+def word_window_stream(lines: DataFrame, delay: str | None = None) -> DataFrame:
+    """Word counts per 30 s window."""
+    return word_window_counts_of(_watched(lines, "ts", delay))
 
 
 # ---- topics and the counting source -------------------------------------------------------
 
 def message_count_stream(messages: DataFrame, topic: str = "tank-notes",
-                         delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each distinct message text per 60 s window of message time."""
-    msgs = distinct_message_stream(messages.filter(F.col("topic") == topic), delay)
+                         delay: str | None = None) -> DataFrame:
+    """Each distinct message text per 60 s window of message time. `messages` reads a table of
+    `message_sink`, so that a message counts once."""
+    msgs = _watched(messages, "timestamp", delay).filter(F.col("topic") == topic)
     msgs = msgs.filter(F.col("value").isNotNull()).withColumn("message", utf8_text(F.col("value")))
     out = window_aggregate(msgs, ["message"], "timestamp", "60 seconds",
                            [F.count(F.lit(1)).alias("count")])
     return out.select("window_start", "window_end", "message", "count")
 
 
-def topic_record_stream(messages: DataFrame, topic: str | None = None,
-                        delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Messages with metadata and text key and value, each message once."""
-    msgs = distinct_message_stream(messages, delay)
-    return read_records(msgs.select("topic", "partition", "offset", "key", "value", "timestamp"),
-                        topic)
+def topic_record_stream(messages: DataFrame, topic: str | None = None) -> DataFrame:
+    """Messages with metadata and text key and value; store them with `message_sink`."""
+    return record_texts(messages if topic is None else messages.filter(F.col("topic") == topic))
 
 
-def first_label_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Generated rows without the replays a source restart sends again (first arrival kept)."""
-    return events.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["label"])
+def label_sink(path: str) -> Sink:
+    """Store each generated row once: a source that restarts sends its last rows again."""
+    return new_rows_sink(path, LABEL_KEYS)
 
 
-def sequence_count_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Distinct labels per key and 60 s window, each window emitted once when it closes."""
-    firsts = first_label_stream(events, delay)
-    out = window_aggregate(firsts, ["key"], "ts", "60 seconds", [F.count(F.lit(1)).alias("count")])
+def sequence_count_stream(events: DataFrame, delay: str | None = None) -> DataFrame:
+    """Labels per key and 60 s window; `events` reads a table of `label_sink`."""
+    out = window_aggregate(_watched(events, "ts", delay), ["key"], "ts", "60 seconds",
+                           [F.count(F.lit(1)).alias("count")])
     return out.select("key", "window_start", "window_end", "count")
 
 
-def sequence_total_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The running total of counted labels over the whole job (complete output mode)."""
-    return first_label_stream(events, delay).groupBy().agg(F.count(F.lit(1)).alias("total"))
+def sequence_total_stream(events: DataFrame) -> DataFrame:
+    """The running total of labels over the whole job (complete output mode)."""
+    return events.groupBy().agg(F.count(F.lit(1)).alias("total"))
+
+
+def _stored_first(spark: SparkSession, rows: DataFrame, checkpoint: str, path: str,
+                  sink: Callable[[str], Sink], trigger: dict | None) -> StreamingQuery:
+    """Start storing `rows` at `path`, from where other queries read them. A run that ends with
+    the available rows is awaited, so that the others find all of them."""
+    prepare(spark, path)
+    query = run_resumable(rows, checkpoint, sink(path), trigger=trigger)
+    if trigger and trigger.get("availableNow"):
+        query.awaitTermination()
+    return query
+
+
+def run_sequence_counts(spark: SparkSession, events: DataFrame, root: str, checkpoint_root: str,
+                        trigger: dict | None = None) -> dict:
+    """The counting job from its source to its counts: `events` (such as `sequence_stream`) are
+    stored once each, and counted per key and 60 s window in the table `<root>/counts`.
+
+    Progress is saved with every micro-batch, by default every 6 seconds. Returns both queries.
+    """
+    trigger = trigger or {"processingTime": "6 seconds"}
+    stored = _stored_first(spark, events, f"{checkpoint_root}/events", f"{root}/events", label_sink, trigger)
+    counts = sequence_count_stream(read_new_rows(spark, f"{root}/events", GENERATED_SCHEMA))
+    return {"events": stored, "counts": run_resumable(
+        counts, f"{checkpoint_root}/counts", keyed_table_sink(f"{root}/counts", ["key", "window_start"]),
+        output_mode="update", trigger=trigger)}
+
+
+def run_word_table(lines: DataFrame, checkpoint: str, sink: Sink, delay: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Append the word counts of each 30 s window to a database table with the columns `word` and
+    `count`, once the window is `delay` old. `sink` is a `jdbc_batch_sink`."""
+    counts = word_window_stream(lines, delay).select("word", "count")
+    return run_resumable(counts, checkpoint, sink, trigger=trigger)
 
 
 # ---- late rows and the whole multi-stream job ---------------------------------------------
@@ -236,72 +293,58 @@ def late_fish_count_stream(spark: SparkSession, lines_dir: str, delay: str = "60
 
 def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_root: str,
                      checkpoint_root: str, trigger: dict | None = None) -> dict:
-    """Start the whole fish job: one query stages the routed rows, and each branch is its own
-    query reading the staged folder. Returns the started queries by branch name.
+    """Start the whole fish job: one query stores the routed rows, and each branch is its own
+    query reading them. Returns the started queries by branch name.
 
-    Each query has its own checkpoint under `checkpoint_root`, so every branch resumes on its
-    own after a stop; the staged folder is written once, whatever the number of branches.
+    Windows and latest states are tables with one row per key (`read_keyed_table`), so late rows
+    correct them; the other branches add rows. Each query has its own checkpoint under
+    `checkpoint_root`, so every branch resumes on its own after a stop.
     """
     root, ckpt = out_root.rstrip("/"), checkpoint_root.rstrip("/")
     staged = f"{root}/staged"
-    queries = {"staged": run_resumable(stage_routed_fish(spark, lines_dir, topics_dir),
-                                       f"{ckpt}/staged", "parquet", staged, trigger=trigger)}
-    # Wait for the first staged batch so the branches can read its schema-checked files.
-    queries["staged"].processAllAvailable()
-    branches = {
-        "first_route_window_sum": (first_route_sum_stream(staged_fish(spark, staged)), "append"),
-        "fish_window_count": (fish_window_count_stream(staged_fish(spark, staged)), "append"),
-        "fish_window_sum": (fish_window_sum_stream(staged_fish(spark, staged)), "append"),
-        "third_route_window_reduce": (third_route_reduce_stream(staged_fish(spark, staged)),
-                                      "append"),
-        "third_route_window_cascade": (third_route_cascade_stream(staged_fish(spark, staged)),
-                                       "append"),
-        "dozens_window_join": (route_join_stream(staged_fish(spark, staged),
-                                                 staged_fish(spark, staged)), "append"),
-        "second_route_running_max": (second_route_max_stream(staged_fish(spark, staged)),
-                                     "append"),
-        "third_route_running_fold": (third_route_fold_stream(staged_fish(spark, staged)),
-                                     "append"),
-        "third_route_running_max_by": (third_route_max_by_stream(staged_fish(spark, staged)),
-                                       "append"),
-        "fish_state_lines": (fish.second_route_record_lines(staged_fish(spark, staged)),
-                             "append"),
+    queries = {"staged": _stored_first(spark, stage_routed_fish(spark, lines_dir, topics_dir),
+                                       f"{ckpt}/staged", staged, routed_sink, trigger)}
+    rows = lambda: staged_fish(spark, staged)
+    tables = {
+        "first_route_window_sum": (first_route_sum_stream(rows()), ["window_start"]),
+        "fish_window_count": (fish_window_count_stream(rows()), ["name", "window_start"]),
+        "fish_window_sum": (fish_window_sum_stream(rows()), ["name", "window_start"]),
+        "third_route_window_reduce": (third_route_reduce_stream(rows()), ["name", "window_start"]),
+        "third_route_window_cascade": (third_route_cascade_stream(rows()), ["window_start"]),
+        "second_route_latest_max": (fish.second_route_latest(rows()), ["name"]),
+        "third_route_latest_fold": (fish.third_route_fold_states(rows()), ["key"]),
+        "third_route_latest_max_by": (fish.third_route_latest_max_by_of(rows()), ["name"]),
+    }
+    for name, (df, keys) in tables.items():
+        queries[name] = run_resumable(df, f"{ckpt}/{name}", keyed_table_sink(f"{root}/{name}", keys),
+                                      output_mode="update", trigger=trigger)
+    added = {
+        "dozens_window_join": route_join_stream(rows(), rows()),
+        "second_route_running_max": second_route_max_stream(rows()),
+        "third_route_running_fold": third_route_fold_stream(rows()),
+        "third_route_running_max": third_route_max_stream(rows()),
+        "third_route_running_max_by": third_route_max_by_stream(rows()),
+        "fish_state_lines": fish.second_route_record_lines(rows()),
     }
-    for name, (df, mode) in branches.items():
-        queries[name] = run_resumable(df, f"{ckpt}/{name}", "parquet", f"{root}/{name}",
-                                      output_mode=mode, trigger=trigger)
+    for name, df in added.items():
+        queries[name] = run_resumable(df, f"{ckpt}/{name}", "parquet", f"{root}/{name}", trigger=trigger)
     return queries
 
 
-def fish_validation_stream(spark: SparkSession, lines_dir: str, topics_dir: str,
-                           delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Every socket line and fish topic message, parsed or set aside with a reason; run it
-    into `run.split_sink` to keep accepted and quarantined rows in separate tables."""
-    msgs = distinct_message_stream(topic_rows(spark, topics_dir), delay)
-    topic = fish.topic_lines(msgs.select("topic", "partition", "offset", "timestamp", "value"))
+def fish_validation_stream(spark: SparkSession, lines_dir: str, topics_dir: str) -> DataFrame:
+    """Every socket line and fish topic message, parsed or set aside with a reason. Store it with
+    `routed_sink`, or from there with `run.split_sink` in separate tables."""
     lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA)
-    return fish.validate_fish(fish.socket_lines(lines).unionByName(topic))
+    return fish.validate_fish(_all_fish_lines(lines, topic_rows(spark, topics_dir)))
 
 
-def third_route_cascade_stream(staged: DataFrame, doubling: bool = False) -> DataFrame:
-    """The keyed 20 s reduce followed by the per-window sum across names, as two chained
-    stateful aggregations: the second groups by the first's window time, so each window of
-    the cascade is emitted once both stages have closed it."""
+def third_route_cascade_stream(staged: DataFrame) -> DataFrame:
+    """Per 20 s window, the counts of the keyed reduce summed across names, with the state of the
+    smallest name. The sums of all names make up the sum of all rows, so one aggregation does."""
     third = staged.filter(F.col("route") == "third")
-    order = F.struct(*fish.merged_order())
-    state = F.max_by(F.struct(F.col("name").alias("name"), F.col("a").alias("count"),
-                              F.col("b").alias("timestamp")), order)
-    if doubling:
-        n = F.count(F.lit(1))
-        count = F.when(n > 64, F.lit(0).cast("bigint")).otherwise(
-            F.call_function("shiftleft", F.min_by(F.col("a"), order).cast("bigint"),
-                            (n - 1).cast("int")))
-    else:
-        count = F.sum("a")
-    keyed_windows = third.groupBy(F.window("ts", fish.WINDOW).alias("w"), "name").agg(
-        count.alias("count"), state.alias("state"))
-    cascade = keyed_windows.groupBy(F.window(F.window_time("w"), fish.WINDOW).alias("w2")).agg(
-        F.sum("count").alias("count"), F.min(F.struct("name", "state")).alias("_first"))
-    return cascade.select(F.col("w2.start").alias("window_start"),
-                          F.col("w2.end").alias("window_end"), F.col("_first.name").alias("name"),
-                          "count", F.col("_first.state").alias("state"))
+    # Smallest name first, then its last row: negated order columns turn the latest to the front.
+    front = F.struct("name", *[(-c).alias(f"o{i}") for i, c in enumerate(fish.merged_order())])
+    first = F.min_by(fish_state(F.col("name"), F.col("a"), F.col("b")), front)
+    out = window_aggregate(third, [], "ts", fish.WINDOW, [
+        F.min("name").alias("name"), F.sum("a").alias("count"), first.alias("state")])
+    return out.select("window_start", "window_end", "name", "count", "state")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_time(df: DataFrame, ts: str | None = None, delay: str = "0 seconds",
-              out: str = "ts") -> DataFrame:
+def with_time(df: DataFrame, delay: str, ts: str | None = None, out: str = "ts") -> DataFrame:
     """Give a stream a time column and a watermark.
 
     With `ts` None the time is the processing time (`current_timestamp()` when the row is

@@ -1,6 +1,7 @@
 """User hooks, grouped sums and the counting source."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shoal.operators.aggregate import grouped_sum
@@ -82,23 +83,45 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [(1, 0.5), (2, 0.25)]
 
 
-def test_line_formats_and_append_once(spark, tmp_path):
-    from shoal.sources.files import format_lines, idempotent_batch_writer, write_lines
+def test_line_formats(spark, tmp_path):
+    from shoal.sources.files import format_lines, write_lines
     from shoal.streaming.jobs import record_lines, sink_result_lines
-    from shoal.streaming.run import append_once_sink, line_sink
     df = spark.createDataFrame([("2 3 4 ", "cod", 5, 100)], "text string, name string, a long, b long")
     assert format_lines(df, "sink result: %s", "text").first().value == "sink result: 2 3 4 "
-    assert line_sink("%s, %d", "name", "a")(df).first().value == "cod, 5"
+    assert sink_result_lines(df, "name", "a").first().value == "sink result: cod: 5"
     assert record_lines(df, "name", "a", "b").first().value == "cod, 5, 100"
     assert sink_result_lines(df, "text").first().value == "sink result: 2 3 4 "
     write_lines(format_lines(df, "%s", "name"), str(tmp_path / "lines"))
     assert spark.read.text(str(tmp_path / "lines")).first().value == "cod"
 
-    written = []
-    for make in (append_once_sink, idempotent_batch_writer):
-        written.clear()
-        sink = make(lambda batch, batch_id: written.append(batch_id),
-                    lambda batch_id: batch_id in written)
-        for batch_id in (0, 1, 1, 2):
-            sink(df, batch_id)
-        assert written == [0, 1, 2]
+
+def test_batches_reach_a_database_table_once(spark, tmp_path, monkeypatch):
+    """A file database stands in for the real one; Spark's write to it is replaced."""
+    import sqlite3
+    from shoal.sources import files
+    path = str(tmp_path / "words.db")
+    with sqlite3.connect(path) as db:
+        db.execute("CREATE TABLE words (word TEXT, count INT)")
+        db.execute("CREATE TABLE words_batches (batch_id INT)")
+
+    def stage(batch, url, table, properties, mode):
+        with sqlite3.connect(path) as db:
+            db.execute(f"DROP TABLE IF EXISTS {table}")
+            db.execute(f"CREATE TABLE {table} (word TEXT, count INT)")
+            db.executemany(f"INSERT INTO {table} VALUES (?, ?)", [tuple(r) for r in batch.collect()])
+
+    class Breaking(sqlite3.Connection):
+        """Fails where the batch is recorded, after its rows were moved."""
+        def commit(self):
+            raise OSError("made up")
+
+    monkeypatch.setattr(files, "write_jdbc", stage)
+    df = spark.createDataFrame([("cod", 5), ("eel", 1)], "word string, count long")
+    broken = files.jdbc_batch_sink(lambda: sqlite3.connect(path, factory=Breaking), "", "words")
+    with pytest.raises(OSError):
+        broken(df, 0)
+    sink = files.jdbc_batch_sink(lambda: sqlite3.connect(path), "", "words")
+    for batch_id in (0, 0, 1, 1):
+        sink(df, batch_id)
+    with sqlite3.connect(path) as db:
+        assert db.execute("SELECT word, sum(count) FROM words GROUP BY word").fetchall() == [("cod", 10), ("eel", 2)]

@@ -28,7 +28,8 @@ JVM_ONLY = [
     topics.topic_record_scan, topics.partition_fetch, topics.topic_publish,
     topics.partition_placement_audit, topics.name_string_hash,
     topics.topic_consumer_positions, topics.topic_partition_window_counts,
-    topics.topic_duplicate_deliveries,
+    topics.topic_duplicate_deliveries, topics.topic_latest_values, fish.fish_delay_profile,
+    fish.fish_validation_quarantine, fish.multi_stream_printed_results,
 ]
 
 

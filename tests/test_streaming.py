@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shoal.plans import fish, markers, words
 from shoal.sources.files import read_line_stream
 from shoal.streaming import jobs
-from shoal.streaming.run import read_upserted, run_resumable, upsert_sink
+from shoal.streaming.run import run_resumable
 from shoal.streaming.state import stream_split_on_marker
+from shoal.streaming.tables import keyed_table_sink, new_rows_sink, read_keyed_table, read_new_rows
 
 UTC = dt.timezone.utc
 
@@ -27,6 +28,10 @@ def _write_chunks(table: pa.Table, folder: str, bounds, column: str, start: int
         pq.write_table(table.filter(mask), os.path.join(folder, f"part-{start + i:04d}.parquet"))
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def _drain(df, out, ckpt, mode="append", sink="parquet"):
     q = run_resumable(df, ckpt, sink=sink, path=out if isinstance(sink, str) else None,
                       output_mode=mode, trigger={"availableNow": True})
@@ -94,20 +99,20 @@ def test_staged_fish_branches_equal_batch(spark, tiny, tmp_path):
     for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
         _write_chunks(lines, lines_dir, bounds, "ts", start)
         _write_chunks(msgs, msgs_dir, bounds, "timestamp", start)
-        _drain(jobs.stage_routed_fish(spark, lines_dir, msgs_dir), staged, ckpt)
+        _drain(jobs.stage_routed_fish(spark, lines_dir, msgs_dir), staged, ckpt,
+               sink=jobs.routed_sink(staged))
         # The fold reads each staged time slice as one micro-batch, so arrival is in order
         # and its state carries across the restart.
-        _drain(jobs.third_route_fold_stream(read_line_stream(spark, staged, jobs.ROUTED_SCHEMA)),
+        _drain(jobs.third_route_fold_stream(read_new_rows(spark, staged, jobs.ROUTED_SCHEMA)),
                fold_out, fold_ckpt)
         for name, branch in (("max", jobs.second_route_max_stream),
                              ("max_by", jobs.third_route_max_by_stream)):
-            _drain(branch(read_line_stream(spark, staged, jobs.ROUTED_SCHEMA)),
+            _drain(branch(read_new_rows(spark, staged, jobs.ROUTED_SCHEMA)),
                    str(tmp_path / name), str(tmp_path / f"ckpt_{name}"))
-    got = sorted(tuple(r) for r in spark.read.parquet(staged).collect())
-    assert got == sorted(tuple(r) for r in fish.multi_stream_routes(spark, tiny).collect())
+    assert _rows(spark.read.parquet(staged).drop("batch")) == _rows(fish.multi_stream_routes(spark, tiny))
 
-    # Windowed counts: the stream emits each window once the watermark passes its end.
-    q = _drain(jobs.fish_window_count_stream(jobs.staged_fish(spark, staged)),
+    # With a delay, the stream emits each window once, when the watermark passes its end.
+    q = _drain(jobs.fish_window_count_stream(jobs.staged_fish(spark, staged, "10 minutes")),
                str(tmp_path / "counts"), str(tmp_path / "ckpt_counts"))
     watermark = q.lastProgress["eventTime"].get("watermark")
     closed = fish.fish_window_count(spark, tiny).filter(
@@ -131,92 +136,119 @@ def test_word_totals_upserted(spark, tiny, tmp_path):
     half = ids[len(ids) // 2]
     _write_chunks(table, src, [(ids[0], half)], "line_id")
     stream = jobs.word_total_stream(jobs.text_line_stream(spark, src))
-    _drain(stream, out, ckpt, mode="update", sink=upsert_sink(out))
+    _drain(stream, out, ckpt, mode="update", sink=keyed_table_sink(out, ["word"]))
     _write_chunks(table, src, [(half, ids[-1] + 1)], "line_id", start=1)
-    _drain(stream, out, ckpt, mode="update", sink=upsert_sink(out))
-    got = sorted(tuple(r) for r in read_upserted(spark, out, ["word"]).collect())
-    assert got == sorted(tuple(r) for r in words.stream_word_totals(spark, tiny).collect())
+    _drain(stream, out, ckpt, mode="update", sink=keyed_table_sink(out, ["word"]))
+    assert _rows(read_keyed_table(spark, out)) == _rows(words.stream_word_totals(spark, tiny))
 
 
 def _closed(batch_df, watermark):
     return batch_df.filter(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
 
 
-def test_message_and_sequence_counts_stream_equal_batch(spark, tiny, tmp_path):
+def _late_halves(table, column, folder):
+    """Two files, the newer half of the rows first: all others then arrive late."""
+    lo, hi = pc.min(table.column(column)).as_py(), pc.max(table.column(column)).as_py()
+    mid, end = lo + (hi - lo) / 2, hi + dt.timedelta(seconds=1)
+    for start, bounds in ((0, (mid, end)), (1, (lo, mid))):
+        _write_chunks(table, folder, [bounds], column, start)
+        yield
+
+
+def test_counts_keep_rows_that_come_half_the_feed_late(spark, tiny, tmp_path):
     from shoal.plans import sequence, topics
-    msgs = pq.read_table(f"{tiny}/topic_messages.parquet")
-    events = pq.read_table(f"{tiny}/generated_events.parquet")
-    for name, table, col, stream_fn, batch_df in (
-            ("msgs", msgs, "timestamp",
-             lambda d: jobs.message_count_stream(jobs.topic_rows(spark, d)),
-             topics.message_counts(spark, tiny)),
-            ("events", events, "ts",
-             lambda d: jobs.sequence_count_stream(read_line_stream(spark, d,
-                                                                   jobs.GENERATED_SCHEMA)),
-             sequence.sequence_window_counts(spark, tiny))):
-        lo, hi = pc.min(table.column(col)).as_py(), pc.max(table.column(col)).as_py()
-        mid, end = lo + (hi - lo) / 2, hi + dt.timedelta(seconds=1)
-        src, out, ckpt = (str(tmp_path / f"{name}_{d}") for d in ("in", "out", "ckpt"))
-        for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
-            _write_chunks(table, src, bounds, col, start)
-            q = _drain(stream_fn(src), out, ckpt)
-        watermark = q.lastProgress["eventTime"].get("watermark")
-        got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-        assert got and got == sorted(tuple(r) for r in _closed(batch_df, watermark).collect())
-
-
-def test_whole_multi_stream_job_runs(spark, tiny, tmp_path):
-    lines = pq.read_table(f"{tiny}/fish_lines.parquet")
-    msgs = pq.read_table(f"{tiny}/topic_messages.parquet")
-    os.makedirs(tmp_path / "lines")
-    os.makedirs(tmp_path / "msgs")
-    pq.write_table(lines, str(tmp_path / "lines" / "part-0.parquet"))
-    pq.write_table(msgs, str(tmp_path / "msgs" / "part-0.parquet"))
-    queries = jobs.run_multi_stream(spark, str(tmp_path / "lines"), str(tmp_path / "msgs"),
-                                    str(tmp_path / "out"), str(tmp_path / "ckpt"),
-                                    trigger={"availableNow": True})
-    for q in queries.values():
-        q.awaitTermination()
-    out = tmp_path / "out"
-    staged = sorted(tuple(r) for r in spark.read.parquet(str(out / "staged")).collect())
-    assert staged == sorted(tuple(r) for r in fish.multi_stream_routes(spark, tiny).collect())
-    lines_out = spark.read.parquet(str(out / "fish_state_lines"))
-    assert lines_out.count() == fish.fish_state_lines(spark, tiny).count()
-    pairs = spark.read.parquet(str(out / "dozens_window_join"))
-    closed = spark.read.parquet(str(out / "third_route_window_reduce"))
-    assert pairs.count() > 0 and closed.count() > 0
+    cases = [
+        ("topic_messages", "timestamp", jobs.TOPIC_SCHEMA, jobs.message_sink, jobs.message_count_stream,
+         ["message", "window_start"], topics.message_counts),
+        ("generated_events", "ts", jobs.GENERATED_SCHEMA, jobs.label_sink, jobs.sequence_count_stream,
+         ["key", "window_start"], None)]
+    for name, column, schema, store, count, keys, batch in cases:
+        src, stored, out = (str(tmp_path / f"{name}_{d}") for d in ("in", "stored", "out"))
+        for _ in _late_halves(pq.read_table(f"{tiny}/{name}.parquet"), column, src):
+            _drain(read_line_stream(spark, src, schema), None, f"{stored}_ckpt", sink=store(stored))
+            _drain(count(read_new_rows(spark, stored, schema)), None, f"{out}_ckpt", "update",
+                   keyed_table_sink(out, keys))
+        got = read_keyed_table(spark, out)
+        if batch:
+            assert _rows(got) == _rows(batch(spark, tiny))
+        else:  # of a label sent twice, the first arrival counts, which here is another row
+            assert got.agg(F.sum("count")).first()[0] == \
+                spark.read.parquet(f"{tiny}/{name}.parquet").select("label").distinct().count()
+
+
+def test_whole_multi_stream_job_equals_batch(spark, tiny, tmp_path):
+    lines_dir, msgs_dir = str(tmp_path / "lines"), str(tmp_path / "msgs")
+    out = str(tmp_path / "out")
+    halves = zip(_late_halves(pq.read_table(f"{tiny}/fish_lines.parquet"), "ts", lines_dir),
+                 _late_halves(pq.read_table(f"{tiny}/topic_messages.parquet"), "timestamp", msgs_dir))
+    for _ in halves:
+        queries = jobs.run_multi_stream(spark, lines_dir, msgs_dir, out, str(tmp_path / "ckpt"),
+                                        trigger={"availableNow": True})
+        for q in queries.values():
+            q.awaitTermination()
+    staged = spark.read.parquet(f"{out}/staged").drop("batch")
+    assert _rows(staged) == _rows(fish.multi_stream_routes(spark, tiny))
+    for name in ("first_route_window_sum", "fish_window_count", "fish_window_sum",
+                 "third_route_window_reduce", "third_route_window_cascade", "second_route_latest_max",
+                 "third_route_latest_fold", "third_route_latest_max_by"):
+        assert _rows(read_keyed_table(spark, f"{out}/{name}").drop("key")) == \
+            _rows(getattr(fish, name)(spark, tiny)), name
+    for name in ("dozens_window_join", "fish_state_lines"):
+        assert _rows(spark.read.parquet(f"{out}/{name}")) == _rows(getattr(fish, name)(spark, tiny)), name
+    ids = ["input", "partition", "position"]
+    for name in ("second_route_running_max", "third_route_running_max", "third_route_running_fold",
+                 "third_route_running_max_by"):  # values follow the order of arrival, rows are the same
+        assert _rows(spark.read.parquet(f"{out}/{name}").select(*ids)) == \
+            _rows(getattr(fish, name)(spark, tiny).select(*ids)), name
 
 
 def test_word_window_and_topic_record_streams(spark, tiny, tmp_path):
     from shoal.plans import topics
-    text = pq.read_table(f"{tiny}/text_lines.parquet")
-    lo, hi = pc.min(text.column("ts")).as_py(), pc.max(text.column("ts")).as_py()
-    mid, end = lo + (hi - lo) / 2, hi + dt.timedelta(seconds=1)
-    src = str(tmp_path / "text")
-    out, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt_windows")
-    pairs_out, pairs_ckpt = str(tmp_path / "pairs"), str(tmp_path / "ckpt_pairs")
-    for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
-        _write_chunks(text, src, bounds, "ts", start)
-        q = _drain(jobs.word_window_stream(jobs.text_line_stream(spark, src)), out, ckpt)
+    src, out, pairs_out = (str(tmp_path / d) for d in ("text", "windows", "pairs"))
+    for _ in _late_halves(pq.read_table(f"{tiny}/text_lines.parquet"), "ts", src):
+        _drain(jobs.word_window_stream(jobs.text_line_stream(spark, src)), None, f"{out}_ckpt", "update",
+               keyed_table_sink(out, ["window_start", "word"]))
         _drain(jobs.word_pair_stream(jobs.text_line_stream(spark, src)).select("value"),
-               pairs_out, pairs_ckpt, sink="text")
-    watermark = q.lastProgress["eventTime"].get("watermark")
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    want = _closed(words.stream_word_window_counts(spark, tiny), watermark)
-    assert got and got == sorted(tuple(r) for r in want.collect())
-    printed = spark.read.text(pairs_out)
-    assert printed.count() == words.stream_word_pairs(spark, tiny).count()
-    assert printed.filter(~F.col("value").endswith(",1)")).count() == 0
-
-    msgs = pq.read_table(f"{tiny}/topic_messages.parquet")
-    msg_dir = str(tmp_path / "msgs")
-    os.makedirs(msg_dir)
-    pq.write_table(msgs, os.path.join(msg_dir, "part-0.parquet"))
-    rec_out = str(tmp_path / "records")
-    _drain(jobs.topic_record_stream(jobs.topic_rows(spark, msg_dir)), rec_out,
-           str(tmp_path / "ckpt_records"))
-    got = sorted(tuple(r) for r in spark.read.parquet(rec_out).collect())
-    assert got == sorted(tuple(r) for r in topics.topic_record_scan(spark, tiny).collect())
+               pairs_out, f"{pairs_out}_ckpt", sink="text")
+    assert _rows(read_keyed_table(spark, out)) == _rows(words.stream_word_window_counts(spark, tiny))
+    pairs = words.stream_word_pairs(spark, tiny)
+    assert _rows(spark.read.text(pairs_out)) == _rows(pairs.select(F.format_string("(%s,1)", "word")))
+
+    msg_dir, rec_out = str(tmp_path / "msgs"), str(tmp_path / "records")
+    for _ in _late_halves(pq.read_table(f"{tiny}/topic_messages.parquet"), "timestamp", msg_dir):
+        _drain(jobs.topic_record_stream(jobs.topic_rows(spark, msg_dir)), None, f"{rec_out}_ckpt",
+               sink=jobs.message_sink(rec_out))
+    assert _rows(spark.read.parquet(rec_out).drop("batch")) == _rows(topics.topic_record_scan(spark, tiny))
+
+
+def test_stored_tables_survive_repeated_batches(spark, tmp_path):
+    rows = lambda data: spark.createDataFrame(data, "k string, n long")
+    out = str(tmp_path / "new")
+    sink = new_rows_sink(out, ["k", "n"], near="n")
+    for batch_id, data in ((0, [("a", 1), ("a", 1)]), (1, [("a", 1), ("b", 7)]), (1, [("b", 7)])):
+        sink(rows(data), batch_id)
+    assert _rows(spark.read.parquet(out).drop("batch")) == [("a", 1), ("b", 7)]
+    out = str(tmp_path / "keyed")
+    sink = keyed_table_sink(out, ["k"], buckets=3)
+    for batch_id, data in ((0, [(c, 0) for c in "abcdefg"] + [(None, 1)]), (1, [("a", 5), (None, 2)]),
+                           (1, [("a", 5), (None, 2)])):
+        sink(rows(data), batch_id)
+    assert _rows(read_keyed_table(spark, out)) == sorted(
+        [("a", 5), (None, 2), *((c, 0) for c in "bcdefg")], key=str)
+
+
+def test_generator_counted_from_its_source(spark, tmp_path):
+    from shoal.sources.sequence import sequence_stream
+    root = str(tmp_path / "out")
+    queries = jobs.run_sequence_counts(spark, sequence_stream(spark, 5, seed=7), root, str(tmp_path / "ckpt"),
+                                       trigger={"processingTime": "1 second"})
+    queries["events"].awaitTermination(6)
+    queries["events"].stop()
+    queries["counts"].processAllAvailable()
+    queries["counts"].stop()
+    stored = spark.read.parquet(f"{root}/events").count()
+    assert stored >= 5
+    assert read_keyed_table(spark, f"{root}/counts").agg(F.sum("count")).first()[0] == stored
 
 
 def test_sequence_source_continues_after_restart(spark, tmp_path):
@@ -260,7 +292,10 @@ def test_sequence_total_across_restart(spark, tiny, tmp_path):
 
     for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
         _write_chunks(events, src, bounds, "ts", start)
-        stream = jobs.sequence_total_stream(read_line_stream(spark, src, jobs.GENERATED_SCHEMA))
+        stored = str(tmp_path / "stored")
+        _drain(read_line_stream(spark, src, jobs.GENERATED_SCHEMA), None, f"{stored}_ckpt",
+               sink=jobs.label_sink(stored))
+        stream = jobs.sequence_total_stream(read_new_rows(spark, stored, jobs.GENERATED_SCHEMA))
         _drain(stream, None, ckpt, mode="complete", sink=keep_latest)
     total = spark.read.parquet(out).first()["total"]
     assert total == len(set(events.column("label").to_pylist()))
@@ -304,7 +339,10 @@ def test_fish_validation_stream_splits_into_two_tables(spark, tiny, tmp_path):
     sink = split_sink(good, bad, quarantine_columns=["input", "partition", "position", "line",
                                                      "reason"])
     stream = jobs.fish_validation_stream(spark, str(lines_dir), str(msgs_dir))
-    _drain(stream, None, str(tmp_path / "ckpt"), sink=sink)
+    stored = str(tmp_path / "stored")
+    _drain(stream, None, str(tmp_path / "c0"), sink=jobs.routed_sink(stored))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
+    _drain(read_new_rows(spark, stored, schema), None, str(tmp_path / "c1"), sink=sink)
     checked = fish.fish_line_validation(spark, tiny)
     assert spark.read.parquet(good).count() == checked.filter("accepted").count()
     assert spark.read.parquet(bad).count() == checked.filter("NOT accepted").count()
@@ -321,22 +359,3 @@ def test_late_fish_count_stream_closed_windows(spark, tiny, tmp_path):
     want = _closed(fish.late_fish_window_counts(spark, tiny, delay_seconds=10**9), watermark)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got and got == sorted(tuple(r) for r in want.collect())
-
-
-def test_cascade_stream_equals_batch_on_closed_windows(spark, tiny, tmp_path):
-    lines, msgs = tmp_path / "lines", tmp_path / "msgs"
-    os.makedirs(lines)
-    os.makedirs(msgs)
-    pq.write_table(pq.read_table(f"{tiny}/fish_lines.parquet"), str(lines / "p.parquet"))
-    pq.write_table(pq.read_table(f"{tiny}/topic_messages.parquet"), str(msgs / "p.parquet"))
-    staged = str(tmp_path / "staged")
-    _drain(jobs.stage_routed_fish(spark, str(lines), str(msgs)), staged, str(tmp_path / "c0"))
-    out = str(tmp_path / "cascade")
-    q = _drain(jobs.third_route_cascade_stream(jobs.staged_fish(spark, staged, "1 minute")), out,
-               str(tmp_path / "c1"))
-    # Every window up to the last one the stream emitted equals the batch cascade.
-    got = spark.read.parquet(out)
-    last = got.agg(F.max("window_end")).first()[0]
-    assert last is not None
-    want = fish.third_route_window_cascade(spark, tiny).filter(F.col("window_end") <= F.lit(last))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
