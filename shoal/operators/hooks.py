@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from shoal.session import ship_code
 
@@ -67,9 +68,12 @@ def stateful_flat_map(df: DataFrame, key: str, order: str, seed: tuple,
 
     On a table each key's rows form one group (`applyInPandas`); on a stream the state lives in
     the state store between micro-batches (`applyInPandasWithState`), so it survives restarts.
+    A key's rows (of a table, or of one micro-batch) are held by one task: this hook is for keys of
+    bounded size. Where the step is a running sum, maximum or the like, `running_aggregates` has no
+    such limit.
     """
     ship_code(df.sparkSession)
-    columns = [f.strip().split(" ")[0] for f in output_schema.split(",")]
+    columns = StructType.fromDDL(output_schema).fieldNames()
 
     def fold(rows: pd.DataFrame, state: tuple) -> tuple[tuple, list]:
         out = []

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC session time (window boundaries are epoch-aligned),
-# adaptive execution (coalescing, skew-join splitting, runtime broadcast of small sides)
+# ANSI mode (sums past 64 bits fail instead of wrapping), adaptive execution (coalescing,
+# skew-join splitting, runtime broadcast of small sides)
 # and the RocksDB state store, which list state in streaming needs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

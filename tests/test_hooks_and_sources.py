@@ -125,3 +125,20 @@ def test_batches_reach_a_database_table_once(spark, tmp_path, monkeypatch):
         sink(df, batch_id)
     with sqlite3.connect(path) as db:
         assert db.execute("SELECT word, sum(count) FROM words GROUP BY word").fetchall() == [("cod", 10), ("eel", 2)]
+
+
+def test_stateful_flat_map_with_structured_output_on_table_and_stream(spark, tmp_path):
+    from decimal import Decimal
+    from shoal.streaming.run import run_resumable
+    step = lambda state, row: ((state[0] + 1,), [(row["k"], Decimal(row["v"]) / 4, {"n": state[0] + 1})])
+    schema = "k string, quarter decimal(10,2), at struct<n:int>"
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, 7), ("b", 3, 1)], "k string, seq long, v long")
+    want = [("a", Decimal("1.25"), (1,)), ("a", Decimal("1.75"), (2,)), ("b", Decimal("0.25"), (1,))]
+    got = stateful_flat_map(df, "k", "seq", (0,), step, schema, "n long")
+    assert sorted(map(tuple, got.collect())) == want
+    df.write.parquet(str(tmp_path / "in"))
+    stream = stateful_flat_map(spark.readStream.schema(df.schema).parquet(str(tmp_path / "in")), "k", "seq",
+                               (0,), step, schema, "n long")
+    run_resumable(stream, str(tmp_path / "ckpt"), path=str(tmp_path / "out"),
+                  trigger={"availableNow": True}).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect())) == want
