@@ -59,7 +59,7 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics get evened-out shares of tokens."""
     rows = docs.select("doc_id", "text", "source", "lang", mixing.topic(F.col("text")).alias("topic"),
                        F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
-    drawn = mixing.sample_to_weights(rows, mixing.POWERS)
+    drawn = mixing.sample_to_weights(rows, mixing.POWERS, kept=mixing.KEPT)
     return drawn.select("text", "others.*").select(*docs.columns)
 
 

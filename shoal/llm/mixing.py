@@ -3,7 +3,8 @@
 Documents fall into cells by the values of all dimensions (source, language, topic). Iterative
 proportional fitting scales the token weight of the cells until the totals of every dimension
 agree with its targets. The ratio of a cell's fitted to its actual tokens is the relative chance
-of its documents. Everything is plain DataFrame code, and only cells take part in the fitting.
+of its documents; cells too small for their weight are kept whole. Everything is plain DataFrame
+code, and only cells take part in the fitting.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ TOPIC_MARKS = {
 }
 # How far the shares of each dimension are evened out: 1 keeps them, 0 makes them equal.
 POWERS = {"source": 0.8, "lang": 0.8, "topic": 0.9}
+RARE = 0.01       # share of the tokens, in the scarcest cells, that does not limit the sample
+KEPT = 0.5        # least share of a corpus's tokens that is drawn
 BROADCAST_CELLS = 50_000
 
 
@@ -77,28 +80,49 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells.select(*targets, "tokens", "weight")
 
 
+def _scale(cells: DataFrame, kept: float) -> float:
+    """The chance of a document per ratio of weight to tokens; chances above 1 count as 1.
+
+    The scarcest cells with up to RARE of the tokens do not lower it, and it is high enough to
+    draw the share `kept` of all tokens.
+    """
+    ratio = F.col("weight") / F.col("tokens")
+    scarce, tokens = cells.agg(F.percentile(ratio, 1 - RARE, F.col("tokens")), F.sum("tokens")).first()
+    if not tokens:
+        return 1.0
+    scale = 1 / scarce
+    while True:  # each step only rises to a scale that the cells used up so far ask for
+        used_up = F.col("weight") * F.lit(scale) >= F.col("tokens")
+        whole, weight = cells.agg(F.sum(F.when(used_up, F.col("tokens"))),
+                                  F.sum(F.when(~used_up, F.col("weight")))).first()
+        wanted = (kept * tokens - (whole or 0)) / weight if weight else 0.0
+        if wanted <= scale * (1 + 1e-9):
+            return scale
+        scale = wanted
+
+
 def sample_to_weights(docs: DataFrame, targets: dict[str, DataFrame] | dict[str, float],
-                      seed: int = 0) -> DataFrame:
+                      seed: int = 0, kept: float = 0.0) -> DataFrame:
     """Draw documents so that their tokens follow the targets; adds `n_tokens` and `chance`.
 
     `docs` has `doc_id`, `text` and a column for each dimension in `targets`. A target is a table
     (`value`, `share`), or a power that evens out the actual shares. The chance of a document is
-    the fitted over the actual weight of its cell, scaled so that the largest is 1: nothing is
-    repeated, and the drawn tokens meet the targets in expectation. The draw is a hash of id and
-    text, so a rerun draws the same rows and repeated rows go or stay together. Rows whose values
-    have no target are not drawn; nulls are a value like any other. Texts without tokens are not
-    drawn either.
+    the fitted over the actual weight of its cell, scaled to draw as much as the targets allow.
+    Nothing is repeated: cells that hold less than their weight asks for are kept whole. These are
+    the scarcest ones, with up to RARE of the tokens, and more only if less than the share `kept`
+    of the tokens were drawn otherwise; apart from them, the drawn tokens meet the targets in
+    expectation. The draw is a hash of id and text, so a rerun draws the same rows and repeated
+    rows go or stay together. Rows whose values have no target are not drawn; nulls are a value
+    like any other. Texts without tokens are not drawn either.
     """
     docs = docs.withColumn("n_tokens", estimated_tokens(F.col("text")))
     cells = docs.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens"))
     cells = Steps(docs.sparkSession).save(cells)
     tables = {d: t if isinstance(t, DataFrame) else tempered(cells, d, t) for d, t in targets.items()}
     cells = rake(cells, tables)
-    ratio = F.col("weight") / F.col("tokens")
-    count, largest = cells.agg(F.count("*"), F.max(ratio)).first()
-    chances = cells.select(*[F.col(d).alias(f"cell {d}") for d in targets],
-                           (ratio / F.lit(largest or 1.0)).alias("chance"))
-    if count <= BROADCAST_CELLS:  # else Spark shuffles both sides
+    chance = F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * F.lit(_scale(cells, kept)))
+    chances = cells.select(*[F.col(d).alias(f"cell {d}") for d in targets], chance.alias("chance"))
+    if cells.count() <= BROADCAST_CELLS:  # else Spark shuffles both sides
         chances = F.broadcast(chances)
     same = reduce(lambda a, b: a & b,
                   [F.col(d).eqNullSafe(F.col(f"cell {d}")) for d in targets])
@@ -111,4 +135,4 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A sample of the corpus with evened-out shares of sources, languages and topics."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     docs = docs.select("doc_id", "text", "source", "lang", topic(F.col("text")).alias("topic"))
-    return sample_to_weights(docs, POWERS).drop("text")
+    return sample_to_weights(docs, POWERS, kept=KEPT).drop("text")

@@ -44,6 +44,21 @@ def test_drawn_tokens_follow_the_targets(spark):
     assert drawn.select("doc_id").distinct().count() == drawn.count() > 10_000
 
 
+def test_rare_cells_do_not_shrink_the_sample(spark):
+    # Texts made up for the test; all sources but `a` and `b` are scarce.
+    rows = [(k, "word " * 20, "ab"[k % 3 == 0]) for k in range(20_000)]
+    rows += [(-k, "one rare text " * 10, f"s{k}") for k in range(1, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    before = sample_to_weights(docs.filter("doc_id >= 0"), {"source": 0.8}).count()
+    drawn = sample_to_weights(docs.filter("doc_id >= -1"), {"source": 0.8}).cache()
+    assert drawn.count() == pytest.approx(before, rel=0.02)
+    assert drawn.filter("source = 's1'").count() == 1 and drawn.filter("chance > 1").count() == 0
+    drawn = sample_to_weights(docs, {"source": 0.8}, kept=0.7).cache()
+    assert drawn.agg(F.sum("n_tokens")).first()[0] == pytest.approx(
+        0.7 * sample_to_weights(docs, {"source": 1.0}).agg(F.sum("n_tokens")).first()[0], rel=0.03)
+    assert drawn.filter("doc_id < 0").count() == 999
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", "x"), (2, "", "a", "x"), (3, "text", "a", "x"), (3, "text", "a", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
