@@ -23,6 +23,9 @@ from shoal.session import ship_code
 
 UNKNOWN = "und"
 ORDER = 3
+HELD_OUT = 0.2       # share of the sampled texts that sets the limits instead of being counted
+RANGE_TEXTS = 100    # texts of a language that set the limit of one range of lengths
+USUAL = 0.95         # share of them that the limit is drawn from; the rest may be mislabelled
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 _CODE = np.uint64(16)        # bits of a character in an n-gram
 _CHUNK = 1 << 18             # characters scored at once
@@ -81,19 +84,40 @@ class Level:
         return self.hashes[at] == hashes, at
 
 
+@dataclass
+class Limits:
+    """The highest cross-entropy of texts in one language, by ranges of length."""
+
+    starts: np.ndarray    # the shortest text of each range, ascending
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, entropy: np.ndarray, chars: np.ndarray, slack: float) -> Limits:
+        """`slack` times what the USUAL share of the texts in each range needs."""
+        order = np.argsort(chars, kind="stable")
+        ranges = np.array_split(order, max(1, len(order) // RANGE_TEXTS))
+        usual = [np.quantile(entropy[part], USUAL, method="lower") for part in ranges]
+        return cls(chars[[part[0] for part in ranges]], slack * np.array(usual))
+
+    def at(self, chars: int) -> float:
+        """The limit for a text of this length, with three standard errors of its mean cost."""
+        found = max(0, np.searchsorted(self.starts, chars, side="right") - 1)
+        # The costs of single characters spread about as far as their mean.
+        return self.highest[found] * (1 + 3 / np.sqrt(max(chars, 1)))
+
+
 @dataclass
 class LanguageModel:
     """Smoothed character models of all languages.
 
-    A text of n characters is accepted up to a cross-entropy of `limit + spread / sqrt(n)`.
+    `limits` has one Limits per language, up to which a text in it is accepted.
     """
 
     languages: list[str]
     grams: list[Level]       # by n - 1: log probability of the last character
     contexts: list[Level]    # by n - 1: log weight of the shorter model after this context
     floor: float             # log probability of a character that no language has
-    limit: np.ndarray | None = None
-    spread: np.ndarray | None = None
+    limits: list[Limits] | None = None
     sharpness: float = 1.0
 
     def cost(self, codes: np.ndarray) -> np.ndarray:
@@ -157,7 +181,7 @@ class LanguageModel:
         odds = np.exp(-self.sharpness * (entropy - least[:, None])).sum(axis=1)
         blank = chars == 0
         names = [UNKNOWN if b else self.languages[k] for b, k in zip(blank, best)]
-        most = self.limit[best] + self.spread[best] / np.sqrt(np.maximum(chars, 1))
+        most = np.array([self.limits[k].at(n) for k, n in zip(best, chars)])
         accepted = ~blank & (least <= most)
         return names, np.where(blank, 0.0, 1 / odds), np.where(blank, 0.0, least), accepted
 
@@ -234,20 +258,25 @@ def train(labelled: DataFrame, per_language: int = 2000, order: int = ORDER,
           slack: float = 2.0) -> LanguageModel:
     """Learn the models from `labelled` rows (`doc_id`, `lang`, `text`).
 
-    About `per_language` documents of each language are used, chosen by a hash of their id;
-    languages with fewer use them all. The same documents calibrate the scores and the limit up
-    to which a text is accepted: `slack` times their mean cross-entropy, and as much more as
-    any of them needs for its length, times `slack`. Rows without text or language teach nothing.
+    About `per_language` documents of each language are counted, chosen by a hash of their id;
+    languages with fewer use them all. Others, kept out of the counts, calibrate the scores and the
+    limit up to which a text is accepted: `slack` times the cross-entropy that nearly all texts of
+    about its length stay below, so single odd texts do not lift it. A language with too few
+    texts to spare any is calibrated on the counted ones. Rows without text or language teach
+    nothing.
     """
     rows = labelled.select("doc_id", "lang", "text").filter("lang IS NOT NULL AND text != ''")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         raise ValueError("no labelled text to learn languages from")
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                           for x in (lang, min(1.0, per_language / n))])
+                           for x in (lang, min(1.0, per_language / (1 - HELD_OUT) / n))])
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = rows.filter(draw < share[F.col("lang")])
-    table = (sample.mapInArrow(partial(_count, order=order), "lang string, gram long, n long")
+    spare = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("limits")), F.lit(1_000)) < 1_000 * HELD_OUT
+    few = F.col("lang").isin([lang for lang, n in sizes.items() if n * HELD_OUT < RANGE_TEXTS])
+    spare = F.coalesce(spare, F.lit(False))
+    table = (sample.filter(few | ~spare).mapInArrow(partial(_count, order=order), "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     counts = {}
     for lang, part in table.groupby("lang"):
@@ -258,17 +287,15 @@ def train(labelled: DataFrame, per_language: int = 2000, order: int = ORDER,
     if not counts:
         raise ValueError("no labelled text to learn languages from")
     model = smoothed(counts, order)
-    seen = sample.mapInArrow(partial(_entropies, model=model),
+    seen = sample.filter(few | spare).mapInArrow(partial(_entropies, model=model),
                              "lang string, entropy array<double>, chars long").toPandas()
     seen = seen[seen.chars > 0]
     entropy = np.stack(seen.entropy)
     true = np.array([model.languages.index(x) for x in seen.lang])
     own = entropy[np.arange(len(true)), true]
-    # Short texts stray further from the mean, by the square root of their length.
-    mean = np.bincount(true, own) / np.bincount(true)
-    stray = (own - mean[true]) * np.sqrt(seen.chars.to_numpy())
-    model.limit = slack * mean
-    model.spread = slack * np.array([stray[true == k].max() for k in range(len(mean))])
+    chars = seen.chars.to_numpy()
+    model.limits = [Limits.of(own[true == k], chars[true == k], slack)
+                    for k in range(len(model.languages))]
 
     def loss(sharpness: float) -> float:
         odds = np.exp(np.clip(-sharpness * (entropy - own[:, None]), -50, 50)).sum(axis=1)
