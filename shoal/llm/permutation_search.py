@@ -41,7 +41,7 @@ def _nearest(ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, others
         for at, p in enumerate(asked):
             part = slice(starts[p], starts[p + 1])
             gain[member[part]] += places - np.maximum(place[part], at)
-        ranked = np.argpartition(-gain, take - 1)[:take]
+        ranked = np.lexsort([other_ids, -gain])[:take]  # equal vectors tie, and the smaller ids count
         ranked = ranked[other_ids[ranked] != ids[q]]
         far = np.sqrt(((others[ranked] - queries[q]) ** 2).sum(axis=1))
         best = np.lexsort([other_ids[ranked], far])[:k]

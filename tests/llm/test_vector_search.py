@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoal.llm import vector_blocks
 from shoal.llm.exact_search import highest_products, top_embeddings
-from shoal.llm.permutation_search import near_embeddings, nearest_neighbours
+from shoal.llm.permutation_search import _nearest, near_embeddings, nearest_neighbours
 from shoal.llm.vector_blocks import usable_vectors
 
 
@@ -57,6 +57,17 @@ def test_recall_on_real_vectors(spark, data_root):
     assert hits / asked >= 0.9
 
 
+def test_recall_among_many_equal_vectors():
+    rng = np.random.default_rng(1)
+    x, ids = rng.normal(size=(2048, 64)), rng.permutation(2048)
+    same = np.arange(2048) % 3 == 0
+    x[same] = x[0]
+    asked = np.nonzero(same)[0][:50]
+    rows, found, _ = _nearest(ids[asked], x[asked], ids, x, x[rng.permutation(2048)[:256]], 10)
+    for row, q in enumerate(asked):
+        assert ids[found[rows == row]].tolist() == sorted(set(ids[same]) - {ids[q]})[:10]
+
+
 def test_ties_odd_vectors_and_few_rows(spark):
     # Vectors made up for the test: many equal ones, two lengths, and unusable ones.
     rng = random.Random(1)
