@@ -3,6 +3,7 @@
 It closes what pages leave open (paragraphs, list items, table cells), skips comments and raw
 content such as scripts, and marks elements that frame a page: menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments, by their element name or by their class, id and role.
+A class such as `has-sidebar` can also describe a wrapper of the whole page, which frames nothing.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ class Element:
     token: int
     part: int      # FRAME, PLAIN or MAIN
     parent: Element | None
+    named: bool = False    # a frame by its class, id or role alone
 
 
 @dataclass(slots=True)
@@ -67,21 +69,60 @@ class Block:
     element: Element
 
 
-def _opened(name: str, attributes: str, parent: Element | None) -> Element:
+def _opened(name: str, attributes: str, parent: Element | None, wrappers: set[int]) -> Element:
     part = parent.part if parent else PLAIN
     names = ""
+    named = hidden = False
     if attributes:
         found = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)]
         names = " ".join(value for kind, value in found if kind != "id")
         words = {w.lower() for _, value in found for w in _WORDS.findall(value)}
-        if name not in UNNAMED and words & FRAME_WORDS or _HIDDEN.search(attributes):
-            part = FRAME
-    if name in FRAME_ELEMENTS:
+        named = name not in UNNAMED and bool(words & FRAME_WORDS)
+        hidden = bool(_HIDDEN.search(attributes))
+    token = xxhash.xxh3_64_intdigest(f"{name} {names}", parent.token if parent else 0)
+    fixed = hidden or name in FRAME_ELEMENTS
+    if fixed or named and token not in wrappers:
         part = FRAME
     elif name in MAIN_ELEMENTS and part != FRAME:
         part = MAIN
-    seed = parent.token if parent else 0
-    return Element(name, xxhash.xxh3_64_intdigest(f"{name} {names}", seed), part, parent)
+    return Element(name, token, part, parent, named and not fixed)
+
+
+def _frames(element: Element | None) -> list[int] | None:
+    """The elements around this one that are frames by name alone; None if another frame is."""
+    found = []
+    while element is not None and element.part == FRAME:
+        if element.named and element.name not in INLINE:
+            found.append(element.token)
+        elif element.named or element.parent is None or element.parent.part != FRAME or element.name in FRAME_ELEMENTS:
+            return None
+        element = element.parent
+    return found
+
+
+def _wrappers(items: list[Block | Element]) -> set[int]:
+    """Named frames around the page's main element, or without one, around most of its unlinked text.
+
+    The main element is the article or main with the fewest frames around it, the first of these:
+    reader comments and teasers can be articles too.
+    """
+    if not any(isinstance(item, Element) and item.named for item in items):
+        return set()
+    main: list[int] | None = None
+    held: dict[int, int] = {}
+    total = 0
+    for item in items:
+        if isinstance(item, Element):
+            if item.name in MAIN_ELEMENTS and (around := _frames(item)) is not None:
+                main = around if main is None or len(around) < len(main) else main
+        elif (around := _frames(item.element)) is not None:
+            chars = max(0, len(item.text) - item.linked)
+            total += chars
+            for token in set(around):
+                held[token] = held.get(token, 0) + chars
+    if main is not None:
+        return set(main)
+    return {token for token, chars in held.items() if 2 * chars > total}
 
 
 def _close(top: Element | None, names: tuple[str, ...], within: tuple[str, ...]) -> Element | None:
@@ -101,8 +142,14 @@ def _close_paragraph(top: Element | None) -> Element | None:
     return at.parent if at is not None and at.name == "p" else top
 
 
-def read_blocks(html: str) -> Iterator[Block | Element]:
+def read_blocks(html: str) -> list[Block | Element]:
     """All elements as they open and all blocks of text as they end, in page order."""
+    items = list(_read(html, set()))
+    wrappers = _wrappers(items)
+    return list(_read(html, wrappers)) if wrappers else items
+
+
+def _read(html: str, wrappers: set[int]) -> Iterator[Block | Element]:
     top: Element | None = None
     pieces: list[str] = []
     linked = links = 0
@@ -158,7 +205,7 @@ def read_blocks(html: str) -> Iterator[Block | Element]:
             yield from block()
             links = 0 if name in MAIN_ELEMENTS else links
             top = _close_paragraph(top)
-        element = _opened(name, tag["attributes"] or tag["attributes2"] or "", top)
+        element = _opened(name, tag["attributes"] or tag["attributes2"] or "", top, wrappers)
         if name in INLINE and element.part != (top.part if top else PLAIN):
             yield from block()
         links += name == "a"

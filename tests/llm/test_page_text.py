@@ -35,6 +35,14 @@ def test_page_judged_by_itself():
     assert alone(None) == alone("") == alone("<nav>Home</nav>") == ""
 
 
+def test_wrappers_named_after_their_frames():
+    page = """<div class="page has-sidebar"><div class="sidebar">Aside</div><div class="content-with-sidebar">
+    <{0}><p>One</p></{0}></div><div class="comments"><article>First! And much more than that</article></div></div>"""
+    assert alone(page.format("article")) == alone(page.format("main")) == "One"
+    page = '<div class="with-menu"><p>A long text about fish</p><div class="menu">Home</div></div><p>End</p>'
+    assert alone(page) == "A long text about fish\n\nEnd"
+
+
 def test_template_of_a_host_without_named_parts(spark):
     page = """<html><body><div class="a1"><a href=1>Home {k}</a><a href=2>News</a></div><div class="b2"><p>Text {k}
     of this page</p><p>Same words</p></div><div class="c3">All rights reserved</div></body></html>"""
