@@ -24,11 +24,11 @@ from shoal.session import ship_code
 from shoal.steps import Steps
 
 MIN_PAGES = 5        # distinct pages that must hold a template class
-MIN_SHARE = 0.2      # and their share of the host's pages
+MIN_SHARE = 0.2      # and their share of the pages that hold the element around them
 LINK_SHARE = 0.6     # a slot with more of its text in links is a menu
 
 TOKEN_COLUMNS = ("host string, page long, token long, text boolean, part int, times long, "
-                 "chars long, linked long")
+                 "chars long, linked long, parent long")
 
 
 def _signed(token: int) -> int:
@@ -47,18 +47,19 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found: dict[int, list] = {}
             for item in read_blocks(html):
                 if isinstance(item, Element):
-                    held = found.setdefault(item.token, [False, item.part, 0, 0, 0])
+                    held = found.setdefault(item.token, [False, item.part, 0, 0, 0, item.parent and _signed(item.parent.token)])
                     held[2] += 1
                     continue
                 if held := found.get(item.element.token):
                     held[3] += len(item.text)
                     held[4] += min(item.linked, len(item.text))
                 if item.element.part == PLAIN:
-                    found.setdefault(_text_token(item), [True, PLAIN, 0, 0, 0])[2] += 1
+                    around = _signed(item.element.token)
+                    found.setdefault(_text_token(item), [True, PLAIN, 0, 0, 0, around])[2] += 1
             rows += [(host, page, _signed(token), *held) for token, held in found.items()]
         if rows:
             columns = [pa.array(c) for c in zip(*rows)]
-            columns[4] = columns[4].cast(pa.int32())
+            columns[4], columns[8] = columns[4].cast(pa.int32()), columns[8].cast(pa.int64())
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in TOKEN_COLUMNS.split(", ")])
 
 
@@ -73,15 +74,19 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = tokens.groupBy("host", "token").agg(
         F.max("text").alias("text"), F.max("part").alias("part"), F.count("*").alias("pages"),
         F.max("times").alias("most"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
-        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.max("parent").alias("parent"))
+    tokens = Steps(pages.sparkSession).save(tokens.filter(F.col("pages") >= MIN_PAGES))
     # One row per class of tokens with equal occurrence vectors.
-    token = F.struct("token", "text", "part", "chars", "linked")
-    classes = tokens.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "vector", "pages").agg(
+    token = F.struct("token", "text", "part", "chars", "linked", "parent")
+    classes = tokens.groupBy("host", "vector", "pages").agg(
         F.max("most").alias("most"), F.collect_list(token).alias("tokens"))
     # The root element is on every page, so the largest class counts the host's pages.
     sizes = tokens.groupBy("host").agg(F.max("pages").alias("all"))
-    shared = classes.join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all"))
-    members = shared.select("host", "most", F.inline("tokens"))
+    around = tokens.filter("NOT text").select("host", F.col("token").alias("parent"),
+                                              F.col("pages").alias("around"))
+    members = (classes.select("host", "pages", "most", F.inline("tokens")).join(sizes, "host")
+               .join(around, ["host", "parent"], "left")
+               .filter(F.col("pages") >= MIN_SHARE * F.coalesce("around", "all")))
     once = F.col("most") == 1
     menu = ~F.col("text") & (F.col("part") == PLAIN) & (F.col("linked") > LINK_SHARE * F.col("chars"))
     pick = lambda condition: F.collect_list(F.when(condition, F.col("token")))
@@ -96,13 +101,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, slots: set[int], fixed: set[int], menus: set[int]) -> str:
     """The main text of one page: its blocks in order, with an empty line between them.
 
-    A block belongs to the slot of its nearest element in the template. A page that has none of
+    A block belongs to the slot of its nearest element in the template. Where the page's slots
+    hold articles of its own, only these are main text. A page that has none of
     the host's slots is judged by its own elements: its articles if it has any, or else all that
     does not frame it.
     """
     blocks = [item for item in read_blocks(html or "")
               if isinstance(item, Block) and item.element.part != 0]
     within = [_in_slot(block.element, slots) for block in blocks]
+    articles = [main and block.element.part == MAIN for block, main in zip(blocks, within)]
+    if any(articles):
+        within = articles
     if not any(within):
         wanted = max((block.element.part for block in blocks), default=PLAIN)
         within = [block.element.part == wanted for block in blocks]

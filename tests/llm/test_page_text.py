@@ -58,6 +58,15 @@ def test_template_of_a_host_without_named_parts(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_articles_of_hosts_with_many_layouts(spark):
+    page = """<html><body class="{0}"><div class="a1">Box {1}</div><article class="{0}"><p>Text {1}</p></article>
+    <div class="c3">Foot {1}</div></body></html>"""
+    rows = [("http://one.org/", page.format(f"post-{k}", k)) for k in range(12)]
+    rows += [("http://two.org/", page.format(f"kind-{k % 10}", k)) for k in range(60)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.text for r in got) == sorted(f"Text {k}" for k in [*range(12), *range(60)])
+
+
 def test_articles_keep_what_pages_share(spark):
     page = "<html><body><nav>Home</nav><article><h1>Same</h1><p>Same text</p><p>{k}</p></article></body></html>"
     pages = spark.createDataFrame([(f"http://a.b/{k}", page.format(k=k % 7)) for k in range(30)],
