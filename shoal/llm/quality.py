@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shoal.llm.splits import held_out
 from shoal.session import ship_code
+from shoal.steps import Steps
 
 # Byte classes whose share of the text is a statistic.
 CLASSES = {
@@ -119,11 +120,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> BoostedTrees:
     """Learn from the texts of `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label` 0 or 1).
 
-    About `max_rows` labels are used, chosen by a hash of their id; all of them if there are
-    fewer. Labels that are null or have no document teach nothing.
+    About `max_rows` labels of these documents are used, chosen by a hash of their id; all of them
+    if there are fewer. Labels that are null or have no document teach nothing.
     """
     ship_code(docs.sparkSession)
     labels = labels.select("doc_id", F.col("label").cast("int")).dropna()
+    labels = Steps(docs.sparkSession).save(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
     share = min(1.0, max_rows / max(1, labels.count()))
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     # The sample has about max_rows narrow rows whatever the input, so it can be broadcast.

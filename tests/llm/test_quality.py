@@ -54,5 +54,8 @@ def test_odd_rows(spark):
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
     assert all((r.score > 0.5) == (r.text == good) for r in got if r.text)
     assert score_quality(docs.limit(0), model).count() == 0
+    others = spark.range(1000, 101_000).selectExpr("id AS doc_id", "1 AS label")
+    model = train(docs, labels.union(others), max_rows=100)
+    assert all((r.score > 0.5) == (r.text == good) for r in score_quality(docs, model).collect() if r.text)
     with pytest.raises(ValueError):
         train(docs, labels.limit(0))
