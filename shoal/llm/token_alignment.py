@@ -12,6 +12,7 @@ of documents that hold the same pair of ids.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoal.session import ship_code
@@ -33,7 +35,8 @@ BATCH_CHARS = 2_000_000    # characters encoded at once
 BLOCK_LINKS = 1_000_000    # links of the documents that are judged at once
 B_IDS = 1 << 32            # a link is the id of A times this, plus the id of B
 
-ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string", "links": "array<long>"}
+ALIGNED = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
+           "groups": pa.string(), "links": pa.list_(pa.int64()), "times": pa.list_(pa.int32())}
 
 
 def align(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
@@ -99,18 +102,23 @@ class Tokens:
 
 
 class ByteLevel:
-    """A byte-level vocabulary, from the content of its JSON file."""
+    """A byte-level vocabulary, from the content of its JSON file. Its merges rank as its ids."""
+
+    # Contractions, then runs of letters, numbers or other marks with a space before, then white space.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, data: bytes):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(data.decode())
-        self.tokenizer.encode_special_tokens = True  # their strings are plain text
-        letters, vocabulary = _byte_letters(), self.tokenizer.get_vocab()
-        parts = {k: bytes(letters[c] for c in token) for token, k in vocabulary.items()}
+        from tiktoken import Encoding
+        held, letters = json.loads(data), _byte_letters()
+        special = {token["content"] for token in held["added_tokens"] if token["special"]}
+        ranks = {bytes(letters[c] for c in token): k for token, k in held["model"]["vocab"].items() if token not in special}
+        # Without special tokens, their strings are plain text.
+        self.encoding = Encoding("byte level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        parts = {k: part for part, k in ranks.items()}
         self.tokens = Tokens([parts.get(k, b"") for k in range(max(parts) + 1)])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
 
 class Pieces:
@@ -135,26 +143,25 @@ def _loaded(kind: type, data: bytes):
 def _aligned(text: str | None, a_ids: list[int], b_ids: list[int], a: Tokens, b: Tokens) -> tuple:
     """The ALIGNED values of one text; zeros and empty values where there is nothing to align."""
     if not text or not a.text(a_ids) == b.text(b_ids) == b" " + text.encode():
-        return 0, 0, 0, "", []
+        return 0, 0, 0, 0, "", [], []
     a_ends, b_ends = a.ends(a_ids), b.ends(b_ids)
     a_names, b_names = [a.names[k] for k in a_ids], [b.names[k] for k in b_ids]
-    groups, a_linked, b_linked = [], [], []
+    groups, a_linked, b_linked = [], [], []   # names of groups, and ids of overlapping tokens
     for i, j, i_end, j_end in align(a_ends, b_ends):
         if a_ends[i] == b_ends[j]:
             groups += map("|".join, zip(a_names[i:i_end], b_names[j:j_end]))
-            a_linked += range(i, i_end)
-            b_linked += range(j, j_end)
+            a_linked += a_ids[i:i_end]
+            b_linked += b_ids[j:j_end]
         else:
             groups.append(",".join(a_names[i:i_end]) + "|" + ",".join(b_names[j:j_end]))
             for x, y in overlaps(a_ends, b_ends, i, j):
-                a_linked.append(x)
-                b_linked.append(y)
-    links = np.array(a_ids)[a_linked] * B_IDS + np.array(b_ids)[b_linked]
-    return len(a_ids), len(b_ids), len(groups), ";".join(groups), links
+                a_linked.append(a_ids[x])
+                b_linked.append(b_ids[y])
+    links, times = np.unique(np.array(a_linked) * B_IDS + np.array(b_linked), return_counts=True)
+    return len(a_ids), len(b_ids), len(groups), len(a_linked), ";".join(groups), links, times
 
 
 def _align(batches: Iterator[pa.RecordBatch], a: bytes, b: bytes) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     a, b = _loaded(ByteLevel, a), _loaded(Pieces, b)
     for batch in batches:
         start = 0
@@ -167,7 +174,7 @@ def _align(batches: Iterator[pa.RecordBatch], a: bytes, b: bytes) -> Iterator[pa
             found = [_aligned(*row, a.tokens, b.tokens) for row in zip(texts, a.encode(filled), b.encode(filled))]
             part = batch.slice(start, len(texts))
             start += len(texts)
-            for name, column, kind in zip(ALIGNED, zip(*found), (pa.int64(),) * 3 + (pa.string(), pa.list_(pa.int64()))):
+            for (name, kind), column in zip(ALIGNED.items(), zip(*found)):
                 part = part.append_column(name, pa.array(column, kind))
             yield part
 
@@ -177,14 +184,15 @@ def align_tokens(df: DataFrame, a: bytes, b: bytes) -> DataFrame:
 
     `a` is the content of a byte-level vocabulary file and `b` that of a piece vocabulary. A space is
     put before the text, as `b` does by itself. Added are the numbers of tokens `n_a` and `n_b`, of
-    groups `n_groups`, `groups` as text in the form `a1,a2|b1;a3|b2,b3`, and `links`, all overlapping
-    pairs as id of A times 2^32 plus id of B. Null and empty texts, and those that a vocabulary does
+    groups `n_groups` and of overlapping pairs of tokens `n_links`, `groups` as text in the form
+    `a1,a2|b1;a3|b2,b3`, and `links`, the different pairs of ids that overlap, each as id of A times
+    2^32 plus id of B, with the number of `times` that they do. Null and empty texts, and those that a vocabulary does
     not give back byte for byte, have zeros and empty values. Columns of these names are replaced.
     """
     ship_code(df.sparkSession)
     df = df.drop(*ALIGNED)
     schema = StructType(list(df.schema))
-    for field in StructType.fromDDL(", ".join(f"{k} {v}" for k, v in ALIGNED.items())):
+    for field in from_arrow_schema(pa.schema(ALIGNED.items())):
         schema = schema.add(field)
     return df.mapInArrow(partial(_align, a=a, b=b), schema)
 
@@ -192,7 +200,7 @@ def align_tokens(df: DataFrame, a: bytes, b: bytes) -> DataFrame:
 def link_counts(aligned: DataFrame) -> DataFrame:
     """For each pair of linked ids, `link`: the `count` of rows that hold it, and whether no pair
     with the same id of A has a higher one (`best`)."""
-    held = aligned.select(F.explode(F.array_distinct("links")).alias("link"))
+    held = aligned.select(F.explode("links").alias("link"))
     counts = held.groupBy("link").agg(F.count("*").alias("count"))
     # One id of A meets at most as many pairs as B has ids.
     own = Window.partitionBy(F.shiftright("link", 32))
@@ -202,19 +210,20 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def _judge(docs: pa.Table, counts: pa.Table) -> pa.Table:
     """Adds up the counts of each document's links, from the counts of all pairs of its block."""
     links = docs.column("links").combine_chunks()
+    times = docs.column("times").combine_chunks().flatten().to_numpy()
     link, count, best = (counts.column(c).to_numpy() for c in ("link", "count", "best"))
     order = np.argsort(link)
     at = order[np.searchsorted(link, links.flatten().to_numpy(), sorter=order)]
     ends = np.append(0, np.cumsum(links.value_lengths().to_numpy()))
-    docs = docs.drop_columns(["links", "_block"])
+    docs = docs.drop_columns(["links", "times", "_block"])
     for name, values in (("n_best", best), ("count_sum", count)):
-        sums = np.append(0, np.cumsum(values[at].astype(np.int64)))[ends]
+        sums = np.append(0, np.cumsum(values[at] * times.astype(np.int64)))[ends]
         docs = docs.append_column(name, pa.array(np.diff(sums)))
     return docs
 
 
 def judge_links(aligned: DataFrame) -> DataFrame:
-    """Replace `links` in every row by `n_best`, how many of them are the commonest of their id of A,
+    """Replace `links` and `times` in every row by `n_best`, how many of them are the commonest of their id of A,
     and `count_sum`, the sum of their counts over all rows.
 
     Rows are dealt into blocks of about a million links. A block gets the counts of just the pairs it
@@ -228,7 +237,7 @@ def judge_links(aligned: DataFrame) -> DataFrame:
     docs = saved.select(*aligned.columns, block)
     pairs = saved.select(block, F.explode("links").alias("link")).distinct()
     counts = pairs.join(link_counts(saved), "link")
-    schema = StructType([f for f in aligned.schema if f.name != "links"]).add("n_best", "long").add("count_sum", "long")
+    schema = StructType([f for f in aligned.schema if f.name not in ("links", "times")]).add("n_best", "long").add("count_sum", "long")
     return docs.groupBy("_block").cogroup(counts.groupBy("_block")).applyInArrow(_judge, schema)
 
 
@@ -243,6 +252,5 @@ def aligned_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     aligned = align_tokens(docs, a, b).withColumn(
         "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
-    aligned = aligned.withColumn("n_links", F.size("links").cast("long")).drop("text", "groups")
-    return judge_links(aligned).select(
+    return judge_links(aligned.drop("text", "groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -94,7 +94,7 @@ def test_texts_and_counts(spark, vocabularies):
     for (doc_id, *_), (n_a, n_b, groups, links) in zip(rows, expected):
         row = got[doc_id]
         assert (row.n_a, row.n_b, row.n_groups, row.groups) == (n_a, n_b, len(groups), ";".join(groups))
-        assert row.links == [a * B_IDS + b for a, b in links]
+        assert dict(zip(row.links, row.times)) == Counter(a * B_IDS + b for a, b in links) and row.n_links == len(links)
         row = judged[doc_id]
         assert row.count_sum == sum(held[link] for link in links)
         assert row.n_best == sum(held[link] == best[link[0]] for link in links)
