@@ -175,6 +175,9 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text: language, score, cross-entropy, and whether the language explains it."""
+        if not self.languages:
+            none = np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), none, none, none.astype(bool)
         entropy, chars = self.entropies(texts)
         best = entropy.argmin(axis=1)
         least = entropy[np.arange(len(texts)), best]
@@ -263,18 +266,23 @@ def train(labelled: DataFrame, per_language: int = 2000, order: int = ORDER,
     limit up to which a text is accepted: `slack` times the cross-entropy that nearly all texts of
     about its length stay below, so single odd texts do not lift it. A language with too few
     texts to spare any is calibrated on the counted ones. Rows without text or language teach
-    nothing.
+    nothing. If none teaches anything, the model has no languages and finds none.
     """
     rows = labelled.select("doc_id", "lang", "text").filter("lang IS NOT NULL AND text != ''")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    found = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("doc_id").alias("ids"))
+    found = found.collect()
+    sizes = {r.lang: r.rows for r in found}
+    # Repeated rows share their id and so their hash. Few different ones can all miss the sample.
+    small = [r.lang for r in found if r.ids * HELD_OUT < RANGE_TEXTS]
+    unknown = LanguageModel([], [], [], 0.0, [])
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                           for x in (lang, min(1.0, per_language / (1 - HELD_OUT) / n))])
+        return unknown
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (
+        lang, 1.0 if lang in small else min(1.0, per_language / (1 - HELD_OUT) / n))])
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = rows.filter(draw < share[F.col("lang")])
     spare = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("limits")), F.lit(1_000)) < 1_000 * HELD_OUT
-    few = F.col("lang").isin([lang for lang, n in sizes.items() if n * HELD_OUT < RANGE_TEXTS])
+    few = F.col("lang").isin(small)
     spare = F.coalesce(spare, F.lit(False))
     table = (sample.filter(few | ~spare).mapInArrow(partial(_count, order=order), "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
@@ -285,7 +293,7 @@ def train(labelled: DataFrame, per_language: int = 2000, order: int = ORDER,
         up = np.argsort(grams)
         counts[lang] = grams[up], part.n.to_numpy()[up]
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return unknown
     model = smoothed(counts, order)
     seen = sample.filter(few | spare).mapInArrow(partial(_entropies, model=model),
                              "lang string, entropy array<double>, chars long").toPandas()
@@ -317,7 +325,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
 def identify(df: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, `score`, `cross_entropy` and `accepted` to every row with a `text`.
 
-    A text that is null or has no letter gets `und`, a score of 0 and is not accepted. Texts of
+    A text that is null or has no letter gets `und`, a score of 0 and is not accepted, and so does
+    every text if the model has no languages. Texts of
     any length are read whole. Columns of `df` with the names of the added ones are replaced.
     """
     ship_code(df.sparkSession)

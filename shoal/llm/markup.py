@@ -1,9 +1,9 @@
 """A forgiving reader of HTML that yields blocks of text with the elements around them.
 
 It closes what pages leave open (paragraphs, list items, table cells), skips comments and raw
-content such as scripts, and marks elements that frame a page: menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments, by their element name or by their class, id and role.
-A class such as `has-sidebar` can also describe a wrapper of the whole page, which frames nothing.
+content such as scripts, and marks elements that frame a page by their name, such as menus and
+forms. Others only have a class, role or id that sounds like a frame. These are `named`: whether they
+are one, a reader of many pages can tell better.
 """
 
 from __future__ import annotations
@@ -15,21 +15,25 @@ from html import unescape
 
 import xxhash
 
-# Elements that never hold main text.
+# Elements that never hold main text. A header inside an article holds its title.
 FRAME_ELEMENTS = frozenset("""head nav header footer aside form script style noscript template iframe
 object svg canvas audio video map button select textarea input dialog menu""".split())
-# Words in class, id or role that mark such a part.
+# Classes, roles and ids of such a part. In longer names, such as `sidebar-left` or `user-comments`,
+# they count too, but not behind a word that they qualify (QUALIFIED), as in `market-share`.
 FRAME_WORDS = frozenset("""ad ads advert advertisement advertising advertorial adsense sponsor sponsored
 promo promotion banner nav navbar navigation menu submenu breadcrumb breadcrumbs header masthead footer
 sidebar aside complementary contentinfo cookie cookies consent gdpr notice notices notification alert
 popup modal overlay newsletter subscribe signup login search share sharing social comment comments
 respond disqus replies related recommended pagination pager toolbar widget skip""".split())
+QUALIFIED = frozenset("""share sharing search related notice alert skip social respond replies widget map
+login recommended ad header""".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
 # Their class often describes the page, such as `has-sidebar`.
 UNNAMED = frozenset(["html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"])
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark
 nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br td th""".split())
 VOID = frozenset("""area base br col embed hr img input link meta param source track wbr""".split())
+TITLED = frozenset(["section", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"])  # ids from headings
 # An element that starts while one of the first is open, inside none of the second, closes it.
 CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)),
           "dd": (("dt", "dd"), ("dl",)), "tr": (("tr",), ("table",)),
@@ -44,12 +48,12 @@ _TOKEN = re.compile(r"""
   | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>
   | <(?P<end2>/?)(?P<name2>[a-z][^\s/>]*+)(?P<attributes2>[^>]*+)(?:>|\Z)
   | <[!?][^>]*+(?:>|\Z)""", re.X | re.S | re.I)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NUMBER = re.compile(r"[0-9]+")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display:\s*none""", re.I)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An open element; `token` names its path from the root with its classes."""
 
@@ -57,7 +61,8 @@ class Element:
     token: int
     part: int      # FRAME, PLAIN or MAIN
     parent: Element | None
-    named: bool = False    # a frame by its class, id or role alone
+    named: bool    # sounds like a frame, which only the pages of a host can prove
+    owner: Element | None = None   # the nearest element that makes blocks of its own, or itself
 
 
 @dataclass(slots=True)
@@ -69,92 +74,87 @@ class Block:
     element: Element
 
 
-def _opened(name: str, attributes: str, parent: Element | None, wrappers: set[int]) -> Element:
+def sounds_like_frame(names: str) -> bool:
+    """Whether a class, role or id marks a frame: by its first word, or by a later one that is no
+    mere qualified noun."""
+    for name in names.split():
+        words = [w.lower() for w in _WORDS.findall(name)]
+        if words and (words[0] in FRAME_WORDS or any(w in FRAME_WORDS and w not in QUALIFIED for w in words)):
+            return True
+    return False
+
+
+def _opened(name: str, attributes: str, parent: Element | None) -> Element:
     part = parent.part if parent else PLAIN
-    names = ""
-    named = hidden = False
+    classes, named = "", False
     if attributes:
         found = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)]
-        names = " ".join(value for kind, value in found if kind != "id")
-        words = {w.lower() for _, value in found for w in _WORDS.findall(value)}
-        named = name not in UNNAMED and bool(words & FRAME_WORDS)
-        hidden = bool(_HIDDEN.search(attributes))
-    token = xxhash.xxh3_64_intdigest(f"{name} {names}", parent.token if parent else 0)
-    fixed = hidden or name in FRAME_ELEMENTS
-    if fixed or named and token not in wrappers:
+        classes = " ".join(value for kind, value in found if kind != "id")
+        named = name not in UNNAMED and (sounds_like_frame(classes) or name not in TITLED and any(
+            kind == "id" and value.lower() in FRAME_WORDS for kind, value in found))
+    # Numbers in a class mostly name the page, such as `post-12`.
+    kind = name if name in UNNAMED or not classes else f"{name} {_NUMBER.sub('0', classes)}"
+    token = xxhash.xxh3_64_intdigest(kind, parent.token if parent else 0)
+    if name in FRAME_ELEMENTS and not (name == "header" and part == MAIN) or named and name in INLINE:
         part = FRAME
     elif name in MAIN_ELEMENTS and part != FRAME:
         part = MAIN
-    return Element(name, token, part, parent, named and not fixed)
-
-
-def _frames(element: Element | None) -> list[int] | None:
-    """The elements around this one that are frames by name alone; None if another frame is."""
-    found = []
-    while element is not None and element.part == FRAME:
-        if element.named and element.name not in INLINE:
-            found.append(element.token)
-        elif element.named or element.parent is None or element.parent.part != FRAME or element.name in FRAME_ELEMENTS:
-            return None
-        element = element.parent
-    return found
-
-
-def _wrappers(items: list[Block | Element]) -> set[int]:
-    """Named frames around the page's main element, or without one, around most of its unlinked text.
-
-    The main element is the article or main with the fewest frames around it, the first of these:
-    reader comments and teasers can be articles too.
-    """
-    if not any(isinstance(item, Element) and item.named for item in items):
-        return set()
-    main: list[int] | None = None
-    held: dict[int, int] = {}
-    total = 0
-    for item in items:
-        if isinstance(item, Element):
-            if item.name in MAIN_ELEMENTS and (around := _frames(item)) is not None:
-                main = around if main is None or len(around) < len(main) else main
-        elif (around := _frames(item.element)) is not None:
-            chars = max(0, len(item.text) - item.linked)
-            total += chars
-            for token in set(around):
-                held[token] = held.get(token, 0) + chars
-    if main is not None:
-        return set(main)
-    return {token for token, chars in held.items() if 2 * chars > total}
-
-
-def _close(top: Element | None, names: tuple[str, ...], within: tuple[str, ...]) -> Element | None:
-    """The stack after closing the nearest of `names`, unless one of `within` comes first."""
-    at = top
-    while at is not None and at.name not in within:
-        if at.name in names:
-            return at.parent
-        at = at.parent
-    return top
-
-
-def _close_paragraph(top: Element | None) -> Element | None:
-    at = top
-    while at is not None and at.name in INLINE:
-        at = at.parent
-    return at.parent if at is not None and at.name == "p" else top
-
-
-def read_blocks(html: str) -> list[Block | Element]:
+    element = Element(name, token, part, parent, named and part != FRAME)
+    same = parent is not None and part == parent.part or parent is None and part == PLAIN
+    element.owner = parent.owner if parent and name in INLINE and same else None if name in INLINE and same else element
+    return element
+
+
+class _Open:
+    """The open elements, with the places of each name, so that closing one never walks them all."""
+
+    def __init__(self):
+        self.stack: list[Element] = []
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []   # places of elements that are not inline
+
+    @property
+    def top(self) -> Element | None:
+        return self.stack[-1] if self.stack else None
+
+    def last(self, *names: str) -> int:
+        """The place of the innermost open element of these names, or -1."""
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.name, []).append(len(self.stack))
+        if element.name not in INLINE:
+            self.blocks.append(len(self.stack))
+        self.stack.append(element)
+
+    def cut(self, place: int) -> None:
+        """Close the element at `place` and all inside it."""
+        while len(self.stack) > place:
+            element = self.stack.pop()
+            self.places[element.name].pop()
+            if element.name not in INLINE:
+                self.blocks.pop()
+
+    def close(self, names: tuple[str, ...], within: tuple[str, ...] = ()) -> bool:
+        """Close the innermost of `names`, unless one of `within` is open inside it."""
+        place = self.last(*names)
+        if place < 0 or within and self.last(*within) > place:
+            return False
+        self.cut(place)
+        return True
+
+    def close_paragraph(self) -> None:
+        if self.blocks and self.stack[self.blocks[-1]].name == "p":
+            self.cut(self.blocks[-1])
+
+
+def read_blocks(html: str) -> Iterator[Block | Element]:
     """All elements as they open and all blocks of text as they end, in page order."""
-    items = list(_read(html, set()))
-    wrappers = _wrappers(items)
-    return list(_read(html, wrappers)) if wrappers else items
-
-
-def _read(html: str, wrappers: set[int]) -> Iterator[Block | Element]:
-    top: Element | None = None
+    held = _Open()
     pieces: list[str] = []
     linked = links = 0
     owner: Element | None = None   # the block element of the pieces
-    root = Element("", 0, PLAIN, None)
+    root = Element("", 0, PLAIN, None, False)
 
     def block() -> Iterator[Block]:
         nonlocal linked
@@ -167,14 +167,12 @@ def _read(html: str, wrappers: set[int]) -> Iterator[Block | Element]:
     def add(raw: str) -> None:
         nonlocal linked, owner
         if not pieces:
-            owner = top
-            while owner is not None and owner.name in INLINE and owner.part == (
-                    owner.parent.part if owner.parent else PLAIN):
-                owner = owner.parent
+            owner = held.top and held.top.owner
         text = unescape(raw) if "&" in raw else raw
         pieces.append(text)
         linked += len(text) if links else 0
 
+    part = lambda: held.top.part if held.top else PLAIN
     at = 0
     for tag in _TOKEN.finditer(html):
         if tag.start() > at:
@@ -185,12 +183,13 @@ def _read(html: str, wrappers: set[int]) -> Iterator[Block | Element]:
             continue
         name = name.lower()
         if tag["end"] or tag["end2"]:
-            closed = _close(top, (name,), ())
-            if closed is not top or (top is not None and top.name == name):
+            place = held.last(name)
+            if place >= 0:
                 # Leaving an inline element of another part also ends a block.
-                if name not in INLINE or (closed.part if closed else PLAIN) != top.part:
+                around = held.stack[place - 1].part if place else PLAIN
+                if name not in INLINE or around != part():
                     yield from block()
-                top = closed
+                held.cut(place)
             links = max(0, links - 1) if name == "a" else links
             continue
         if name in ("br", "td", "th") and pieces:
@@ -200,16 +199,16 @@ def _read(html: str, wrappers: set[int]) -> Iterator[Block | Element]:
                 yield from block()
             continue
         if name in CLOSES:
-            top = _close(top, *CLOSES[name])
+            held.close(*CLOSES[name])
         if name not in INLINE:
             yield from block()
             links = 0 if name in MAIN_ELEMENTS else links
-            top = _close_paragraph(top)
-        element = _opened(name, tag["attributes"] or tag["attributes2"] or "", top, wrappers)
-        if name in INLINE and element.part != (top.part if top else PLAIN):
+            held.close_paragraph()
+        element = _opened(name, tag["attributes"] or tag["attributes2"] or "", held.top)
+        if name in INLINE and element.part != part():
             yield from block()
         links += name == "a"
-        top = element
+        held.push(element)
         yield element
     if at < len(html):
         add(html[at:])

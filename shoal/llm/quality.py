@@ -121,7 +121,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Boosted
     """Learn from the texts of `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label` 0 or 1).
 
     About `max_rows` labels of these documents are used, chosen by a hash of their id; all of them
-    if there are fewer. Labels that are null or have no document teach nothing.
+    if there are fewer. Labels that are null or have no document teach nothing. If no label is left,
+    every text scores 0.5.
     """
     ship_code(docs.sparkSession)
     labels = labels.select("doc_id", F.col("label").cast("int")).dropna()
@@ -132,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Boosted
     sample = docs.select("doc_id", "text").join(F.broadcast(labels.filter(draw < share)), "doc_id")
     rows = sample.select("label", "text").mapInArrow(_describe, "label int, x array<double>").toPandas()
     if not len(rows):
-        raise ValueError("no labelled text to learn quality from")
+        return BoostedTrees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     order = np.lexsort([*np.stack(rows.x).T, rows.label])  # the order of arrival must not matter
     return fit(np.stack(rows.x)[order], rows.label.to_numpy(np.float64)[order])
 

@@ -57,5 +57,29 @@ def test_odd_rows(spark):
     others = spark.range(1000, 101_000).selectExpr("id AS doc_id", "1 AS label")
     model = train(docs, labels.union(others), max_rows=100)
     assert all((r.score > 0.5) == (r.text == good) for r in score_quality(docs, model).collect() if r.text)
-    with pytest.raises(ValueError):
-        train(docs, labels.limit(0))
+    assert {r.score for r in score_quality(docs, train(docs, labels.limit(0))).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
+def test_documents_without_labels(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(9, 1), (1, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = document_quality(spark, str(tmp_path)).collect()
+    assert [(r.score, r.predicted) for r in got] == [(0.5, 0)] * len(rows)
+
+
+def test_splits_are_the_best_of_all():
+    """One level of a tree against a search of every feature and threshold."""
+    rng = np.random.default_rng(4)
+    for _ in range(20):
+        x = rng.integers(0, 12, (80, 3)).astype(float)
+        y = (x[:, rng.integers(3)] + rng.normal(0, 3, 80) > 6).astype(float)
+        model = fit(x, y, trees=1, depth=1)
+        chance = (y.sum() + 1) / (len(y) + 2)
+        slope, curve = y - chance, np.full(len(y), chance * (1 - chance))
+
+        def gain(feature, threshold):
+            sides = [x[:, feature] <= threshold, x[:, feature] > threshold]
+            return sum(slope[side].sum() ** 2 / (curve[side].sum() + 1) for side in sides)
+        best = max(gain(f, t) for f in range(3) for t in range(11))
+        assert gain(model.features[0, 0], model.thresholds[0, 0]) == pytest.approx(best)
