@@ -32,9 +32,9 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
     The languages are learnt from the documents' own labels; without any, all documents stay.
     """
-    if docs.filter("lang IS NOT NULL AND text != ''").isEmpty():
-        return docs
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
     return _passing(docs, lambda df: language_id.identify(df, model), "accepted")
 
 
@@ -44,8 +44,6 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
     If no document is labelled, all stay.
     """
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").selectExpr("doc_id", "quality AS label")
-    if docs.join(labels.dropna(), "doc_id", "left_semi").isEmpty():
-        return docs
     model = quality.train(docs, labels)
     return _passing(docs, lambda df: quality.score_quality(df, model), f"score >= {GOOD_QUALITY}")
 
