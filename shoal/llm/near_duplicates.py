@@ -31,16 +31,23 @@ from shoal.llm.components import connected_components
 from shoal.llm.shingles import WordHashes, set_digest, shingle_set
 from shoal.session import checkpoint_dir, ship_code
 
-BAND_ROWS = 5      # signature values that must agree for two sets to meet
-BATCH = 2 * BAND_ROWS  # signature values compared between two prunings
+BAND_ROWS = 5      # most signature values that must agree for two sets to meet
+MOST_BANDS = 150   # with more bands, fewer values must agree instead
+BATCH = 10         # signature values compared between two prunings
 # Sets of one block; a cell holds two blocks. A bucket of n sets is sent n / CELL_SETS times, so
 # larger blocks copy less, while smaller ones spread a large bucket over more tasks.
 CELL_SETS = 192
+LONG_SET = 5000    # shingles; a set that holds k times as many counts as k + 1 sets
 
 
-def band_count(threshold: float, miss: float) -> int:
-    """Bands after which two sets at the threshold have stayed apart with probability `miss`."""
-    return math.ceil(math.log(miss) / math.log1p(-threshold ** BAND_ROWS))
+def band_shape(threshold: float, miss: float) -> tuple[int, int]:
+    """Bands, and values of each, after which two sets at the threshold have stayed apart with
+    probability `miss`."""
+    for rows in range(BAND_ROWS, 0, -1):
+        bands = math.ceil(math.log(miss) / math.log1p(-threshold ** rows))
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
 
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -62,14 +69,16 @@ def least_matches(size: int, threshold: float, miss: float) -> np.ndarray:
     probability that it reaches the threshold equals that of at most m successes in n + 1 draws.
     """
     fewest = np.zeros(size + 1, np.int32)
+    factorials = np.append(0, np.cumsum(np.log(np.arange(1, size + 2))))  # their logarithms
     for n in range(1, size + 1):
-        draws = [math.comb(n + 1, m) * threshold ** m * (1 - threshold) ** (n + 1 - m)
-                 for m in range(n + 1)]
+        m = np.arange(n + 1)
+        ways = factorials[n + 1] - factorials[m] - factorials[n + 1 - m]
+        draws = np.exp(ways + m * math.log(threshold) + (n + 1 - m) * math.log(1 - threshold))
         fewest[n] = int(np.searchsorted(np.cumsum(draws), miss))
     return fewest
 
 
-def _features(batches: Iterator[pa.RecordBatch], width: int, bands: int) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], width: int, shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     seen = WordHashes()
     for batch in batches:
         names, sizes, keys = [], [], []
@@ -81,8 +90,8 @@ def _features(batches: Iterator[pa.RecordBatch], width: int, bands: int) -> Iter
                 keys.append(None)
                 continue
             names.append(int.from_bytes(set_digest(shingles)[:8], "little", signed=True))
-            rows = signature(shingles, bands * BAND_ROWS).reshape(bands, BAND_ROWS)
-            mixed = np.arange(1, bands + 1, dtype=np.uint64)
+            rows = signature(shingles, math.prod(shape)).reshape(shape)
+            mixed = np.arange(1, shape[0] + 1, dtype=np.uint64)
             for value in rows.T.astype(np.uint64):
                 mixed = (mixed ^ value) * np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(29)
@@ -210,13 +219,14 @@ def similar_sets(features: DataFrame, docs: DataFrame, width: int, threshold: fl
                  miss: float) -> DataFrame:
     """Links (a, b) between the names of similar shingle sets."""
     named = features.filter("name IS NOT NULL")
-    members = named.select(F.explode("bands").alias("band"), "name").distinct()
+    weight = (F.col("n_shingles") / LONG_SET).cast("int").alias("weight")
+    members = named.select(F.explode("bands").alias("band"), "name", weight).distinct()
     buckets = members.groupBy("band").agg(
-        F.count("*").alias("sets"), F.bit_xor("name").alias("xor"),
+        F.count("*").alias("sets"), F.sum("weight").alias("more"), F.bit_xor("name").alias("xor"),
         F.bit_xor(F.xxhash64("name")).alias("mark")).filter("sets > 1")
     # Near copies meet in most of their bands. One bucket per distinct membership is enough.
-    buckets = buckets.groupBy("sets", "xor", "mark").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("sets") / CELL_SETS).cast("int")
+    buckets = buckets.groupBy("sets", "more", "xor", "mark").agg(F.min("band").alias("band"))
+    blocks = F.ceil((F.col("sets") + F.col("more")) / CELL_SETS).cast("int")
     block = F.pmod(F.xxhash64("name", "band"), F.col("blocks")).cast("int")
     members = (members.join(buckets.select("band", blocks.alias("blocks")), "band")
                .withColumn("block", block)
@@ -225,13 +235,14 @@ def similar_sets(features: DataFrame, docs: DataFrame, width: int, threshold: fl
                        F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
                        .alias("cell"))
                .checkpoint())
-    wanted = (members.select("name").distinct().join(named, "name")
-              .groupBy("name").agg(F.min("doc_id").alias("doc_id")))
+    # One document stands for all copies of a text before anything is joined.
+    wanted = named.groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(
+        members.select("name").distinct(), "name", "left_semi")
     sets = (docs.select("doc_id", "text").join(wanted, "doc_id")
             .mapInArrow(partial(_sets, width=width), "name long, shingles binary")
             .dropDuplicates(["name"]))
     cells = members.join(sets, "name").repartition("cell").sortWithinPartitions("cell")
-    size = band_count(threshold, miss) * BAND_ROWS
+    size = math.prod(band_shape(threshold, miss))
     return cells.mapInArrow(partial(_links, size=size, threshold=threshold, miss=miss),
                             "a long, b long")
 
@@ -252,9 +263,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     checkpoint_dir(spark)
     ship_code(spark)
     docs = docs.select("doc_id", "text")
-    bands = band_count(threshold, miss)
     features = docs.mapInArrow(
-        partial(_features, width=width, bands=bands),
+        partial(_features, width=width, shape=band_shape(threshold, miss)),
         "doc_id long, n_shingles long, name long, bands array<long>").checkpoint()
     known = features.filter("doc_id IS NOT NULL")
     roots = connected_components(similar_sets(known, docs, width, threshold, miss))

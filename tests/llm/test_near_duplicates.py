@@ -54,9 +54,10 @@ def made_up_texts():
 
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CELL_SETS", 8)  # several cells for a bucket
+    monkeypatch.setattr(near_duplicates, "LONG_SET", 100)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, kept int")
-    for threshold in (80, 85):
+    for threshold in (30, 55, 80, 85):
         got = near_duplicate_groups(docs, threshold / 100).collect()
         assert sorted(map(tuple, got)) == plain_groups(rows, threshold)
 
