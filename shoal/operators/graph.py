@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from shoal.steps import Steps
 
 DAMPING = 0.85
+LIST_LINKS = 10_000    # links of a page that travel in one row
+ROUNDS_PER_STEP = 10   # rounds between two saved tables
 
 
 def link_weights(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -42,45 +44,90 @@ def _round(ranks: DataFrame, weights: DataFrame, n: int, damping: float,
                 F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) +
                                   F.lit(dangling_total / n)))
     return (ranks.join(inflow.withColumnRenamed("dst", "page_id"), "page_id", "left")
-            .select("page_id", new_rank.alias("rank"), F.col("rank").alias("previous"),
-                    "dangling"))
+            .select("page_id", new_rank.alias("rank"), "dangling"))
 
 
-def _save_with_stats(steps: Steps, ranks: DataFrame) -> tuple[DataFrame, int, float, float]:
-    """Save the ranks and, in the same job, observe the page count, the total rank of dangling
-    pages and the largest change in this round."""
+def _save_with_stats(steps: Steps, ranks: DataFrame) -> tuple[DataFrame, int, float]:
+    """Save the ranks and, in the same job, observe the page count and the total rank of dangling
+    pages."""
     obs = Observation()
     observed = ranks.observe(
         obs, F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
-        F.max(F.abs(F.col("rank") - F.col("previous"))).alias("change"))
+        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"))
     saved = steps.save(observed)
     m = obs.get
-    return saved, int(m["n"]), float(m["d"] or 0.0), float(m["change"] or 0.0)
+    return saved, int(m["n"]), float(m["d"] or 0.0)
 
 
 def page_rank(pages: DataFrame, links: DataFrame, iterations: int = 3,
-              damping: float = DAMPING, tolerance: float | None = None,
-              max_iterations: int = 200) -> DataFrame:
-    """Rank pages from their start ranks (`page_id`, `rank`) by damped propagation rounds.
-
-    With `tolerance` None, exactly `iterations` rounds run. Otherwise rounds repeat until no
-    rank changes by more than `tolerance` in a round, at most `max_iterations` rounds.
-    """
-    spark = pages.sparkSession
-    steps = Steps(spark)
+              damping: float = DAMPING) -> DataFrame:
+    """Rank pages from their start ranks (`page_id`, `rank`) by `iterations` damped rounds."""
+    steps = Steps(pages.sparkSession)
     weights = link_weights(pages, links).persist(StorageLevel.MEMORY_AND_DISK)
     has_out = weights.select(F.col("src").alias("page_id")).distinct()
     ranks = (pages.select("page_id", F.col("rank").cast("double").alias("rank"))
              .join(has_out.withColumn("_out", F.lit(True)), "page_id", "left")
-             .select("page_id", "rank", F.col("rank").alias("previous"),
-                     F.col("_out").isNull().alias("dangling")))
-    ranks, n, dangling_total, _ = _save_with_stats(steps, ranks)
-    rounds = iterations if tolerance is None else max_iterations
-    for _ in range(rounds):
-        ranks, _, dangling_total, change = _save_with_stats(
+             .select("page_id", "rank", F.col("_out").isNull().alias("dangling")))
+    ranks, n, dangling_total = _save_with_stats(steps, ranks)
+    for _ in range(iterations):
+        ranks, _, dangling_total = _save_with_stats(
             steps, _round(ranks, weights, n, damping, dangling_total))
-        if tolerance is not None and change <= tolerance:
-            break
     weights.unpersist()
     return ranks.select("page_id", "rank")
+
+
+def _link_lists(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """`page_id` with the pages it links to, `targets`, in lists of at most LIST_LINKS, and its
+    number of links, `degree`. Every page has a list 0, which may be empty."""
+    linked = links.select("src", "dst").distinct()
+    for end in ("src", "dst"):
+        linked = linked.join(pages.select(F.col("page_id").alias(end)), end, "left_semi")
+    degrees = linked.groupBy("src").agg(F.count("*").alias("degree"))
+    # A hash deals the links of a page into lists without bringing them together first.
+    dealt = linked.join(degrees, "src").withColumn(
+        "list", F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / LIST_LINKS)))
+    lists = dealt.groupBy("src", "list", "degree").agg(F.collect_list("dst").alias("targets"))
+    first = pages.select(F.col("page_id").alias("src"), F.lit(0).cast("long").alias("list"))
+    filled = lists.join(first, ["src", "list"], "full")
+    return filled.select(F.col("src").alias("page_id"), "list", F.coalesce("degree", F.lit(1)).alias("degree"),
+                         F.coalesce("targets", F.array().cast("array<bigint>")).alias("targets"))
+
+
+def settled_page_rank(pages: DataFrame, links: DataFrame, damping: float = DAMPING,
+                      precision: float = 1e-9) -> DataFrame:
+    """The ranks at which a damped round changes nothing more, whatever the start.
+
+    Only changes travel (Andersen, Chung and Lang, 2006, push them the same way). Every page starts
+    with one unit to pass on. In a round it adds that to its rank and sends the damped unit on, in
+    equal parts along its links. A page whose unit is under `precision` of its rank keeps it until
+    more arrives. Pages without links send nothing: what they would spread evenly scales all ranks
+    alike, so it comes back when the ranks are scaled to the sum 1 at the end.
+
+    A round is one join and one aggregation. It needs no number from the round before, so
+    ROUNDS_PER_STEP of them run as one job, whose result is saved.
+    """
+    spark = pages.sparkSession
+    steps = Steps(spark)
+    pages = pages.select("page_id").distinct()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lists = _link_lists(pages, links).repartition(parts, "page_id").persist(StorageLevel.MEMORY_AND_DISK)
+    state = pages.select("page_id", F.lit(0.0).alias("rank"), F.lit(1.0).alias("unit"))
+    active = True
+    while active:
+        for _ in range(ROUNDS_PER_STEP):
+            moves = F.col("unit") > precision * F.col("rank")
+            sent = F.when(moves, F.col("unit") * damping / F.col("degree"))
+            own = F.struct("page_id", F.when(moves, F.col("rank") + F.col("unit")).otherwise(F.col("rank")).alias("rank"),
+                           F.when(moves, 0.0).otherwise(F.col("unit")).alias("unit"))
+            to = F.transform(F.when(moves, F.col("targets")).otherwise(F.array().cast("array<bigint>")),
+                             lambda page: F.struct(page.alias("page_id"), F.lit(0.0).alias("rank"), sent.alias("unit")))
+            rows = F.when(F.col("list") == 0, F.concat(F.array(own), to)).otherwise(to)
+            state = state.join(lists, "page_id").select(F.inline(rows)).groupBy("page_id").agg(
+                F.sum("rank").alias("rank"), F.sum("unit").alias("unit"))
+        seen = Observation()
+        state = steps.save(state.observe(
+            seen, F.count_if(F.col("unit") > precision * F.col("rank")).alias("active"),
+            F.sum(F.col("rank") + F.col("unit")).alias("total")))
+        active = seen.get["active"] > 0
+    lists.unpersist()
+    return state.select("page_id", ((F.col("rank") + F.col("unit")) / (seen.get["total"] or 1.0)).alias("rank"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.operators.graph import page_rank as rank_pages
+from shoal.operators.graph import settled_page_rank
 from shoal.sources.files import read_csv
 from shoal.tables import read_table
 
 RANK_SCHEMA = "page_id BIGINT, rank DOUBLE"
 ROUNDS = 3
-CONVERGED = 1e-12
-MAX_ROUNDS = 200
 
 
 def page_rank(spark: SparkSession, base_dir: str, iterations: int = ROUNDS) -> DataFrame:
@@ -21,10 +20,9 @@ def page_rank(spark: SparkSession, base_dir: str, iterations: int = ROUNDS) -> D
 
 
 def page_rank_converged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranks once no page changes by more than 1e-12 in a round (at most 200 rounds)."""
-    return rank_pages(read_table(spark, base_dir, "page_ranks"),
-                      read_table(spark, base_dir, "page_links"),
-                      tolerance=CONVERGED, max_iterations=MAX_ROUNDS)
+    """Ranks that a further round would not change."""
+    return settled_page_rank(read_table(spark, base_dir, "page_ranks"),
+                             read_table(spark, base_dir, "page_links"))
 
 
 def page_rank_from_csv(spark: SparkSession, ranks_csv: str, links: DataFrame,
