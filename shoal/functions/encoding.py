@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoal.functions.numbers import long_to_string
+
 
 def utf8_text(col: Column) -> Column:
     """Decode UTF-8 bytes to text; invalid sequences become U+FFFD and null stays null."""
@@ -28,5 +30,5 @@ def epoch_millis(ts: Column | None = None) -> Column:
 
 def format_record(name: Column, count: Column, timestamp: Column) -> Column:
     """A fish state record line: `name: <name>, count: <count>, timestamp: <timestamp>`."""
-    return F.concat(F.lit("name: "), name, F.lit(", count: "), count.cast("string"),
-                    F.lit(", timestamp: "), timestamp.cast("string"))
+    return F.concat(F.lit("name: "), name, F.lit(", count: "), long_to_string(count),
+                    F.lit(", timestamp: "), long_to_string(timestamp))

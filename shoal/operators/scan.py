@@ -1,33 +1,33 @@
 """Running (cumulative) aggregates per key in a fixed order, safe for hot keys.
 
 A plain `Window.partitionBy(key).orderBy(order)` sends every row of a key to one task, so a key
-holding a third of the table would be processed by a single task. Here all rows are first dealt
-into ranges of (key, order) with nearly equal row counts:
+holding a third of the table would be processed by a single task. Here the order is cut into blocks
+with nearly equal row counts, and a window holds the rows of one key in one block:
 
-1. `repartitionByRange` cuts the rows into blocks. A key with many rows spans several blocks, also
-   when they share one moment, because the cut falls anywhere in the full order.
+1. A quantile sketch of the order columns gives the limits of the blocks. A row's block is then an
+   expression of its own order columns, so nothing is sorted or stored to find it. Where many rows
+   share a value of the first column, the next one cuts further.
 2. Inside a block, a window per key gives the running aggregates of the block's own rows.
-3. One row per key and block summarises the block. A window over the summaries of keys that span
-   several blocks gives what the earlier ones contribute (the carry), which completes each row.
+3. One row per key and block summarises the block. A window over the summaries of a key gives what
+   the earlier blocks contribute (the carry), which completes each row.
 
-The blocks are saved before use, so that both passes read the same ones. Without a key the whole
-table is one sequence and is cut the same way. The aggregates supported are the ones that combine
-across blocks: sum, max, min and the key's first value in order.
+Without a key the whole table is one sequence and is cut the same way. The aggregates supported are
+the ones that combine across blocks: sum, max, min and the key's first value in order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.steps import Steps
-
 _KINDS = ("sum", "max", "min", "first")
+LIMITS = 256          # most limits that are looked up; more blocks divide the spans between them evenly
+BLOCK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -87,21 +87,80 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _cuts(rows: DataFrame, order: Sequence[str], blocks: int) -> tuple[int, list[tuple], list]:
+    """The row count, the first order values of all blocks but the first, and the extreme values
+    of the first order column. A cut names only as many columns as it takes."""
+    shares = [i / LIMITS for i in range(LIMITS + 1)]
+
+    def sketch(column: str) -> list[Column]:
+        return [F.count(F.lit(1)).alias("rows"), F.percentile_approx(column, shares).alias("limits")]
+
+    def refine(found: dict[tuple, list], parts: dict[tuple, int], depth: int) -> list[tuple]:
+        cuts, ties = [], {}
+        for prefix, limits in found.items():
+            n = parts[prefix]
+            inner = [limits[round(i * LIMITS / n)] for i in range(1, n)]
+            for value in sorted(set(inner)):
+                cuts.append((*prefix, value))
+                if inner.count(value) > 1 and depth + 1 < len(order):
+                    ties[(*prefix, value)] = inner.count(value)
+        if ties:
+            names = list(order[:depth + 1])
+            held = reduce(or_, [reduce(and_, [F.col(c) == v for c, v in zip(names, tie)]) for tie in ties])
+            rest = rows.filter(held).groupBy(*names).agg(*sketch(order[depth + 1])).collect()
+            cuts += refine({tuple(r[c] for c in names): r.limits for r in rest}, ties, depth + 1)
+        return cuts
+
+    count, limits = rows.agg(*sketch(order[0])).first()
+    if not limits:
+        return count, [], []
+    cuts = refine({(): limits}, {(): min(max(1, blocks, -(-count // BLOCK_ROWS)), LIMITS)}, 0)
+    return count, sorted(cuts), [limits[0], limits[-1]]
+
+
+def block_of(rows: DataFrame, order: Sequence[str], blocks: int) -> Column:
+    """The number of a row's block by its `order` columns, which are numbers: at least `blocks` of
+    them if there are as many rows, and more once they would exceed BLOCK_ROWS."""
+    count, cuts, ends = _cuts(rows, order, blocks)
+
+    def reached(cut: tuple) -> Column:
+        *firsts, last = zip(order, cut)
+        found = F.col(last[0]) >= last[1]
+        for name, value in reversed(firsts):
+            found = (F.col(name) > value) | ((F.col(name) == value) & found)
+        return found
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(reached(cuts[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+
+    block = search(0, len(cuts))
+    finer = -(-max(blocks, -(-count // BLOCK_ROWS)) // LIMITS)
+    if finer <= 1 or not ends:
+        return block
+    starts = [ends[0], *[cut[0] for cut in cuts], ends[1]]
+    bounds = F.array(*[F.struct(F.lit(a).cast("double").alias("start"), F.lit(max(1, b - a)).cast("double").alias("span"))
+                       for a, b in zip(starts, starts[1:])])
+    within = F.floor((F.col(order[0]) - bounds[block]["start"]) * finer / bounds[block]["span"])
+    return (block * finer + F.greatest(F.lit(0), F.least(within, F.lit(finer - 1)))).cast("long")
+
+
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequence[Running],
                        blocks: int | None = None) -> DataFrame:
     """Add one column per `aggs` entry holding its value over the key's rows up to this row.
 
-    `order` must be a total order within a key (it ends with a unique column). `blocks` sets the
-    number of ranges; by default Spark's number of shuffle partitions holds.
+    `order` must be a total order within a key, of numbers (it ends with a unique column). `blocks`
+    sets the least number of blocks; by default Spark's number of shuffle partitions holds.
     """
     keys = list(keys)
     # Order expressions become columns once, so every window function shares one window
     # specification: one sort and one Window operator per pass.
     order_names = [f"_ord{i}" for i in range(len(order))]
     rows = df.withColumns(dict(zip(order_names, _as_cols(order))))
-    cuts = [*keys, *order_names]
-    ranged = rows.repartitionByRange(blocks, *cuts) if blocks else rows.repartitionByRange(*cuts)
-    rows = Steps(df.sparkSession).save(ranged.withColumn("_block", F.spark_partition_id()))
+    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("_block", block_of(rows, order_names, blocks))
     order_cols = [F.col(c) for c in order_names]
 
     part = keys + ["_block"]

@@ -7,13 +7,18 @@ a stream once the input has a watermark (see `shoal.streaming.time.with_time`).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoal.functions.encoding import epoch_millis
 from shoal.operators.scan import Running, running_aggregates
 
+CELL_ROWS = 2_000   # rows of a side that meet in one task of a window join
+
 
 def _window_cols(df: DataFrame, window: str = "window") -> DataFrame:
     return (df.withColumn("window_start", F.col(f"{window}.start"))
@@ -52,7 +57,7 @@ def window_running_total(counts: DataFrame, count: str = "count", total: str = "
     """
     per_window = (counts.groupBy("window_start", "window_end")
                   .agg(F.sum(count).alias(count)))
-    return running_aggregates(per_window, [], [order], [Running(total, "sum", F.col(count))])
+    return running_aggregates(per_window, [], [F.unix_micros(order)], [Running(total, "sum", F.col(count))])
 
 
 def global_window_sum(df: DataFrame, col: str, ts: str, size: str,
@@ -61,7 +66,7 @@ def global_window_sum(df: DataFrame, col: str, ts: str, size: str,
     window end in epoch milliseconds."""
     summed = window_aggregate(df, [], ts, size, [F.sum(col).alias("count")])
     return summed.select("window_start", "window_end", F.lit(name).alias("name"), "count",
-                         F.unix_millis("window_end").alias("timestamp"))
+                         epoch_millis(F.col("window_end")).alias("timestamp"))
 
 
 def window_reduce(df: DataFrame, key: str, col: str, carry: Column, ts: str, size: str,
@@ -98,18 +103,35 @@ def window_cascade(windowed: DataFrame, key: str, col: str = "count",
                       *[F.col(f"_first.{c}").alias(c) for c in carry])
 
 
+def _gridded(side: DataFrame, busy: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Deal the rows of busy groups into `grid` parts numbered `own`, each copied for all `other`."""
+    rows = side.join(busy, [key, "_w"], "left")
+    grid = F.coalesce("grid", F.lit(1))
+    return rows.withColumns({own: F.pmod(F.xxhash64(*side.columns), grid).cast("int"), other: F.explode(F.sequence(F.lit(0), grid - 1))})
+
+
 def window_join(left: DataFrame, right: DataFrame, key: str, ts: str, size: str,
-                output: Mapping[str, Column]) -> DataFrame:
+                output: Mapping[str, Column], cell_rows: int = CELL_ROWS) -> DataFrame:
     """Inner join of rows with the same key in the same tumbling window.
 
     Every left row pairs with every right row of its key and window (self-pairs included), so
     n rows give n * n pairs; rows in different windows never match. `output` maps output names
     to expressions over the aliases `l` and `r`.
+
+    Tables with more than `cell_rows` rows of one key and window are joined in a grid: each side is
+    dealt into parts, and every pair of parts is a group of its own, so that no task makes all pairs of
+    a busy key. Streams are joined by key and window alone.
     """
-    lw = left.withColumn("_w", F.window(ts, size)).alias("l")
-    rw = right.withColumn("_w", F.window(ts, size)).alias("r")
-    joined = lw.join(rw, (F.col(f"l.{key}") == F.col(f"r.{key}")) &
-                     (F.col("l._w") == F.col("r._w")), "inner")
+    lw, rw = (side.withColumn("_w", F.window(ts, size)) for side in (left, right))
+    parts = []
+    if not (left.isStreaming or right.isStreaming):
+        rows = lw.select(key, "_w").unionByName(rw.select(key, "_w")).groupBy(key, "_w").count()
+        busy = rows.filter(F.col("count") > 2 * cell_rows).select(
+            key, "_w", F.ceil(F.col("count") / (2 * cell_rows)).cast("int").alias("grid"))
+        lw, rw = _gridded(lw, busy, key, "_i", "_j"), _gridded(rw, busy, key, "_j", "_i")
+        parts = ["_i", "_j"]
+    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in (key, "_w", *parts)]
+    joined = lw.alias("l").join(rw.alias("r"), reduce(and_, same), "inner")
     return joined.select(F.col("l._w.start").alias("window_start"),
                          F.col("l._w.end").alias("window_end"),
                          *[expr.alias(name) for name, expr in output.items()])
