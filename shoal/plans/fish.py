@@ -225,21 +225,32 @@ def delay_profile(routed: DataFrame) -> DataFrame:
     return seen.groupBy("input", minutes.alias("minutes")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def printed_line(branch: str) -> Column:
+    """The line that a printing branch of the job shows for a row of its result."""
+    record = lambda prefix="": format_record(*[F.col(prefix + c) for c in ("name", "count", "timestamp")])
+    plain = lambda *cols: F.concat_ws(", ", *[F.col(c).cast("string") for c in cols])
+    return {
+        "first_route_window_sum": record,
+        "dozens_window_join": record,
+        "second_route_running_max": lambda: plain("name", "count", "timestamp"),
+        "third_route_running_max": lambda: plain("name", "a", "b"),
+        "third_route_running_max_by": lambda: plain("name", "a", "b"),
+        "third_route_window_cascade": lambda: F.concat(plain("name", "count"), F.lit(", "), record("state.")),
+    }[branch]()
+
+
 def printed_results(routed: DataFrame) -> DataFrame:
     """Every line that the printing branches of the job show, with the branch it comes from."""
-    record = lambda name, count, timestamp: format_record(F.col(name), F.col(count), F.col(timestamp))
-    plain = lambda *cols: F.concat_ws(", ", *[F.col(c).cast("string") for c in cols])
-    lines = {
-        "first_route_window_sum": (first_route_sum(routed), record("name", "count", "timestamp")),
-        "dozens_window_join": (route_join(routed), record("name", "count", "timestamp")),
-        "second_route_running_max": (second_route_max(routed), plain("name", "count", "timestamp")),
-        "third_route_running_max": (third_route_max(routed), plain("name", "a", "b")),
-        "third_route_running_max_by": (third_route_max_by(routed), plain("name", "a", "b")),
-        "third_route_window_cascade": (third_route_cascade(routed), F.concat(
-            plain("name", "count"), F.lit(", "), record("state.name", "state.count", "state.timestamp"))),
+    results = {
+        "first_route_window_sum": first_route_sum(routed),
+        "dozens_window_join": route_join(routed),
+        "second_route_running_max": second_route_max(routed),
+        "third_route_running_max": third_route_max(routed),
+        "third_route_running_max_by": third_route_max_by(routed),
+        "third_route_window_cascade": third_route_cascade(routed),
     }
-    return reduce(DataFrame.unionByName, [df.select(F.lit(branch).alias("branch"), text.alias("text"))
-                                          for branch, (df, text) in lines.items()])
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(branch).alias("branch"), printed_line(branch).alias("text")) for branch, df in results.items()])
 
 
 def name_window_counts(routed: DataFrame) -> DataFrame:
@@ -399,9 +410,11 @@ LATE_DELAY_SECONDS = 60
 
 
 def flag_late_rows(rows: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
-                   size: str = WINDOW) -> DataFrame:
+                   size: str = WINDOW, newest: int | None = None) -> DataFrame:
     """Add the row's window and `late`: whether a streaming watermark would drop it.
 
+    `newest` is the largest ts before these rows in microseconds, where they continue a feed.
+
     Taken in `seq` order, the watermark before a row is the largest ts among earlier rows minus
     the delay, and a row is late when its window ends at or before that watermark. The running
     maximum that includes the row itself gives the same answer: when the row raises the maximum
@@ -411,18 +424,23 @@ def flag_late_rows(rows: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
     micros = F.unix_micros(F.col("ts"))
     run = running_aggregates(rows, [], [F.col("seq")], [Running("_max_ts", "max", micros)])
     run = run.withColumn("_w", F.window("ts", size))
-    late = F.unix_micros(F.col("_w.end")) <= F.col("_max_ts") - F.lit(delay_seconds * 1_000_000)
+    seen = F.greatest("_max_ts", F.lit(newest).cast("long"))
+    late = F.unix_micros(F.col("_w.end")) <= seen - F.lit(delay_seconds * 1_000_000)
     return (run.withColumn("late", late)
             .withColumn("window_start", F.col("_w.start"))
             .withColumn("window_end", F.col("_w.end")).drop("_w", "_max_ts"))
 
 
-def late_flagged_fish(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
-    """Accepted socket fish rows without `test`, with window and late flag."""
+def timed_fish(fish_lines: DataFrame) -> DataFrame:
+    """Accepted socket fish rows without `test`."""
     checked = validate_fish(socket_lines(fish_lines)).filter("accepted")
-    rows = exclude_values(checked, "name", [EXCLUDED_NAME]).select(
+    return exclude_values(checked, "name", [EXCLUDED_NAME]).select(
         F.col("position").alias("seq"), "ts", "name", "a", "b", "line")
-    return flag_late_rows(rows, delay_seconds)
+
+
+def late_flagged_fish(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """Accepted socket fish rows without `test`, with window and late flag."""
+    return flag_late_rows(timed_fish(fish_lines), delay_seconds)
 
 
 def late_fish_window_counts_of(fish_lines: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
@@ -437,6 +455,13 @@ def late_fish_window_counts(spark: SparkSession, base_dir: str,
     return late_fish_window_counts_of(read_table(spark, base_dir, "fish_lines"), delay_seconds)
 
 
+def late_fish_rows(spark: SparkSession, base_dir: str,
+                   delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """The socket fish rows that `late_fish_window_counts` drops, with the window each missed."""
+    late = late_flagged_fish(read_table(spark, base_dir, "fish_lines"), delay_seconds).filter("late")
+    return late.select("seq", "ts", "name", "a", "b", "window_start", "window_end")
+
+
 def run_late_fish_counts(spark: SparkSession, base_dir: str, late_path: str,
                          delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
     """Write the dropped late rows to a side table and return the window counts."""
@@ -600,13 +625,20 @@ t AS (SELECT name, w, a, b FROM routed WHERE route = 'third')
 SELECT {_WINDOW}, l.name, l.a + r.a AS count, r.b AS timestamp
 FROM t AS l JOIN t AS r USING (name, w)"""
 
-LATE_FISH_WINDOW_COUNTS_SQL = _FISH_PARSED + """,
+_LATE_FISH = _FISH_PARSED + """,
 socket AS (
-  SELECT position AS seq, ts, name, w,
+  SELECT position AS seq, ts, name, a, b, w,
          max(epoch_us(ts)) OVER (ORDER BY position ROWS UNBOUNDED PRECEDING) AS top
   FROM checked JOIN (SELECT input, position, floor(epoch_us(ts) / 20000000) AS w FROM checked)
        USING (input, position)
   WHERE input = 'socket' AND accepted AND name <> 'test')
+"""
+
+LATE_FISH_ROWS_SQL = _LATE_FISH + """
+SELECT seq, ts, name, a, b, to_timestamp(w * 20) AS window_start, to_timestamp(w * 20 + 20) AS window_end
+FROM socket WHERE (w * 20 + 20) * 1000000 <= top - 60000000"""
+
+LATE_FISH_WINDOW_COUNTS_SQL = _LATE_FISH + """
 SELECT name, to_timestamp(w * 20) AS window_start, to_timestamp(w * 20 + 20) AS window_end,
        count(*)::BIGINT AS count
 FROM socket WHERE (w * 20 + 20) * 1000000 > top - 60000000

@@ -20,6 +20,9 @@ from shoal.functions.hashing import hash_partition, string_hash
 from shoal.operators.scan import Running, running_aggregates
 
 
+FETCH_SPAN = 10_000   # offsets that a bounded fetch looks at first
+
+
 def topic_stream(spark: SparkSession, bootstrap: str, topics: str | list[str],
                  starting: str = "earliest") -> DataFrame:
     """Subscribe to topics as a stream; with no saved position, start at the earliest offset.
@@ -83,21 +86,42 @@ def record_texts(messages: DataFrame) -> DataFrame:
                        utf8_text(F.col("value")).alias("value"), "timestamp")
 
 
+def fetch_windows(messages: DataFrame, fetches: Mapping[int, tuple[int, int]], span: int = FETCH_SPAN) -> dict[int, int]:
+    """Per partition, an offset behind which a fetch needs no message: what lies between its start and
+    there exceeds the budget, or is all there is.
+
+    Windows of offsets grow fourfold until they hold enough bytes. So about as much is read as the
+    budgets allow, and not what the partitions hold.
+    """
+    last = {r.partition: r.last for r in messages.filter(F.col("partition").isin(list(fetches)))
+            .groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    ends: dict[int, int] = {p: 0 for p in fetches if last.get(p, -1) < fetches[p][0]}
+    while still := [p for p in fetches if p not in ends]:
+        until = {p: fetches[p][0] + span for p in still}
+        held = _between(messages, {p: fetches[p][0] for p in still}, until)
+        sizes = held.select("partition", "offset", message_bytes().alias("bytes")).distinct()
+        total = {r.partition: r.total for r in sizes.groupBy("partition").agg(F.sum("bytes").alias("total")).collect()}
+        ends |= {p: until[p] for p in still if until[p] > last[p] or total.get(p, 0) > fetches[p][1]}
+        span *= 4
+    return ends
+
+
+def _between(messages: DataFrame, starts: Mapping[int, int], ends: Mapping[int, int]) -> DataFrame:
+    # Plain comparisons reach the scan, so it can skip what lies outside the offsets.
+    return messages.filter(reduce(or_, [
+        (F.col("partition") == p) & (F.col("offset") >= start) & (F.col("offset") < ends[p])
+        for p, start in starts.items()], F.lit(False)))
+
+
 def fetch_partitions(messages: DataFrame, topic: str, fetches: Mapping[int, tuple[int, int]]) -> DataFrame:
     """One bounded read: per partition p in `fetches` = {p: (start_offset, max_bytes)}, the
     distinct messages from the start offset in offset order, keeping the longest prefix whose
     running key+value byte total fits the budget.
-
-    The running total is computed with the hot-key-safe scan, so one large partition does not
-    land in one task.
     """
-    parts = list(fetches)
-    budget = F.element_at(F.create_map(*[x for p in parts for x in (F.lit(p), F.lit(fetches[p][1]))]),
+    budget = F.element_at(F.create_map(*[x for p in fetches for x in (F.lit(p), F.lit(fetches[p][1]))]),
                           F.col("partition"))
-    # Plain comparisons reach the scan, so it can skip what lies before the offsets.
-    wanted = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= fetches[p][0]) for p in parts],
-                    F.lit(False))
-    msgs = distinct_messages(messages.filter((F.col("topic") == topic) & wanted))
+    own = messages.filter(F.col("topic") == topic)
+    msgs = distinct_messages(_between(own, {p: start for p, (start, _) in fetches.items()}, fetch_windows(own, fetches)))
     msgs = msgs.withColumn("_bytes", message_bytes())
     run = running_aggregates(msgs, ["partition"], [F.col("offset")],
                              [Running("_total", "sum", F.col("_bytes"))])

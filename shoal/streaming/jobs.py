@@ -6,30 +6,30 @@ folder of captured messages). Every job reuses the batch operators where Spark a
 streams, and the per-key state operators of `shoal.streaming.state` where order matters.
 Run them with `shoal.streaming.run.run_resumable` and a checkpoint folder.
 
-No row is lost for being late. Sources that can deliver a row twice are first stored with
-`new_rows_sink`, which compares with the stored rows instead of waiting a limited time. Counts per
-window run in update mode into a `keyed_table_sink`, where a late row corrects its window. To get
-each window once instead, when it closes, give the source a watermark (`delay`): that drops the
-rows which come later still.
+No row is lost for being late. Of sources that can deliver a row twice, `first_arrivals` keeps the
+first, however late the other comes. Counts per window run in update mode into a `keyed_table_sink`,
+where a late row corrects its window. To get each window once instead, when it closes, give the
+source a watermark (`delay`): that drops the rows which come later still.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoal.plans import fish, keyed, markers
-from shoal.plans.words import pair_line, whitespace_pairs_of, word_window_counts_of
+from shoal.plans.topics import latest_values_of
+from shoal.plans.words import STREAM_WINDOW, pair_line, whitespace_pairs_of, word_window_counts_of
 from shoal.sources.files import read_line_stream
 from shoal.sources.topics import record_texts
 from shoal.streaming.run import run_resumable
-from shoal.streaming.tables import Sink, keyed_table_sink, new_rows_sink, prepare, read_new_rows
-from shoal.streaming.state import (stream_count_window_average, stream_running_fold,
-                                   stream_running_max, stream_running_max_by,
+from shoal.streaming.tables import (Sink, keyed_table_sink, latest_mark, prepare, printing_sink,
+                                    read_new_rows, rows_sink)
+from shoal.streaming.state import (first_arrivals, quiet_window_counts, stream_count_window_average,
+                                   stream_running_fold, stream_running_max, stream_running_max_by,
                                    stream_split_on_marker)
+from shoal.streaming.time import with_time
 from shoal.functions.encoding import utf8_text
 from shoal.operators.routing import fish_state
 from shoal.operators.windows import window_aggregate, window_join
@@ -44,46 +44,36 @@ GENERATED_SCHEMA = "key BIGINT, label STRING, payload STRING, one INT, ts TIMEST
 ROUTED_SCHEMA = ("input STRING, partition INT, position BIGINT, ts TIMESTAMP, name STRING, "
                  "a BIGINT, b BIGINT, route STRING")
 
-# What names a message, a merged fish row and a generated row.
-MESSAGE_KEYS = ["topic", "partition", "offset"]
-ROUTED_KEYS = ["input", "partition", "position"]
-LABEL_KEYS = ["label"]
-
 
 def topic_rows(spark: SparkSession, path: str) -> DataFrame:
     """Captured topic messages in a folder, read as a stream of Kafka-schema rows."""
     return read_line_stream(spark, path, TOPIC_SCHEMA)
 
 
-def message_sink(path: str) -> Sink:
-    """Store each message once in the table at `path`, however late a copy comes."""
-    return new_rows_sink(path, MESSAGE_KEYS, near="offset")
+def new_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, however late a copy comes."""
+    return first_arrivals(messages, ["topic", "partition"], "offset")
 
 
 def _watched(df: DataFrame, ts: str, delay: str | None) -> DataFrame:
-    return df.withWatermark(ts, delay) if delay else df
+    return with_time(df, delay, ts, ts) if delay else df
 
 
 # ---- the multi-stream fish job ------------------------------------------------------------
 
 def _all_fish_lines(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """Socket lines (seq, ts, line) and topic messages as rows of one form."""
-    topic = messages.filter(F.col("topic").isin(list(fish.FISH_TOPICS)))
+    """Socket lines (seq, ts, line) and topic messages, each once, as rows of one form."""
+    topic = new_messages(messages.filter(F.col("topic").isin(list(fish.FISH_TOPICS))))
     return fish.socket_lines(lines).unionByName(fish.message_lines(topic))
 
 
 def stage_routed_fish(spark: SparkSession, lines_dir: str, topics_dir: str) -> DataFrame:
-    """The merged, parsed, filtered and routed stream that every branch reads once `routed_sink`
-    has stored it."""
+    """The merged, parsed, filtered and routed stream that every branch reads once a
+    `rows_sink` has stored it."""
     lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA)
     return fish.route_fish(fish.validate_fish(_all_fish_lines(lines, topic_rows(spark, topics_dir))))
 
 
-def routed_sink(path: str) -> Sink:
-    """Store each routed row once: a message that is delivered twice gives two equal rows."""
-    return new_rows_sink(path, ROUTED_KEYS, near="position")
-
-
 def staged_fish(spark: SparkSession, staged_dir: str, delay: str | None = None) -> DataFrame:
     """The stored routed rows as a stream; with `delay`, windows close that long after the newest
     row, and later rows are dropped."""
@@ -118,11 +108,6 @@ def route_join_stream(staged_left: DataFrame, staged_right: DataFrame) -> DataFr
     return out
 
 
-def record_lines(df: DataFrame, *cols: str) -> DataFrame:
-    """Records printed as comma-separated fields, e.g. `name, count, timestamp`."""
-    return df.select(F.concat_ws(", ", *[F.col(c).cast("string") for c in cols]).alias("value"))
-
-
 MERGED_ORDER = ["_t", "_input", "partition", "position"]
 
 
@@ -178,10 +163,23 @@ def marker_segment_stream(spark: SparkSession, lines_dir: str, by_channel: bool
     return stream_split_on_marker(values.drop("channel"), "value", "seq", markers.MARKER)
 
 
-def sink_result_lines(df: DataFrame, *cols: str) -> DataFrame:
-    """Results printed as `sink result: <value>`, with `: ` between several values."""
-    values = F.concat_ws(": ", *[F.col(c).cast("string") for c in cols])
-    return df.select(F.concat(F.lit("sink result: "), values).alias("value"))
+def result_line(*cols: str) -> Column:
+    """A printed result, `sink result: <value>`, with `: ` between several values."""
+    return F.concat(F.lit("sink result: "), F.concat_ws(": ", *[F.col(c).cast("string") for c in cols]))
+
+
+def run_keyed_averages(spark: SparkSession, lines_dir: str, root: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Store every average in `<root>/averages` and print it to `<root>/printed`."""
+    sink = printing_sink(rows_sink(f"{root}/averages"), f"{root}/printed", result_line("key", "average"))
+    return run_resumable(keyed_average_stream(spark, lines_dir), checkpoint, sink, trigger=trigger)
+
+
+def run_marker_segments(spark: SparkSession, lines_dir: str, root: str, checkpoint: str,
+                        by_channel: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Store every closed segment in `<root>/segments` and print it to `<root>/printed`."""
+    sink = printing_sink(rows_sink(f"{root}/segments"), f"{root}/printed", result_line("text"))
+    return run_resumable(marker_segment_stream(spark, lines_dir, by_channel), checkpoint, sink, trigger=trigger)
 
 
 # ---- text streams -------------------------------------------------------------------------
@@ -211,8 +209,8 @@ def word_window_stream(lines: DataFrame, delay: str | None = None) -> DataFrame:
 
 def message_count_stream(messages: DataFrame, topic: str = "tank-notes",
                          delay: str | None = None) -> DataFrame:
-    """Each distinct message text per 60 s window of message time. `messages` reads a table of
-    `message_sink`, so that a message counts once."""
+    """Each distinct message text per 60 s window of message time. `messages` holds each message
+    once, as a stored table of `new_messages` does."""
     msgs = _watched(messages, "timestamp", delay).filter(F.col("topic") == topic)
     msgs = msgs.filter(F.col("value").isNotNull()).withColumn("message", utf8_text(F.col("value")))
     out = window_aggregate(msgs, ["message"], "timestamp", "60 seconds",
@@ -221,17 +219,34 @@ def message_count_stream(messages: DataFrame, topic: str = "tank-notes",
 
 
 def topic_record_stream(messages: DataFrame, topic: str | None = None) -> DataFrame:
-    """Messages with metadata and text key and value; store them with `message_sink`."""
-    return record_texts(messages if topic is None else messages.filter(F.col("topic") == topic))
+    """Each message once, with metadata and text key and value."""
+    return record_texts(new_messages(messages if topic is None else messages.filter(F.col("topic") == topic)))
+
 
+def latest_value_stream(messages: DataFrame) -> DataFrame:
+    """The latest value per topic, partition and key, where null tells that the key is gone."""
+    return latest_values_of(messages)
 
-def label_sink(path: str) -> Sink:
-    """Store each generated row once: a source that restarts sends its last rows again."""
-    return new_rows_sink(path, LABEL_KEYS)
+
+def run_latest_values(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep keyed topics as the table `path` (`read_keyed_table`): each update replaces the row of its
+    key, and a message without a value deletes it."""
+    sink = keyed_table_sink(path, ["topic", "partition", "key"], removed="value IS NULL")
+    return run_resumable(latest_value_stream(messages), checkpoint, sink, output_mode="update", trigger=trigger)
+
+
+def new_labels(events: DataFrame) -> DataFrame:
+    """Each generated row once, at its first arrival: a source that restarts sends its last rows again.
+
+    Labels count up, so they are remembered as intervals of the number that they end with.
+    """
+    parts = [F.regexp_extract("label", r"(?s)\A(.*?)((?:0|[1-9][0-9]{0,17})?)\z", k) for k in (1, 2)]
+    number = F.coalesce(parts[1].try_cast("long"), F.lit(-1))
+    return first_arrivals(events.withColumns({"_stem": parts[0], "_at": number}), ["_stem"], "_at", "ts").drop("_stem", "_at")
 
 
 def sequence_count_stream(events: DataFrame, delay: str | None = None) -> DataFrame:
-    """Labels per key and 60 s window; `events` reads a table of `label_sink`."""
+    """Labels per key and 60 s window; `events` holds each label once."""
     out = window_aggregate(_watched(events, "ts", delay), ["key"], "ts", "60 seconds",
                            [F.count(F.lit(1)).alias("count")])
     return out.select("key", "window_start", "window_end", "count")
@@ -243,52 +258,99 @@ def sequence_total_stream(events: DataFrame) -> DataFrame:
 
 
 def _stored_first(spark: SparkSession, rows: DataFrame, checkpoint: str, path: str,
-                  sink: Callable[[str], Sink], trigger: dict | None) -> StreamingQuery:
+                  trigger: dict | None) -> StreamingQuery:
     """Start storing `rows` at `path`, from where other queries read them. A run that ends with
     the available rows is awaited, so that the others find all of them."""
     prepare(spark, path)
-    query = run_resumable(rows, checkpoint, sink(path), trigger=trigger)
+    query = run_resumable(rows, checkpoint, rows_sink(path), trigger=trigger)
     if trigger and trigger.get("availableNow"):
         query.awaitTermination()
     return query
 
 
+def run_message_counts(spark: SparkSession, messages: DataFrame, root: str, checkpoint_root: str,
+                       topic: str = "tank-notes", trigger: dict | None = None) -> dict:
+    """Store the messages of a topic once each in `<root>/messages`, keep their counts per window and
+    text in the table `<root>/counts`, and print each count to `<root>/printed` whenever it changes."""
+    own = new_messages(messages.filter(F.col("topic") == topic))
+    stored = _stored_first(spark, own, f"{checkpoint_root}/messages", f"{root}/messages", trigger)
+    counts = message_count_stream(read_new_rows(spark, f"{root}/messages", TOPIC_SCHEMA), topic)
+    sink = printing_sink(keyed_table_sink(f"{root}/counts", ["window_start", "message"]),
+                         f"{root}/printed", result_line("message", "count"))
+    return {"messages": stored, "counts": run_resumable(
+        counts, f"{checkpoint_root}/counts", sink, output_mode="update", trigger=trigger)}
+
+
 def run_sequence_counts(spark: SparkSession, events: DataFrame, root: str, checkpoint_root: str,
                         trigger: dict | None = None) -> dict:
     """The counting job from its source to its counts: `events` (such as `sequence_stream`) are
-    stored once each, and counted per key and 60 s window in the table `<root>/counts`.
+    stored once each, counted per key and 60 s window in the table `<root>/counts`, and each count is
+    printed to `<root>/printed` whenever it changes.
 
     Progress is saved with every micro-batch, by default every 6 seconds. Returns both queries.
     """
     trigger = trigger or {"processingTime": "6 seconds"}
-    stored = _stored_first(spark, events, f"{checkpoint_root}/events", f"{root}/events", label_sink, trigger)
+    stored = _stored_first(spark, new_labels(events), f"{checkpoint_root}/events", f"{root}/events", trigger)
     counts = sequence_count_stream(read_new_rows(spark, f"{root}/events", GENERATED_SCHEMA))
+    sink = printing_sink(keyed_table_sink(f"{root}/counts", ["key", "window_start"]),
+                         f"{root}/printed", result_line("key", "count"))
     return {"events": stored, "counts": run_resumable(
-        counts, f"{checkpoint_root}/counts", keyed_table_sink(f"{root}/counts", ["key", "window_start"]),
-        output_mode="update", trigger=trigger)}
+        counts, f"{checkpoint_root}/counts", sink, output_mode="update", trigger=trigger)}
 
 
-def run_word_table(lines: DataFrame, checkpoint: str, sink: Sink, delay: str,
+def run_word_table(lines: DataFrame, checkpoint: str, sink: Sink, quiet: str = "1 minute",
                    trigger: dict | None = None) -> StreamingQuery:
     """Append the word counts of each 30 s window to a database table with the columns `word` and
-    `count`, once the window is `delay` old. `sink` is a `jdbc_batch_sink`."""
-    counts = word_window_stream(lines, delay).select("word", "count")
-    return run_resumable(counts, checkpoint, sink, trigger=trigger)
+    `count`, once no line of the window has come for the time `quiet`. `sink` is a `jdbc_batch_sink`.
+
+    No newer lines are needed, so the last windows reach the table too. A line that comes later still
+    is not lost: its words are added as further rows.
+    """
+    pairs = whitespace_pairs_of(lines, keep=("ts",))
+    counts = quiet_window_counts(pairs, "word", "ts", STREAM_WINDOW, quiet)
+    return run_resumable(counts.select("word", "count"), checkpoint, sink, output_mode="update",
+                         trigger=trigger or {"processingTime": "10 seconds"})
 
 
 # ---- late rows and the whole multi-stream job ---------------------------------------------
 
-def late_fish_count_stream(spark: SparkSession, lines_dir: str, delay: str = "60 seconds"
-                           ) -> DataFrame:
-    """Socket fish rows per name and 20 s window with an event-time watermark of `delay`;
-    Spark drops rows whose window the watermark has already passed. (The batch form,
-    `fish.late_fish_window_counts`, applies the watermark row by row; a stream advances it
-    once per micro-batch, so it can only keep more rows.)"""
-    lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA).withWatermark("ts", delay)
-    checked = fish.validate_fish(fish.socket_lines(lines)).filter("accepted")
-    rows = checked.filter(F.col("name") != fish.EXCLUDED_NAME)
-    out = window_aggregate(rows, ["name"], "ts", fish.WINDOW, [F.count(F.lit(1)).alias("count")])
-    return out.select("name", "window_start", "window_end", "count")
+def late_rows_sink(kept_path: str, late_path: str, delay_seconds: int = fish.LATE_DELAY_SECONDS) -> Sink:
+    """Part socket fish rows into those that a watermark keeps and those that it drops, both with
+    their window. The watermark moves row by row, in seq order within a micro-batch."""
+    kept, late = rows_sink(kept_path), rows_sink(late_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_mark(batch.sparkSession, late_path, batch_id)
+        flagged = fish.flag_late_rows(batch, delay_seconds, newest=newest).persist()
+        late(flagged.filter("late").drop("late"), batch_id)
+        kept(flagged.filter("NOT late").drop("late"), batch_id)
+        own = flagged.agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = max((t for t in (own, newest) if t is not None), default=None)
+        latest_mark(batch.sparkSession, late_path, batch_id + 1, newest)
+        flagged.unpersist()
+
+    return write
+
+
+def run_late_fish_counts(spark: SparkSession, lines_dir: str, root: str, checkpoint_root: str,
+                         delay_seconds: int = fish.LATE_DELAY_SECONDS, trigger: dict | None = None) -> dict:
+    """Count socket fish rows per name and 20 s window in the table `<root>/counts`, while the rows
+    that come behind the watermark go to the side table `<root>/late`."""
+    prepare(spark, f"{root}/kept")
+    rows = fish.timed_fish(read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA))
+    split = run_resumable(rows, f"{checkpoint_root}/split",
+                          late_rows_sink(f"{root}/kept", f"{root}/late", delay_seconds), trigger=trigger)
+    if trigger and trigger.get("availableNow"):
+        split.awaitTermination()
+    kept = read_new_rows(spark, f"{root}/kept", "name STRING, window_start TIMESTAMP, window_end TIMESTAMP")
+    counts = kept.groupBy("name", "window_start", "window_end").agg(F.count("*").alias("count"))
+    return {"split": split, "counts": run_resumable(
+        counts, f"{checkpoint_root}/counts", keyed_table_sink(f"{root}/counts", ["name", "window_start"]),
+        output_mode="update", trigger=trigger)}
+
+
+PRINTED = ("first_route_window_sum", "dozens_window_join", "second_route_running_max", "third_route_running_max",
+           "third_route_running_max_by", "third_route_window_cascade")
 
 
 def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_root: str,
@@ -297,14 +359,19 @@ def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_r
     query reading them. Returns the started queries by branch name.
 
     Windows and latest states are tables with one row per key (`read_keyed_table`), so late rows
-    correct them; the other branches add rows. Each query has its own checkpoint under
+    correct them; the other branches add rows. The lines of the printing branches go to
+    `<out_root>/printed/<branch>`, where a window is printed again whenever it changes. Each query has its own checkpoint under
     `checkpoint_root`, so every branch resumes on its own after a stop.
     """
     root, ckpt = out_root.rstrip("/"), checkpoint_root.rstrip("/")
     staged = f"{root}/staged"
     queries = {"staged": _stored_first(spark, stage_routed_fish(spark, lines_dir, topics_dir),
-                                       f"{ckpt}/staged", staged, routed_sink, trigger)}
+                                       f"{ckpt}/staged", staged, trigger)}
     rows = lambda: staged_fish(spark, staged)
+
+    def shown(name: str, sink: Sink) -> Sink:
+        return printing_sink(sink, f"{root}/printed/{name}", fish.printed_line(name)) if name in PRINTED else sink
+
     tables = {
         "first_route_window_sum": (first_route_sum_stream(rows()), ["window_start"]),
         "fish_window_count": (fish_window_count_stream(rows()), ["name", "window_start"]),
@@ -316,7 +383,7 @@ def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_r
         "third_route_latest_max_by": (fish.third_route_latest_max_by_of(rows()), ["name"]),
     }
     for name, (df, keys) in tables.items():
-        queries[name] = run_resumable(df, f"{ckpt}/{name}", keyed_table_sink(f"{root}/{name}", keys),
+        queries[name] = run_resumable(df, f"{ckpt}/{name}", shown(name, keyed_table_sink(f"{root}/{name}", keys)),
                                       output_mode="update", trigger=trigger)
     added = {
         "dozens_window_join": route_join_stream(rows(), rows()),
@@ -327,13 +394,13 @@ def run_multi_stream(spark: SparkSession, lines_dir: str, topics_dir: str, out_r
         "fish_state_lines": fish.second_route_record_lines(rows()),
     }
     for name, df in added.items():
-        queries[name] = run_resumable(df, f"{ckpt}/{name}", "parquet", f"{root}/{name}", trigger=trigger)
+        queries[name] = run_resumable(df, f"{ckpt}/{name}", shown(name, rows_sink(f"{root}/{name}")), trigger=trigger)
     return queries
 
 
 def fish_validation_stream(spark: SparkSession, lines_dir: str, topics_dir: str) -> DataFrame:
     """Every socket line and fish topic message, parsed or set aside with a reason. Store it with
-    `routed_sink`, or from there with `run.split_sink` in separate tables."""
+    `run.split_sink` in separate tables."""
     lines = read_line_stream(spark, lines_dir, FISH_LINE_SCHEMA)
     return fish.validate_fish(_all_fish_lines(lines, topic_rows(spark, topics_dir)))
 

@@ -8,12 +8,14 @@ with each checkpoint and restored after a restart, so every emitted row is emitt
 
 from __future__ import annotations
 
-from typing import Iterator
+from bisect import bisect_right
+from typing import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from shoal.session import ship_code
 
@@ -28,6 +30,90 @@ def _truncating(total: int, n: int) -> int:
     return q if total >= 0 else -q
 
 
+SPAN = 100_000    # numbers whose arrivals are remembered together
+
+
+def new_numbers(numbers: list[int], starts: list[int], ends: list[int]) -> tuple[list[bool], list[int], list[int]]:
+    """Which numbers are not in the closed intervals `starts` to `ends`, nor earlier in the list, and
+    the intervals with them. Neighbouring intervals become one."""
+    starts, ends, fresh = list(starts), list(ends), []
+    for number in numbers:
+        at = bisect_right(starts, number)
+        fresh.append(at == 0 or ends[at - 1] < number)
+        if not fresh[-1]:
+            continue
+        after, before = at < len(starts) and starts[at] == number + 1, at > 0 and ends[at - 1] == number - 1
+        if before and after:
+            ends[at - 1] = ends.pop(at)
+            starts.pop(at)
+        elif before:
+            ends[at - 1] = number
+        elif after:
+            starts[at] = number
+        else:
+            starts.insert(at, number)
+            ends.insert(at, number)
+    return fresh, starts, ends
+
+
+def first_arrivals(df: DataFrame, keys: Sequence[str], number: str, order: str | None = None) -> DataFrame:
+    """Each row of a stream whose `number` has not arrived before for its `keys`, however long ago.
+
+    Of rows with one number in a micro-batch, the one with the smallest `order` counts. The numbers
+    seen are kept as intervals, so a feed that counts up without gaps takes a few bytes, and no stored
+    row is read again. Busy keys are spread by spans of the number.
+    """
+    # Pandas has no whole numbers with nulls, so others than those compared travel as text.
+    whole = [f.name for f in df.schema if isinstance(f.dataType, IntegralType)]
+    packed = df.select(*[F.col(c).cast("string").alias(c) if c in whole else F.col(c) for c in df.columns],
+                       F.col(number).cast("long").alias("_number"), F.floor(F.col(number) / SPAN).alias("_span"),
+                       *([F.col(order).alias("_order")] if order else []))
+    by = ["_number"] + ["_order"] * bool(order)
+
+    def step(k, frames, state: GroupState):
+        rows = _ordered(frames, by)
+        fresh, starts, ends = new_numbers(rows["_number"].tolist(), *(state.get if state.exists else ([], [])))
+        state.update((starts, ends))
+        yield rows.loc[fresh, columns]
+
+    columns = df.columns
+    ship_code(df.sparkSession)
+    schema = StructType([StructField(f.name, StringType() if f.name in whole else f.dataType) for f in df.schema])
+    out = packed.groupBy(*keys, "_span").applyInPandasWithState(
+        step, schema, "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout)
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
+
+
+def quiet_window_counts(df: DataFrame, col: str, ts: str, size: str, quiet: str, parts: int = 16) -> DataFrame:
+    """Count the values of `col` per tumbling window of `ts`, and emit a window when none of its rows
+    has come for the time `quiet`: its `window_start`, `window_end`, `col` and `count`.
+
+    A clock decides, so a window needs no newer rows to close. Rows that come after that are counted
+    anew and emitted in the same way. A window is split into `parts` by value.
+    """
+    pause = int(df.sparkSession.sql(f"SELECT unix_millis(timestamp '1970-01-01 00:00:00Z' + interval {quiet})").first()[0])
+
+    def step(k, frames, state: GroupState):
+        held = dict(zip(*state.get)) if state.exists else {}
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"window_start": k[0], "window_end": k[1], col: list(held), "count": list(held.values())})
+            return
+        for frame in frames:
+            for value, count in frame[col].value_counts(sort=False).items():
+                held[value] = held.get(value, 0) + count
+        state.update((list(held), [int(n) for n in held.values()]))
+        state.setTimeoutDuration(pause)
+
+    ship_code(df.sparkSession)
+    rows = df.select(F.window(ts, size).alias("_w"), col).select(
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        F.pmod(F.xxhash64(col), F.lit(parts)).alias("_part"), col)
+    return rows.groupBy("window_start", "window_end", "_part").applyInPandasWithState(
+        step, f"window_start timestamp, window_end timestamp, {col} string, count long",
+        "seen array<string>, counts array<long>", "update", GroupStateTimeout.ProcessingTimeTimeout)
+
+
 def stream_count_window_average(df: DataFrame, key: str = "key", value: str = "value",
                                 seq: str = "seq", n: int = 3) -> DataFrame:
     """Every complete group of `n` consecutive values of a key emits (key, group_no, average),

@@ -3,6 +3,7 @@ rows. Input arrives as Parquet files in a folder, several micro-batches per run.
 
 import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,8 +15,8 @@ from shoal.plans import fish, markers, words
 from shoal.sources.files import read_line_stream
 from shoal.streaming import jobs
 from shoal.streaming.run import run_resumable
-from shoal.streaming.state import stream_split_on_marker
-from shoal.streaming.tables import keyed_table_sink, new_rows_sink, read_keyed_table, read_new_rows
+from shoal.streaming.state import new_numbers, stream_split_on_marker
+from shoal.streaming.tables import keyed_table_sink, read_keyed_table, read_new_rows, rows_sink
 
 UTC = dt.timezone.utc
 
@@ -100,7 +101,7 @@ def test_staged_fish_branches_equal_batch(spark, tiny, tmp_path):
         _write_chunks(lines, lines_dir, bounds, "ts", start)
         _write_chunks(msgs, msgs_dir, bounds, "timestamp", start)
         _drain(jobs.stage_routed_fish(spark, lines_dir, msgs_dir), staged, ckpt,
-               sink=jobs.routed_sink(staged))
+               sink=rows_sink(staged))
         # The fold reads each staged time slice as one micro-batch, so arrival is in order
         # and its state carries across the restart.
         _drain(jobs.third_route_fold_stream(read_new_rows(spark, staged, jobs.ROUTED_SCHEMA)),
@@ -142,10 +143,6 @@ def test_word_totals_upserted(spark, tiny, tmp_path):
     assert _rows(read_keyed_table(spark, out)) == _rows(words.stream_word_totals(spark, tiny))
 
 
-def _closed(batch_df, watermark):
-    return batch_df.filter(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
-
-
 def _late_halves(table, column, folder):
     """Two files, the newer half of the rows first: all others then arrive late."""
     lo, hi = pc.min(table.column(column)).as_py(), pc.max(table.column(column)).as_py()
@@ -158,22 +155,26 @@ def _late_halves(table, column, folder):
 def test_counts_keep_rows_that_come_half_the_feed_late(spark, tiny, tmp_path):
     from shoal.plans import sequence, topics
     cases = [
-        ("topic_messages", "timestamp", jobs.TOPIC_SCHEMA, jobs.message_sink, jobs.message_count_stream,
+        ("topic_messages", "timestamp", jobs.TOPIC_SCHEMA, jobs.new_messages, jobs.message_count_stream,
          ["message", "window_start"], topics.message_counts),
-        ("generated_events", "ts", jobs.GENERATED_SCHEMA, jobs.label_sink, jobs.sequence_count_stream,
+        ("generated_events", "ts", jobs.GENERATED_SCHEMA, jobs.new_labels, jobs.sequence_count_stream,
          ["key", "window_start"], None)]
-    for name, column, schema, store, count, keys, batch in cases:
+    for name, column, schema, once, count, keys, batch in cases:
         src, stored, out = (str(tmp_path / f"{name}_{d}") for d in ("in", "stored", "out"))
         for _ in _late_halves(pq.read_table(f"{tiny}/{name}.parquet"), column, src):
-            _drain(read_line_stream(spark, src, schema), None, f"{stored}_ckpt", sink=store(stored))
+            _drain(once(read_line_stream(spark, src, schema)), None, f"{stored}_ckpt", sink=rows_sink(stored))
             _drain(count(read_new_rows(spark, stored, schema)), None, f"{out}_ckpt", "update",
                    keyed_table_sink(out, keys))
         got = read_keyed_table(spark, out)
         if batch:
             assert _rows(got) == _rows(batch(spark, tiny))
-        else:  # of a label sent twice, the first arrival counts, which here is another row
-            assert got.agg(F.sum("count")).first()[0] == \
-                spark.read.parquet(f"{tiny}/{name}.parquet").select("label").distinct().count()
+        else:  # of a label sent twice, the first arrival counts: here, the row in the newer half
+            events = spark.read.parquet(f"{tiny}/{name}.parquet")
+            lo, hi = events.agg(F.min("ts"), F.max("ts")).first()
+            arrival = F.struct((F.col("ts") < lo + (hi - lo) / 2).alias("second"), "ts")
+            first = events.groupBy("label").agg(F.min("key").alias("key"), F.min(arrival).alias("at")).select("key", "at.ts")
+            assert _rows(got) == _rows(first.groupBy("key", F.window("ts", "60 seconds")).count().select(
+                "key", "window.start", "window.end", "count"))
 
 
 def test_whole_multi_stream_job_equals_batch(spark, tiny, tmp_path):
@@ -195,6 +196,12 @@ def test_whole_multi_stream_job_equals_batch(spark, tiny, tmp_path):
             _rows(getattr(fish, name)(spark, tiny)), name
     for name in ("dozens_window_join", "fish_state_lines"):
         assert _rows(spark.read.parquet(f"{out}/{name}")) == _rows(getattr(fish, name)(spark, tiny)), name
+    printed = fish.multi_stream_printed_results(spark, tiny)
+    for name in jobs.PRINTED:
+        got = {r.value for r in spark.read.text(f"{out}/printed/{name}").select("value").collect()}
+        want = {r.text for r in printed.filter(F.col("branch") == name).collect()}
+        # Running values follow the order of arrival, and windows are printed at every change.
+        assert len(got) > 0 and (want <= got or "running" in name), name
     ids = ["input", "partition", "position"]
     for name in ("second_route_running_max", "third_route_running_max", "third_route_running_fold",
                  "third_route_running_max_by"):  # values follow the order of arrival, rows are the same
@@ -217,24 +224,137 @@ def test_word_window_and_topic_record_streams(spark, tiny, tmp_path):
     msg_dir, rec_out = str(tmp_path / "msgs"), str(tmp_path / "records")
     for _ in _late_halves(pq.read_table(f"{tiny}/topic_messages.parquet"), "timestamp", msg_dir):
         _drain(jobs.topic_record_stream(jobs.topic_rows(spark, msg_dir)), None, f"{rec_out}_ckpt",
-               sink=jobs.message_sink(rec_out))
+               sink=rows_sink(rec_out))
     assert _rows(spark.read.parquet(rec_out).drop("batch")) == _rows(topics.topic_record_scan(spark, tiny))
 
 
-def test_stored_tables_survive_repeated_batches(spark, tmp_path):
+def test_rows_of_a_repeated_batch_are_stored_once(spark, tmp_path):
     rows = lambda data: spark.createDataFrame(data, "k string, n long")
     out = str(tmp_path / "new")
-    sink = new_rows_sink(out, ["k", "n"], near="n")
-    for batch_id, data in ((0, [("a", 1), ("a", 1)]), (1, [("a", 1), ("b", 7)]), (1, [("b", 7)])):
+    sink = rows_sink(out)
+    for batch_id, data in ((0, [("a", 1), ("a", 1)]), (1, [("b", 7)]), (1, [("b", 7)])):
         sink(rows(data), batch_id)
-    assert _rows(spark.read.parquet(out).drop("batch")) == [("a", 1), ("b", 7)]
-    out = str(tmp_path / "keyed")
-    sink = keyed_table_sink(out, ["k"], buckets=3)
-    for batch_id, data in ((0, [(c, 0) for c in "abcdefg"] + [(None, 1)]), (1, [("a", 5), (None, 2)]),
-                           (1, [("a", 5), (None, 2)])):
-        sink(rows(data), batch_id)
-    assert _rows(read_keyed_table(spark, out)) == sorted(
-        [("a", 5), (None, 2), *((c, 0) for c in "bcdefg")], key=str)
+    assert _rows(spark.read.parquet(out).drop("batch")) == [("a", 1), ("a", 1), ("b", 7)]
+
+
+def _stored_rows(folder):
+    return sum(pq.read_metadata(str(f)).num_rows for f in folder.rglob("*.parquet"))
+
+
+def test_keyed_table_neither_grows_nor_loses_rows(spark, tmp_path):
+    rng, out, model = random.Random(3), tmp_path / "keyed", {}
+    schema = "k string, n long, v string"
+    for batch_id in range(24):
+        if batch_id % 7 == 0:
+            sink = keyed_table_sink(str(out), ["k"], removed="v IS NULL")  # as after a restart
+        keys = range(200) if batch_id == 0 else rng.sample(range(220), 6)
+        rows = [(None if k == 3 else f"k{k}", batch_id, rng.choice(["x", "y", None])) for k in keys]
+        sink(spark.createDataFrame(rows, schema), batch_id)
+        sink(spark.createDataFrame([("k1", -1, "again")], schema), batch_id)  # handed over again
+        model |= {k: (k, n, v) for k, n, v in rows}
+    assert _rows(read_keyed_table(spark, str(out))) == sorted((r for r in model.values() if r[2]), key=str)
+    # At most the table, its changes, and what one merge of each run has left behind.
+    assert _stored_rows(out) < 2 * 220 + 4 * 6 * 24
+
+
+def test_small_batches_leave_a_large_table_alone(spark, tmp_path):
+    sink = keyed_table_sink(str(tmp_path), ["k"])
+    sink(spark.range(200_000).selectExpr("id AS k", "id AS v"), 0)
+    first = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    for batch_id in range(1, 21):
+        sink(spark.range(3).selectExpr("id * 1000 AS k", f"{batch_id}L AS v"), batch_id)
+    assert first.items() <= {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}.items()
+    assert len(list(tmp_path.glob("part-*"))) < 10
+    got = read_keyed_table(spark, str(tmp_path))
+    assert got.count() == 200_000 and got.filter("k IN (0, 1000, 2000) AND v = 20").count() == 3
+
+
+def test_another_checkpoint_is_refused(spark, tmp_path):
+    src = str(tmp_path / "in")
+    spark.range(5).selectExpr("id AS seq", "current_timestamp() AS ts", "'1,2' AS line").write.parquet(src)
+    lines = read_line_stream(spark, src, jobs.KEYED_LINE_SCHEMA)
+    for name, sink, mode in (("rows", rows_sink, "append"), ("keyed", lambda p: keyed_table_sink(p, ["seq"]), "update")):
+        out = str(tmp_path / name)
+        _drain(lines, None, f"{out}_ckpt", mode, sink(out))
+        _drain(lines, None, f"{out}_ckpt", mode, sink(out))
+        with pytest.raises(Exception, match="another checkpoint"):
+            _drain(lines, None, f"{out}_other", mode, sink(out))
+
+
+def test_intervals_of_seen_numbers():
+    rng = random.Random(8)
+    seen, starts, ends = set(), [], []
+    for _ in range(300):
+        numbers = [rng.randrange(80) for _ in range(rng.randrange(4))]
+        fresh, starts, ends = new_numbers(numbers, starts, ends)
+        for number, is_new in zip(numbers, fresh):
+            assert is_new == (number not in seen)
+            seen.add(number)
+        held = [n for a, b in zip(starts, ends) for n in range(a, b + 1)]
+        assert held == sorted(seen) and all(b + 1 < a for b, a in zip(ends, starts[1:]))
+
+
+def test_latest_values_follow_updates_and_removals(spark, tiny, tmp_path):
+    from shoal.plans import topics
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for _ in _late_halves(pq.read_table(f"{tiny}/topic_messages.parquet"), "timestamp", src):
+        jobs.run_latest_values(jobs.topic_rows(spark, src), out, f"{out}_ckpt", {"availableNow": True}).awaitTermination()
+    assert _rows(read_keyed_table(spark, out)) == _rows(topics.topic_latest_values(spark, tiny))
+
+
+def test_late_rows_go_to_a_side_table(spark, tiny, tmp_path):
+    table = pq.read_table(f"{tiny}/fish_lines.parquet").sort_by("seq")
+    seqs = table.column("seq").to_pylist()
+    cuts = [seqs[0], seqs[len(seqs) // 3], seqs[len(seqs) // 2], seqs[-1] + 1]
+    src, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for start, bounds in enumerate(zip(cuts, cuts[1:])):
+        _write_chunks(table, src, [bounds], "seq", start)
+        for query in jobs.run_late_fish_counts(spark, src, root, f"{root}_ckpt", 5, {"availableNow": True}).values():
+            query.awaitTermination()
+    late = fish.late_fish_rows(spark, tiny, delay_seconds=5)
+    assert late.count() > 0
+    assert _rows(spark.read.parquet(f"{root}/late").select(*late.columns)) == _rows(late)
+    assert _rows(read_keyed_table(spark, f"{root}/counts").select("name", "window_start", "window_end", "count")) == \
+        _rows(fish.late_fish_window_counts(spark, tiny, delay_seconds=5))
+
+
+def test_word_table_gets_its_last_windows(spark, tiny, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for _ in _late_halves(pq.read_table(f"{tiny}/text_lines.parquet"), "ts", src):
+        pass
+    query = jobs.run_word_table(jobs.text_line_stream(spark, src), f"{out}_ckpt", rows_sink(out), "5 seconds",
+                                {"processingTime": "1 second"})
+    want = _rows(words.word_count_table_sink(spark, tiny))
+    for _ in range(60):
+        query.awaitTermination(2)
+        if os.path.exists(out) and spark.read.schema("word string, count long").parquet(out).count() >= len(want):
+            break
+    query.stop()
+    assert _rows(spark.read.parquet(out).drop("batch")) == want
+
+
+def test_jobs_print_their_results(spark, tiny, tmp_path):
+    from shoal.plans import keyed, topics
+    now = {"availableNow": True}
+    lines = lambda name: spark.read.text(str(tmp_path / name / "printed")).select("value")
+    for name, column, run in (
+            ("keyed_lines", "seq", jobs.run_keyed_averages), ("marker_lines", "seq", jobs.run_marker_segments)):
+        src = str(tmp_path / f"{name}_in")
+        table = pq.read_table(f"{tiny}/{name}.parquet")
+        _write_chunks(table, src, [(0, 2 ** 62)], column)
+        run(spark, src, str(tmp_path / name), str(tmp_path / f"{name}_ckpt"), trigger=now).awaitTermination()
+    averages = keyed.keyed_averages(spark, tiny).select(F.format_string("sink result: %d: %d", "key", "average"))
+    assert _rows(lines("keyed_lines")) == _rows(averages)
+    segments = markers.marker_segments(spark, tiny).select(F.concat(F.lit("sink result: "), "text"))
+    assert _rows(lines("marker_lines")) == _rows(segments)
+    src = str(tmp_path / "msgs")
+    _write_chunks(pq.read_table(f"{tiny}/topic_messages.parquet"), src, [(-1, 99)], "partition")
+    for query in jobs.run_message_counts(spark, jobs.topic_rows(spark, src), str(tmp_path / "counts"),
+                                         str(tmp_path / "counts_ckpt"), trigger=now).values():
+        query.awaitTermination()
+    counts = topics.message_counts(spark, tiny)
+    assert _rows(lines("counts")) == _rows(counts.select(F.format_string("sink result: %s: %d", "message", "count")))
+    assert _rows(read_keyed_table(spark, str(tmp_path / "counts/counts"))) == _rows(counts)
 
 
 def test_generator_counted_from_its_source(spark, tmp_path):
@@ -293,8 +413,8 @@ def test_sequence_total_across_restart(spark, tiny, tmp_path):
     for start, bounds in ((0, [(lo, mid)]), (1, [(mid, end)])):
         _write_chunks(events, src, bounds, "ts", start)
         stored = str(tmp_path / "stored")
-        _drain(read_line_stream(spark, src, jobs.GENERATED_SCHEMA), None, f"{stored}_ckpt",
-               sink=jobs.label_sink(stored))
+        _drain(jobs.new_labels(read_line_stream(spark, src, jobs.GENERATED_SCHEMA)), None, f"{stored}_ckpt",
+               sink=rows_sink(stored))
         stream = jobs.sequence_total_stream(read_new_rows(spark, stored, jobs.GENERATED_SCHEMA))
         _drain(stream, None, ckpt, mode="complete", sink=keep_latest)
     total = spark.read.parquet(out).first()["total"]
@@ -340,22 +460,9 @@ def test_fish_validation_stream_splits_into_two_tables(spark, tiny, tmp_path):
                                                      "reason"])
     stream = jobs.fish_validation_stream(spark, str(lines_dir), str(msgs_dir))
     stored = str(tmp_path / "stored")
-    _drain(stream, None, str(tmp_path / "c0"), sink=jobs.routed_sink(stored))
+    _drain(stream, None, str(tmp_path / "c0"), sink=rows_sink(stored))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
     _drain(read_new_rows(spark, stored, schema), None, str(tmp_path / "c1"), sink=sink)
     checked = fish.fish_line_validation(spark, tiny)
     assert spark.read.parquet(good).count() == checked.filter("accepted").count()
     assert spark.read.parquet(bad).count() == checked.filter("NOT accepted").count()
-
-
-def test_late_fish_count_stream_closed_windows(spark, tiny, tmp_path):
-    src = tmp_path / "lines"
-    os.makedirs(src)
-    pq.write_table(pq.read_table(f"{tiny}/fish_lines.parquet"), str(src / "p.parquet"))
-    out = str(tmp_path / "out")
-    q = _drain(jobs.late_fish_count_stream(spark, str(src)), out, str(tmp_path / "ckpt"))
-    watermark = q.lastProgress["eventTime"].get("watermark")
-    # One micro-batch: no row is behind a watermark yet, so closed windows hold every row.
-    want = _closed(fish.late_fish_window_counts(spark, tiny, delay_seconds=10**9), watermark)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got and got == sorted(tuple(r) for r in want.collect())
