@@ -13,8 +13,10 @@ that has very many.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoal.steps import Steps
@@ -22,6 +24,7 @@ from shoal.steps import Steps
 DAMPING = 0.85
 LIST_LINKS = 10_000    # links of a page that travel in one row
 ROUNDS_PER_STEP = 10   # rounds between two saved tables
+HOPS_PER_STEP = 4      # links that a colour or mark passes between two saved tables
 
 
 def link_weights(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -131,3 +134,75 @@ def settled_page_rank(pages: DataFrame, links: DataFrame, damping: float = DAMPI
         active = seen.get["active"] > 0
     lists.unpersist()
     return state.select("page_id", ((F.col("rank") + F.col("unit")) / (seen.get["total"] or 1.0)).alias("rank"))
+
+
+def _until_still(steps: Steps, state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: Column) -> DataFrame:
+    """Repeat `step`, several times a job, until the sum of `progress` stays the same."""
+    known = None
+    while True:
+        seen = Observation()
+        state = steps.save(state.observe(seen, F.sum(progress).alias("progress")))
+        if seen.get["progress"] == known:
+            return state
+        known = seen.get["progress"]
+        for _ in range(HOPS_PER_STEP):
+            state = step(state)
+
+
+def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """`page_id` and `group_id`: pages that reach each other share a group, named by its smallest page.
+
+    In every turn (Orzan, 2004), each page learns the smallest page that reaches it, its colour. A page
+    with its own colour leads a group: all pages of the colour that reach it in turn. These are done.
+    What is left goes on with the links inside a colour, as no group spans two.
+    """
+    spark = pages.sparkSession
+    left, trail, colours, marks, done = (Steps(spark) for _ in range(5))
+    open_pages = left.save(pages.select("page_id").distinct())
+    ends = [open_pages.select(F.col("page_id").alias(end)) for end in ("src", "dst")]
+    active = trail.save(links.select("src", "dst").distinct().filter("src != dst")
+                        .join(ends[0], "src", "left_semi").join(ends[1], "dst", "left_semi"))
+    groups = done.save(open_pages.select("page_id", F.col("page_id").alias("group_id")).limit(0))
+    while not open_pages.isEmpty():
+        ahead = _link_lists(open_pages, active).persist(StorageLevel.MEMORY_AND_DISK)
+        back = _link_lists(open_pages, active.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        back = back.persist(StorageLevel.MEMORY_AND_DISK)
+
+        def colour(state: DataFrame) -> DataFrame:
+            reached = F.explode(F.concat(F.array("page_id"), "targets")).alias("page_id")
+            return state.join(ahead, "page_id").select(reached, "colour").groupBy("page_id").agg(F.min("colour").alias("colour"))
+
+        def mark(state: DataFrame) -> DataFrame:
+            own = F.struct("page_id", F.lit(True).alias("own"), "marked")
+            to = F.transform(F.when(F.col("marked"), F.col("targets")).otherwise(F.array().cast("array<bigint>")),
+                             lambda page: F.struct(page.alias("page_id"), F.lit(False).alias("own"), F.lit(True).alias("marked")))
+            # A mark that comes with another colour finds no page of its own there.
+            return (state.join(back, "page_id").select("colour", F.inline(F.concat(F.array(own), to)))
+                    .groupBy("page_id", "colour").agg(F.max("own").alias("own"), F.max("marked").alias("marked"))
+                    .filter("own").drop("own"))
+
+        coloured = _until_still(colours, open_pages.select("page_id", F.col("page_id").alias("colour")), colour,
+                                F.col("colour").cast("decimal(38,0)"))
+        marked = _until_still(marks, coloured.withColumn("marked", F.col("page_id") == F.col("colour")), mark,
+                              F.col("marked").cast("int"))
+        groups = done.save(groups.unionByName(marked.filter("marked").select("page_id", F.col("colour").alias("group_id"))))
+        rest = marked.filter("NOT marked")
+        ends = [rest.select(F.col("page_id").alias(end), F.col("colour").alias(f"{end}_colour")) for end in ("src", "dst")]
+        active = trail.save(active.join(ends[0], "src").join(ends[1], "dst").filter("src_colour = dst_colour").select("src", "dst"))
+        open_pages = left.save(rest.select("page_id"))
+        ahead.unpersist()
+        back.unpersist()
+    return groups
+
+
+def link_traps(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each page with its group of `strong_groups`, the number of its `pages`, and whether it is a
+    `trap`: links start in it, and none leads out."""
+    groups = strong_groups(pages, links)
+    ends = [groups.select(F.col("page_id").alias(end), F.col("group_id").alias(f"{end}_group")) for end in ("src", "dst")]
+    counted = links.select("src", "dst").join(ends[0], "src").join(ends[1], "dst")
+    closed = counted.groupBy(F.col("src_group").alias("group_id")).agg(
+        F.bool_and(F.col("src_group") == F.col("dst_group")).alias("trap"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("pages"))
+    return (groups.join(sizes, "group_id").join(closed, "group_id", "left")
+            .select("page_id", "group_id", "pages", F.coalesce("trap", F.lit(False)).alias("trap")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.operators.graph import page_rank as rank_pages
-from shoal.operators.graph import settled_page_rank
+from shoal.operators.graph import link_traps, settled_page_rank
 from shoal.sources.files import read_csv
 from shoal.tables import read_table
 
@@ -25,6 +25,12 @@ def page_rank_converged(spark: SparkSession, base_dir: str) -> DataFrame:
                              read_table(spark, base_dir, "page_links"))
 
 
+def page_rank_traps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of pages that link among themselves, and which of them never link out: there, rank
+    gathers."""
+    return link_traps(read_table(spark, base_dir, "page_ranks"), read_table(spark, base_dir, "page_links"))
+
+
 def page_rank_from_csv(spark: SparkSession, ranks_csv: str, links: DataFrame,
                        iterations: int = ROUNDS) -> DataFrame:
     """Ranks from start ranks given as a headerless `page_id,rank` CSV; a bad row fails."""

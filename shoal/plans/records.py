@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.plans.fish import socket_lines, validate_fish
+from shoal.operators.scan import Running, running_aggregates
+from shoal.plans.fish import multi_stream_routes, socket_lines, validate_fish
 from shoal.sources.records import (FISH_RECORD, audit_files, decode_files, encode_records,
                                    write_record_files)
 from shoal.tables import read_table
@@ -55,6 +56,28 @@ def record_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoded_fish(read_table(spark, base_dir, "fish_lines"))
 
 
+def with_latest_reading(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each row (`name`, `ts`) the latest reading of its name at that time: `event_time` and
+    `reading`, null if there is none that early.
+
+    Both tables form one sequence per name, readings before rows of the same time, and each row takes
+    the running maximum of the readings before it. So a busy name is spread like any other. Of several
+    readings at one time the one with the largest path and then record number counts.
+    """
+    taken = F.struct("event_time", "path", "record_no", "reading")
+    both = readings.select("name", F.col("event_time").alias("_at"), taken.alias("_taken"), F.lit(None).alias("_row")).unionByName(
+        rows.select("name", F.col("ts").alias("_at"), F.lit(None).alias("_taken"), F.struct("*").alias("_row")))
+    order = [F.unix_micros("_at"), F.col("_row").isNotNull().cast("int")]
+    found = running_aggregates(both, ["name"], order, [Running("_latest", "max", F.col("_taken"))])
+    return found.filter("_row IS NOT NULL").select("_row.*", "_latest.event_time", "_latest.reading")
+
+
+def fish_latest_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row of the merged fish stream with the latest instrument reading of its name."""
+    rows = multi_stream_routes(spark, base_dir).drop("route")
+    return with_latest_reading(rows, record_decode(spark, base_dir))
+
+
 def run_record_decode(spark: SparkSession, files: DataFrame, records_path: str,
                       quarantine_path: str) -> None:
     """Decode a file listing (path, modificationTime, length, content, as the binaryFile source

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shoal.functions.encoding import utf8_text
 from shoal.functions.hashing import hash_partition, string_hash
+from shoal.operators.scan import Running, running_aggregates
 from shoal.operators.windows import window_aggregate
 from shoal.plans.fish import fish_validation_of, socket_lines, validate_fish
 from shoal.sources.topics import (distinct_messages, fetch_partitions, keyed_messages,
-                                  message_bytes, read_records)
+                                  message_bytes, read_records, write_topic)
 from shoal.tables import read_table
 
 NOTES_TOPIC = "tank-notes"
@@ -89,6 +90,36 @@ def name_string_hash(spark: SparkSession, base_dir: str, partitions: int = PARTI
     return hashed.withColumn("partition", hash_partition(F.col("hash"), partitions))
 
 
+def repartitioned(messages: DataFrame, partitions: int) -> DataFrame:
+    """Every message once, in a partition of `partitions`, with new offsets that count up from 0.
+
+    Keyed messages go where their key's hash places them, others to their old partition modulo the new
+    number. Within a new partition, messages keep the order of their old offsets.
+    """
+    own = F.when(F.col("key").isNull(), F.col("partition") % partitions).otherwise(
+        hash_partition(string_hash(utf8_text(F.col("key"))), partitions))
+    moved = distinct_messages(messages).select(
+        "topic", own.cast("int").alias("partition"), "key", "value", "timestamp",
+        F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"))
+    numbered = running_aggregates(moved, ["topic", "partition"], [F.col("old_offset"), F.col("old_partition")],
+                                  [Running("_number", "sum", F.lit(1).cast("bigint"))])
+    return numbered.select("topic", "partition", (F.col("_number") - 1).alias("offset"), "key", "value", "timestamp",
+                           "old_partition", "old_offset")
+
+
+def topic_repartition(spark: SparkSession, base_dir: str, partitions: int = 5) -> DataFrame:
+    """The captured topics, moved to another number of partitions."""
+    msgs = _messages(spark, base_dir).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return repartitioned(msgs, partitions)
+
+
+def run_topic_repartition(spark: SparkSession, base_dir: str, path: str, partitions: int = 5) -> None:
+    """Write the moved topics as a log folder, the messages of each new partition in offset order."""
+    moved = topic_repartition(spark, base_dir, partitions)
+    ordered = moved.repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset")
+    write_topic(ordered, path=path)
+
+
 def topic_consumer_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: first offset, next offset to read, messages and deliveries."""
     msgs = _messages(spark, base_dir).select("topic", "partition", "offset")

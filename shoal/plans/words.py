@@ -3,7 +3,7 @@ the stream job that splits lines at single whitespace characters into (word, 1)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.text import split_fields, word_tokens
@@ -50,6 +50,22 @@ def word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_counts_of(read_table(spark, base_dir, "text_lines"), "line", by=("file",))
 
 
+def file_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The `k` words that tell each file apart: frequent in the file, rare across files.
+
+    A word scores its count times ln(all files / files with the word), rounded to 6 decimals. Words of
+    every file tell nothing and are left out. Equal scores rank by word.
+    """
+    counts = word_count_per_file(spark, base_dir)
+    files = counts.agg(F.count_distinct("file")).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("files")).filter(F.col("files") < files)
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("count") * F.log(F.lit(files) / F.col("files")), 6))
+    best = Window.partitionBy("file").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("file", "rank", "word", "count", "files", "score")
+
+
 def stream_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """(word, 1) pairs of every text line, with line id and position."""
     return whitespace_pairs_of(read_table(spark, base_dir, "text_lines"))
@@ -141,3 +157,16 @@ WORD_COUNT_TABLE_SINK_SQL = _WHITESPACE_TOKENS + """
 SELECT word, count(*)::BIGINT AS count
 FROM tokens GROUP BY floor(epoch_us(ts) / 30000000), word
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS ({WORD_COUNT_PER_FILE_SQL}),
+scored AS (
+  SELECT file, word, count, count(*) OVER (PARTITION BY word) AS files,
+         (SELECT count(DISTINCT file) FROM counts) AS total
+  FROM counts),
+ranked AS (
+  SELECT *, round(count * ln(total / files), 6) AS score FROM scored WHERE files < total)
+SELECT file, CAST(row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS INT) AS rank,
+       word, count, files, score
+FROM ranked QUALIFY rank <= 10
+"""

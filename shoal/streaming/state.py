@@ -12,8 +12,9 @@ from bisect import bisect_right
 from typing import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
@@ -138,6 +139,35 @@ def stream_count_window_average(df: DataFrame, key: str = "key", value: str = "v
         "append", GroupStateTimeout.NoTimeout)
 
 
+class _Segments(StatefulProcessor):
+    """Holds the values of an open segment as a list, so that a micro-batch adds only its own."""
+
+    def __init__(self, names: list[str], value: str, seq: str, marker: int):
+        self.names, self.value, self.seq, self.marker = names, value, seq, marker
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.held = handle.getListState("held", "value long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrived = _ordered(rows, self.seq)
+        new, out = [], []
+        for seq, value in zip(arrived[self.seq].tolist(), arrived[self.value].tolist()):
+            if value != self.marker:
+                new.append((int(value),))
+                continue
+            values = [*self.held.get(), *new]
+            if values:
+                out.append((key[0], seq, "".join(f"{v[0]} " for v in values)))
+            self.held.clear()
+            new = []
+        if new:
+            self.held.appendList(new)
+        yield pd.DataFrame(out, columns=self.names)
+
+    def close(self) -> None:
+        pass
+
+
 def stream_split_on_marker(df: DataFrame, value: str = "value", seq: str = "seq",
                            marker: int = 1, key: str | None = None) -> DataFrame:
     """Buffer values per key and, on `marker`, emit the buffer as text (a space after each
@@ -146,28 +176,32 @@ def stream_split_on_marker(df: DataFrame, value: str = "value", seq: str = "seq"
     its nature; give a key to spread it."""
     group = key or "_all"
     src = df if key else df.withColumn("_all", F.lit(0))
-
-    def step(k, frames, state: GroupState):
-        text, count = state.get if state.exists else ("", 0)
-        out = []
-        rows = _ordered(frames, seq)
-        for s, v in zip(rows[seq].tolist(), rows[value].tolist()):
-            if v == marker:
-                if count:
-                    out.append((k[0], s, text))
-                text, count = "", 0
-            else:
-                text, count = text + f"{int(v)} ", count + 1
-        state.update((text, count))
-        yield pd.DataFrame(out, columns=[group, "closed_at", "text"])
-
     ship_code(df.sparkSession)
-    out = src.groupBy(group).applyInPandasWithState(
-        step, f"{group} long, closed_at long, text string", "text string, count long",
-        "append", GroupStateTimeout.NoTimeout)
+    out = src.groupBy(group).transformWithStateInPandas(
+        _Segments([group, "closed_at", "text"], value, seq, marker),
+        f"{group} long, closed_at long, text string", "append", "none")
     return out if key else out.drop("_all")
 
 
+def saved_buffers(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The open segments of a stopped `stream_split_on_marker`, from its checkpoint: `key` (0 without
+    a key) and the values in order."""
+    state = (spark.read.format("statestore").option("stateVarName", "held")
+             .option("flattenCollectionTypes", False).load(checkpoint))
+    key = state.schema["key"].dataType.fieldNames()[0]
+    return state.select(F.col(f"key.{key}").cast("long").alias("key"),
+                        F.col("list_value.value").alias("values")).filter(F.size("values") > 0)
+
+
+def saved_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The open groups of a stopped `stream_count_window_average`, from its checkpoint: `key`, `count`
+    and `sum`."""
+    state = spark.read.format("statestore").load(checkpoint)
+    key = state.schema["key"].dataType.fieldNames()[0]
+    held = state.select(F.col(f"key.{key}").alias("key"), "value.groupState.*").filter("count > 0")
+    return held.select("key", "count", F.col("sum").cast("long").alias("sum"))
+
+
 def stream_running_fold(df: DataFrame, key: str, seq: str, seed_text: str, seed_a: int,
                         seed_b: int, ids=("input", "partition", "position")) -> DataFrame:
     """Running fold per key (text += key, a += a, b += b from the seed), one row per input row.

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from shoal.operators.graph import page_rank
+from shoal.operators.graph import link_traps, page_rank
 from shoal.plans import ranking
 
 
@@ -77,3 +77,30 @@ def test_only_the_last_ranks_stay_on_disk(spark, tiny):
     before = set(folder.glob("steps-*/*"))
     ranking.page_rank(spark, tiny, iterations=4)
     assert len(set(folder.glob("steps-*/*")) - before) == 1
+
+
+def test_traps(spark, sf001, graph):
+    pages = spark.createDataFrame([(k, 1.0) for k in range(1, 8)], "page_id bigint, rank double")
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 4), (4, 3), (6, 6), (7, 99), (4, 3)], "src bigint, dst bigint")
+    got = sorted(map(tuple, link_traps(pages, links).collect()))
+    assert got == [(1, 1, 2, False), (2, 1, 2, False), (3, 3, 2, True), (4, 3, 2, True), (5, 5, 1, False),
+                   (6, 6, 1, True), (7, 7, 1, False)]
+    ids, edges = graph[0], [e for e in set(graph[1]) if e[0] in graph[0] and e[1] in graph[0]]
+    out = {p: [t for s, t in edges if s == p] for p in {s for s, _ in edges}}
+    got = {r.page_id: r for r in ranking.page_rank_traps(spark, sf001).collect()}
+    assert got.keys() == ids.keys()
+
+    def reached(start):
+        seen, front = {start}, [start]
+        while front:
+            new = [t for t in out.get(front.pop(), ()) if t not in seen]
+            seen.update(new)
+            front += new
+        return seen
+    members = {}
+    for r in got.values():
+        members.setdefault(r.group_id, set()).add(r.page_id)
+    for group, held in sorted(members.items(), key=lambda x: -len(x[1]))[:60]:
+        ahead = reached(group)
+        assert held == {p for p in ahead if p in held or group in reached(p)} and group == min(held)
+        assert got[group].trap == (ahead == held and any(p in out for p in held)) and got[group].pages == len(held)

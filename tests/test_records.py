@@ -121,3 +121,21 @@ def test_record_files_sink_round_trip(spark, tmp_path, scheme):
     back = sorted((r.seq, r.millis, r.name, r.reading)
                   for r in decode_files(files, FISH_RECORD).collect())
     assert back == sorted(rows)
+
+
+def test_latest_reading_of_each_fish_row(spark, tiny):
+    readings = {}
+    for r in records.record_decode(spark, tiny).collect():
+        readings.setdefault(r.name, []).append((r.event_time, r.path, r.record_no, r.reading))
+    rows = fish.multi_stream_routes(spark, tiny).collect()
+    got = {tuple(r[:3]): r for r in records.fish_latest_reading(spark, tiny).collect()}
+    assert len(got) == len(rows)
+    found = 0
+    for row in rows:
+        earlier = [r for r in readings.get(row.name, ()) if r[0] <= row.ts]
+        best = max(earlier, key=lambda r: r[:3], default=(None, None, None, None))
+        r = got[tuple(row[:3])]
+        assert (r.ts, r.name, r.a, r.b, r.event_time) == (row.ts, row.name, row.a, row.b, best[0])
+        assert str(r.reading) == str(best[3])
+        found += best[0] is not None
+    assert found > 0

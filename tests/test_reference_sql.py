@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from shoal.plans import fish, keyed, markers, sequence, topics, words
+from shoal.plans import fish, held, keyed, markers, sequence, topics, words
 
 CASES = {
     "fish_line_validation": (fish.fish_line_validation, fish.FISH_LINE_VALIDATION_SQL),
@@ -37,6 +37,9 @@ CASES = {
     "fish_window_sum": (fish.fish_window_sum, fish.FISH_WINDOW_SUM_SQL),
     "route_window_counts": (fish.route_window_counts, fish.ROUTE_WINDOW_COUNTS_SQL),
     "late_fish_window_counts": (fish.late_fish_window_counts, fish.LATE_FISH_WINDOW_COUNTS_SQL),
+    "late_fish_rows": (fish.late_fish_rows, fish.LATE_FISH_ROWS_SQL),
+    "stopped_job_state": (held.stopped_job_state, held.STOPPED_JOB_STATE_SQL),
+    "file_keywords": (words.file_keywords, words.FILE_KEYWORDS_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "document_word_count": (words.document_word_count, words.DOCUMENT_WORD_COUNT_SQL),
     "word_count_per_file": (words.word_count_per_file, words.WORD_COUNT_PER_FILE_SQL),

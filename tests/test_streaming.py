@@ -466,3 +466,18 @@ def test_fish_validation_stream_splits_into_two_tables(spark, tiny, tmp_path):
     checked = fish.fish_line_validation(spark, tiny)
     assert spark.read.parquet(good).count() == checked.filter("accepted").count()
     assert spark.read.parquet(bad).count() == checked.filter("NOT accepted").count()
+
+
+def test_state_of_stopped_jobs(spark, tiny, tmp_path):
+    from shoal.plans import held
+    checkpoints = []
+    for name, start in (("keyed_lines", jobs.keyed_average_stream), ("marker_lines", jobs.marker_segment_stream),
+                        ("marker_lines", lambda s, d: jobs.marker_segment_stream(s, d, by_channel=True))):
+        table = pq.read_table(f"{tiny}/{name}.parquet").sort_by("seq")
+        seqs = table.column("seq").to_pylist()
+        src, ckpt = (str(tmp_path / f"{len(checkpoints)}_{d}") for d in ("in", "ckpt"))
+        for k, bounds in enumerate(((0, seqs[len(seqs) // 2]), (seqs[len(seqs) // 2], 2 ** 62))):
+            _write_chunks(table, src, [bounds], "seq", k)   # stopped and resumed on the way
+            _drain(start(spark, src), f"{src}_out", ckpt)
+        checkpoints.append(ckpt)
+    assert _rows(held.saved_job_state(spark, *checkpoints)) == _rows(held.stopped_job_state(spark, tiny))

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoal.plans import topics
+from shoal.sources.topics import fetch_partitions, fetch_windows
 
 
 def java_hash(text):
@@ -92,3 +93,35 @@ def test_publish_places_equal_names_together(spark, sf001):
         name = r.key.decode("utf-8")
         assert r.partition == placement(name)
         assert seen.setdefault(name, r.partition) == r.partition
+
+
+def test_repartition(spark, sf001, messages):
+    _, unique = messages
+    want, numbers = {}, {}
+    for (topic, partition, offset), m in sorted(unique.items(), key=lambda x: (x[0][0], x[0][2], x[0][1])):
+        new = partition % 5 if m["key"] is None else placement(_text(m["key"]), 5)
+        number = numbers[topic, new] = numbers.get((topic, new), -1) + 1
+        want[topic, new, number] = (m["key"], m["value"], partition, offset)
+    got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.old_partition, r.old_offset)
+           for r in topics.topic_repartition(spark, sf001).collect()}
+    assert got == want
+
+
+def test_fetch_reads_only_the_windows_it_needs(spark):
+    # Messages of 10 bytes made up for the test; partition 1 has a gap behind its start.
+    rows = spark.range(100_000).selectExpr("'t' AS topic", "CAST(id % 2 AS INT) AS partition",
+                                           "IF(id % 2 = 1 AND id > 10, id + 500000, id) AS offset",
+                                           "CAST(null AS BINARY) AS key", "CAST('0123456789' AS BINARY) AS value")
+    ends = fetch_windows(rows, {0: (1000, 500), 1: (0, 100), 2: (0, 5)}, span=200)
+    assert ends[0] == 1200 and 500_000 < ends[1] < 2_500_000 and ends[2] == 0
+    got = fetch_partitions(rows.union(rows), "t", {0: (1000, 500), 1: (0, 100)}).collect()
+    assert sorted(r.offset for r in got if r.partition == 0) == list(range(1000, 1100, 2))
+    assert sorted(r.offset for r in got if r.partition == 1) == [1, 3, 5, 7, 9, 500_011, 500_013, 500_015, 500_017, 500_019]
+
+
+def test_moved_topics_are_written_in_offset_order(spark, tiny, tmp_path):
+    topics.run_topic_repartition(spark, tiny, str(tmp_path / "log"))
+    assert spark.read.parquet(str(tmp_path / "log")).count() == topics.topic_repartition(spark, tiny).count()
+    for folder in (tmp_path / "log").glob("topic=*/partition=*"):
+        offsets = [pq.read_table(str(f), partitioning=None).column("offset").to_pylist() for f in sorted(folder.glob("*.parquet"))]
+        assert sum(offsets, []) == list(range(sum(map(len, offsets))))
