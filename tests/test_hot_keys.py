@@ -1,12 +1,18 @@
 """The running scan gives the same rows whether each key lies in one block or in many, and its
 blocks stay even whatever the keys and times are."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from shoal.operators.scan import Running, running_aggregates
+from shoal.operators import scan
+from shoal.operators.scan import Running, block_of, running_aggregates
 from shoal.operators.segments import count_groups, count_window_average, split_on_marker
-from shoal.plans import fish, keyed, markers
+from shoal.operators.windows import window_join
+from shoal.plans import fish, keyed, markers, ranking
+from shoal.steps import clear_steps
 from shoal.tables import read_table
 
 
@@ -58,8 +64,54 @@ def test_blocks_are_even_for_a_burst_of_one_key(spark):
     out = running_aggregates(rows, ["key"], [F.col("t"), F.col("seq")],
                              [Running("n", "sum", F.lit(1).cast("bigint"))], blocks=10)
     assert out.filter("n != seq + 1").count() == 0
-    ranged = rows.repartitionByRange(10, "key", "t", "seq").groupBy(F.spark_partition_id()).count()
-    assert max(r["count"] for r in ranged.collect()) < 2 * 20_001 / 10
+    sizes = rows.groupBy(block_of(rows, ["t", "seq"], 10)).count()
+    assert max(r["count"] for r in sizes.collect()) < 2 * 20_001 / 10
+
+
+@pytest.mark.parametrize("t", ["id", "id * id", "id DIV 700", "IF(id % 3 = 0, 5000, id)", "-id", "0"])
+def test_many_blocks_are_even_and_in_order(spark, monkeypatch, t):
+    monkeypatch.setattr(scan, "LIMITS", 16)
+    rows = spark.range(12_000).selectExpr(f"CAST({t} AS BIGINT) AS t", "id AS seq")
+    for blocks in (5, 16, 64):
+        held = rows.withColumn("block", block_of(rows, ["t", "seq"], blocks)).orderBy("t", "seq").collect()
+        numbers = [r.block for r in held]
+        assert numbers == sorted(numbers)
+        assert max(Counter(numbers).values()) < 3 * 12_000 / min(blocks, 16)
+
+
+def test_building_a_running_aggregate_writes_nothing(spark, tiny):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    routed = fish.multi_stream_routes(spark, tiny)
+    for branch in (fish.second_route_max, fish.third_route_fold, fish.third_route_max_by):
+        assert branch(routed).count() > 0
+    assert set(folder.rglob("*")) == before
+
+
+def test_saved_steps_can_be_cleared(spark, tiny):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    assert ranking.page_rank(spark, tiny, iterations=2).count() > 0
+    assert list(folder.glob("steps-*/*"))
+    clear_steps(spark)
+    assert not list(folder.glob("steps-*/*"))
+
+
+def test_no_task_makes_all_pairs_of_a_busy_name(spark):
+    # Made up: one name has a third of the rows, all in one window.
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'busy', concat('n', id)) AS name", "timestamp_seconds(id % 7) AS ts")
+    pairs = window_join(rows, rows, "name", "ts", "20 seconds", {
+        "name": F.col("l.name"), "a": F.col("l.id"), "b": F.col("r.id")}, cell_rows=100)
+    assert pairs.select("a", "b").distinct().count() == pairs.count() == 1000 ** 2 + 2000
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        made = window_join(rows, rows, "name", "ts", "20 seconds", {"name": F.col("l.name")}, cell_rows=100)
+        tasks = made.filter("name = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 0.5 * 1000 ** 2
 
 
 def test_no_window_holds_all_raw_rows(spark, sf001):

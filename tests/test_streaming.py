@@ -195,7 +195,7 @@ def test_whole_multi_stream_job_equals_batch(spark, tiny, tmp_path):
         assert _rows(read_keyed_table(spark, f"{out}/{name}").drop("key")) == \
             _rows(getattr(fish, name)(spark, tiny)), name
     for name in ("dozens_window_join", "fish_state_lines"):
-        assert _rows(spark.read.parquet(f"{out}/{name}")) == _rows(getattr(fish, name)(spark, tiny)), name
+        assert _rows(spark.read.parquet(f"{out}/{name}").drop("batch")) == _rows(getattr(fish, name)(spark, tiny)), name
     printed = fish.multi_stream_printed_results(spark, tiny)
     for name in jobs.PRINTED:
         got = {r.value for r in spark.read.text(f"{out}/printed/{name}").select("value").collect()}
