@@ -45,14 +45,15 @@ def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3,
          rounds: int = 50) -> DataFrame:
-    """The cells that can get weight, with `weight`, their fitted share of all tokens.
+    """The cells that can get weight, with `weight`, their fitted share of all tokens, and `off`.
 
     `cells` holds one row per combination of the dimensions with its `tokens`; `targets` gives
     the `share` of each `value` of each dimension, to any scale. A cell without tokens, or with a
     value that has no positive target, gets no weight and is left out; the shares of the other
     values then make up the whole. Fitting ends when every total is within `tolerance` of its
-    target, or after `rounds` rounds, since marginals can contradict each other. Nulls are a
-    value like any other.
+    target, or after `rounds` rounds, since marginals can contradict each other. `off` tells how far:
+    it is the largest relative change that the last round still made to a total of the cell, so the
+    targets are met if none exceeds `tolerance`. Nulls are a value like any other.
     """
     steps = Steps(cells.sparkSession)
     cells = cells.filter("tokens > 0").select(*targets, "tokens")
@@ -76,8 +77,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         cells = steps.save(cells.withColumn("off", off).drop(*[f"{d} off" for d in targets]))
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
             break
-        cells = cells.drop("off")
-    return cells.select(*targets, "tokens", "weight")
+    return cells.select(*targets, "tokens", "weight", "off")
 
 
 def _scale(cells: DataFrame, kept: float) -> float:
@@ -103,7 +103,7 @@ def _scale(cells: DataFrame, kept: float) -> float:
 
 def sample_to_weights(docs: DataFrame, targets: dict[str, DataFrame] | dict[str, float],
                       seed: int = 0, kept: float = 0.0) -> DataFrame:
-    """Draw documents so that their tokens follow the targets; adds `n_tokens` and `chance`.
+    """Draw documents so that their tokens follow the targets; adds `n_tokens`, `chance` and `off`.
 
     `docs` has `doc_id`, `text` and a column for each dimension in `targets`. A target is a table
     (`value`, `share`), or a power that evens out the actual shares. The chance of a document is
@@ -111,7 +111,8 @@ def sample_to_weights(docs: DataFrame, targets: dict[str, DataFrame] | dict[str,
     Nothing is repeated: cells that hold less than their weight asks for are kept whole. These are
     the scarcest ones, with up to RARE of the tokens, and more only if less than the share `kept`
     of the tokens were drawn otherwise; apart from them, the drawn tokens meet the targets in
-    expectation. The draw is a hash of id and text, so a rerun draws the same rows and repeated
+    expectation. `off` is how far the fitted weights of the row's cell still were from the targets.
+    The draw is a hash of id and text, so a rerun draws the same rows and repeated
     rows go or stay together. Rows whose values have no target are not drawn; nulls are a value
     like any other. Texts without tokens are not drawn either.
     """
@@ -121,13 +122,13 @@ def sample_to_weights(docs: DataFrame, targets: dict[str, DataFrame] | dict[str,
     tables = {d: t if isinstance(t, DataFrame) else tempered(cells, d, t) for d, t in targets.items()}
     cells = rake(cells, tables)
     chance = F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * F.lit(_scale(cells, kept)))
-    chances = cells.select(*[F.col(d).alias(f"cell {d}") for d in targets], chance.alias("chance"))
+    chances = cells.select(*[F.col(d).alias(f"cell {d}") for d in targets], chance.alias("chance"), "off")
     if cells.count() <= BROADCAST_CELLS:  # else Spark shuffles both sides
         chances = F.broadcast(chances)
     same = reduce(lambda a, b: a & b,
                   [F.col(d).eqNullSafe(F.col(f"cell {d}")) for d in targets])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(2.0 ** 53)
-    return (docs.drop("chance").join(chances, same).filter((draw < F.col("chance")) & (F.col("n_tokens") > 0))
+    return (docs.drop("chance", "off").join(chances, same).filter((draw < F.col("chance")) & (F.col("n_tokens") > 0))
             .drop(*[f"cell {d}" for d in targets]))
 
 

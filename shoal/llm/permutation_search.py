@@ -21,7 +21,7 @@ MEASURED = 0.1    # share of the vectors that is measured exactly
 
 
 def _nearest(ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, others: np.ndarray,
-             pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             pivots: np.ndarray, k: int, measured: float = MEASURED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's `k` nearest vectors among the best-ranked of `others`."""
     if pivots.shape[1:] != queries.shape[1:]:
         pivots = others[:PIVOTS]  # vectors of a length that the sample lacks
@@ -33,7 +33,7 @@ def _nearest(ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, others
     posted = np.lexsort([place, pivot])
     member, place = posted // places, place[posted]
     starts = np.searchsorted(pivot[posted], np.arange(len(pivots) + 1))
-    take = min(len(others), max(4 * k, int(np.ceil(MEASURED * len(others)))) + 1)
+    take = min(len(others), max(4 * k, int(np.ceil(measured * len(others)))) + 1)
     rows, found, scores = [], [], []
     for q, asked in enumerate(order(queries)):
         # With missing pivots placed last, the footrule distance is a constant less twice this.
@@ -51,16 +51,17 @@ def _nearest(ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, others
     return np.array(rows, np.int64), np.array(found, np.int64), np.array(scores)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int, measured: float = MEASURED) -> DataFrame:
     """About the `k` nearest rows of each query row: `query_id`, `rank`, `vec_id`, `score`.
 
     `vectors` has `id` and `vector` (array of doubles), one row per id, and `queries` marks the
     rows that ask; a row is no answer to itself. The score is the exact Euclidean distance; ties
     go to the smaller id. Only the choice of pivots rests on a sample: every vector is indexed.
-    With fewer than `k` other vectors, all are returned.
+    With fewer than `k` other vectors, all are returned. `measured` is the share of the vectors, the
+    likeliest by their orders, whose distance is taken; with 1 the result is exact.
     """
     _, pivots = sample_vectors(vectors, PIVOTS)
-    search = partial(_nearest, pivots=pivots, k=k)
+    search = partial(_nearest, pivots=pivots, k=k, measured=measured)
     return search_blocks(vectors, queries, search, k, highest=False)
 
 

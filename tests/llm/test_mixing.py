@@ -32,6 +32,14 @@ def test_weights_equal_a_plain_loop_and_meet_both_marginals(spark):
     assert got == pytest.approx(want, rel=1e-6)
 
 
+@pytest.mark.parametrize("cells, met", [({("a", "x"): 5, ("b", "y"): 5, ("a", "y"): 3, (None, "x"): 1}, True),
+                                        ({("a", "x"): 5, ("b", "y"): 5}, False)])   # a cannot have 5/8 and x 1/2
+def test_targets_that_contradict_each_other_are_told(spark, cells, met):
+    got = rake(spark.createDataFrame([(*k, v) for k, v in cells.items()], "source string, lang string, tokens long"),
+               tables(spark), rounds=80)
+    assert (got.agg(F.max("off")).first()[0] <= 1e-3) == met
+
+
 def test_drawn_tokens_follow_the_targets(spark):
     rows = [(k, "word " * (5 + k % 40), ["a", "a", "a", "b", None, "other"][k % 6], "xxxy"[k % 4], "c")
             for k in range(40_000)]

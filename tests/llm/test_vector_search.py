@@ -57,6 +57,13 @@ def test_recall_on_real_vectors(spark, data_root):
     assert hits / asked >= 0.9
 
 
+def test_all_vectors_measured_is_exact(spark, sf001):
+    rows = [(i, v) for i, v in real_vectors(spark, sf001) if any(v)]
+    vectors = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = nearest_neighbours(vectors, F.col("id") % 100 == 0, 10, measured=1.0)
+    assert [tuple(r)[:3] for r in sorted(got.collect())] == [r[:3] for r in plain(rows, 100, 10, math.dist, 1)]
+
+
 def test_recall_among_many_equal_vectors():
     rng = np.random.default_rng(1)
     x, ids = rng.normal(size=(2048, 64)), rng.permutation(2048)
