@@ -85,12 +85,13 @@ def test_csv_round_trip(spark, tmp_path):
 
 def test_line_formats(spark, tmp_path):
     from shoal.sources.files import format_lines, write_lines
-    from shoal.streaming.jobs import record_lines, sink_result_lines
+    from shoal.plans.fish import printed_line
+    from shoal.streaming.jobs import result_line
     df = spark.createDataFrame([("2 3 4 ", "cod", 5, 100)], "text string, name string, a long, b long")
     assert format_lines(df, "sink result: %s", "text").first().value == "sink result: 2 3 4 "
-    assert sink_result_lines(df, "name", "a").first().value == "sink result: cod: 5"
-    assert record_lines(df, "name", "a", "b").first().value == "cod, 5, 100"
-    assert sink_result_lines(df, "text").first().value == "sink result: 2 3 4 "
+    assert df.select(result_line("name", "a")).first()[0] == "sink result: cod: 5"
+    assert df.select(printed_line("third_route_running_max")).first()[0] == "cod, 5, 100"
+    assert df.select(result_line("text")).first()[0] == "sink result: 2 3 4 "
     write_lines(format_lines(df, "%s", "name"), str(tmp_path / "lines"))
     assert spark.read.text(str(tmp_path / "lines")).first().value == "cod"
 
