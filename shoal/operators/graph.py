@@ -23,7 +23,7 @@ from shoal.steps import Steps
 
 DAMPING = 0.85
 LIST_LINKS = 10_000    # links of a page that travel in one row
-ROUNDS_PER_STEP = 10   # rounds between two saved tables
+ROUNDS_PER_STEP = 5    # rounds between two saved tables
 HOPS_PER_STEP = 4      # links that a colour or mark passes between two saved tables
 
 
@@ -97,7 +97,7 @@ def _link_lists(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def settled_page_rank(pages: DataFrame, links: DataFrame, damping: float = DAMPING,
-                      precision: float = 1e-9) -> DataFrame:
+                      precision: float = 1e-8) -> DataFrame:
     """The ranks at which a damped round changes nothing more, whatever the start.
 
     Only changes travel (Andersen, Chung and Lang, 2006, push them the same way). Every page starts
@@ -114,24 +114,29 @@ def settled_page_rank(pages: DataFrame, links: DataFrame, damping: float = DAMPI
     pages = pages.select("page_id").distinct()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = _link_lists(pages, links).repartition(parts, "page_id").persist(StorageLevel.MEMORY_AND_DISK)
-    state = pages.select("page_id", F.lit(0.0).alias("rank"), F.lit(1.0).alias("unit"))
-    active = True
-    while active:
-        for _ in range(ROUNDS_PER_STEP):
-            moves = F.col("unit") > precision * F.col("rank")
-            sent = F.when(moves, F.col("unit") * damping / F.col("degree"))
-            own = F.struct("page_id", F.when(moves, F.col("rank") + F.col("unit")).otherwise(F.col("rank")).alias("rank"),
-                           F.when(moves, 0.0).otherwise(F.col("unit")).alias("unit"))
-            to = F.transform(F.when(moves, F.col("targets")).otherwise(F.array().cast("array<bigint>")),
-                             lambda page: F.struct(page.alias("page_id"), F.lit(0.0).alias("rank"), sent.alias("unit")))
-            rows = F.when(F.col("list") == 0, F.concat(F.array(own), to)).otherwise(to)
-            state = state.join(lists, "page_id").select(F.inline(rows)).groupBy("page_id").agg(
-                F.sum("rank").alias("rank"), F.sum("unit").alias("unit"))
-        seen = Observation()
-        state = steps.save(state.observe(
-            seen, F.count_if(F.col("unit") > precision * F.col("rank")).alias("active"),
-            F.sum(F.col("rank") + F.col("unit")).alias("total")))
-        active = seen.get["active"] > 0
+    none = F.array().cast("array<bigint>")
+    moves = F.col("unit") > precision * F.col("rank")
+    own = F.struct("page_id", (F.col("rank") + F.when(moves, F.col("unit")).otherwise(0.0)).alias("rank"),
+                   F.when(moves, 0.0).otherwise(F.col("unit")).alias("unit"))
+    to = F.transform(F.when(moves, F.col("targets")).otherwise(none), lambda page: F.struct(
+        page.alias("page_id"), F.lit(0.0).alias("rank"), (F.col("unit") * damping / F.col("degree")).alias("unit")))
+    sent = F.inline(F.when(F.col("list") == 0, F.concat(F.array(own), to)).otherwise(to))
+    sums = [F.sum("rank").alias("rank"), F.sum("unit").alias("unit")]
+    state = steps.save(pages.select("page_id", F.lit(0.0).alias("rank"), F.lit(1.0).alias("unit")))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # All rounds have the same known shape. Planning each anew while it runs takes longer than the round.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        active = True
+        while active:
+            for _ in range(ROUNDS_PER_STEP):
+                state = state.join(lists, "page_id").select(sent).groupBy("page_id").agg(*sums)
+            seen = Observation()
+            state = steps.save(state.observe(seen, F.count_if(moves).alias("active"),
+                                             F.sum(F.col("rank") + F.col("unit")).alias("total")))
+            active = seen.get["active"] > 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     lists.unpersist()
     return state.select("page_id", ((F.col("rank") + F.col("unit")) / (seen.get["total"] or 1.0)).alias("rank"))
 

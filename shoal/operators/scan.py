@@ -118,10 +118,12 @@ def _cuts(rows: DataFrame, order: Sequence[str], blocks: int) -> tuple[int, list
     return count, sorted(cuts), [limits[0], limits[-1]]
 
 
-def block_of(rows: DataFrame, order: Sequence[str], blocks: int) -> Column:
+def block_of(rows: DataFrame, order: Sequence[str], blocks: int) -> Column | None:
     """The number of a row's block by its `order` columns, which are numbers: at least `blocks` of
-    them if there are as many rows, and more once they would exceed BLOCK_ROWS."""
+    them if there are as many rows, and more once they would exceed BLOCK_ROWS. None if one does."""
     count, cuts, ends = _cuts(rows, order, blocks)
+    if not cuts:
+        return None
 
     def reached(cut: tuple) -> Column:
         *firsts, last = zip(order, cut)
@@ -138,7 +140,7 @@ def block_of(rows: DataFrame, order: Sequence[str], blocks: int) -> Column:
 
     block = search(0, len(cuts))
     finer = -(-max(blocks, -(-count // BLOCK_ROWS)) // LIMITS)
-    if finer <= 1 or not ends:
+    if finer <= 1:
         return block
     starts = [ends[0], *[cut[0] for cut in cuts], ends[1]]
     bounds = F.array(*[F.struct(F.lit(a).cast("double").alias("start"), F.lit(max(1, b - a)).cast("double").alias("span"))
@@ -152,16 +154,24 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
     """Add one column per `aggs` entry holding its value over the key's rows up to this row.
 
     `order` must be a total order within a key, of numbers (it ends with a unique column). `blocks`
-    sets the least number of blocks; by default Spark's number of shuffle partitions holds.
+    sets the least number of blocks. By default, a table without keys has as many as Spark has shuffle
+    partitions, and one with keys has one for every BLOCK_ROWS rows, since its keys spread it already.
     """
     keys = list(keys)
     # Order expressions become columns once, so every window function shares one window
     # specification: one sort and one Window operator per pass.
     order_names = [f"_ord{i}" for i in range(len(order))]
     rows = df.withColumns(dict(zip(order_names, _as_cols(order))))
-    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn("_block", block_of(rows, order_names, blocks))
+    blocks = blocks or (1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    block = block_of(rows, order_names, blocks)
     order_cols = [F.col(c) for c in order_names]
+    if block is None:
+        whole = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        found = {a.name: _in_block(a, whole) for a in aggs}
+        names = {a.name: F.col(f"_i_{a.name}.v" if a.kind == "first" else f"_i_{a.name}") for a in aggs}
+        out = rows.withColumns({f"_i_{name}": column for name, column in found.items()}).withColumns(names)
+        return out.drop(*order_names, *[f"_i_{name}" for name in names])
+    rows = rows.withColumn("_block", block)
 
     part = keys + ["_block"]
     summary = rows.groupBy(*part).agg(*[_summary(a, order_cols).alias(f"_s_{a.name}") for a in aggs])
