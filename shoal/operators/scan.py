@@ -19,11 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 from operator import and_, or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 _KINDS = ("sum", "max", "min", "first")
 LIMITS = 256          # most limits that are looked up; more blocks divide the spans between them evenly
@@ -153,7 +155,8 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
                        blocks: int | None = None) -> DataFrame:
     """Add one column per `aggs` entry holding its value over the key's rows up to this row.
 
-    `order` must be a total order within a key, of numbers (it ends with a unique column). `blocks`
+    `order` must be a total order within a key (it ends with a unique column). It starts with a number,
+    time or truth value; blocks are cut by such columns, up to the first of another type. `blocks`
     sets the least number of blocks. By default, a table without keys has as many as Spark has shuffle
     partitions, and one with keys has one for every BLOCK_ROWS rows, since its keys spread it already.
     """
@@ -162,8 +165,14 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, aggs
     # specification: one sort and one Window operator per pass.
     order_names = [f"_ord{i}" for i in range(len(order))]
     rows = df.withColumns(dict(zip(order_names, _as_cols(order))))
+    for name in order_names:
+        if isinstance(rows.schema[name].dataType, TimestampType):
+            rows = rows.withColumn(name, F.unix_micros(name))
+        elif isinstance(rows.schema[name].dataType, BooleanType):
+            rows = rows.withColumn(name, F.col(name).cast("int"))
+    numbers = list(takewhile(lambda name: isinstance(rows.schema[name].dataType, NumericType), order_names))
     blocks = blocks or (1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    block = block_of(rows, order_names, blocks)
+    block = block_of(rows, numbers, blocks)
     order_cols = [F.col(c) for c in order_names]
     if block is None:
         whole = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -96,6 +96,17 @@ def test_saved_steps_can_be_cleared(spark, tiny):
     assert not list(folder.glob("steps-*/*"))
 
 
+def test_blocks_by_times_truth_values_and_names(spark, monkeypatch):
+    monkeypatch.setattr(scan, "LIMITS", 4)
+    monkeypatch.setattr(scan, "BLOCK_ROWS", 50)
+    rows = spark.range(600).selectExpr("id % 2 AS key", "timestamp_seconds(id % 3) AS ts", "id % 5 = 0 AS flag",
+                                       "lpad(id, 4, '0') AS name").repartition(4)
+    got = running_aggregates(rows, ["key"], ["ts", "flag", "name"], [Running("n", "sum", F.lit(1).cast("bigint"))]).collect()
+    for key in (0, 1):
+        own = sorted((r for r in got if r.key == key), key=lambda r: (r.ts, r.flag, r.name))
+        assert [r.n for r in own] == list(range(1, 301))
+
+
 def test_no_task_makes_all_pairs_of_a_busy_name(spark):
     # Made up: one name has a third of the rows, all in one window.
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'busy', concat('n', id)) AS name", "timestamp_seconds(id % 7) AS ts")
